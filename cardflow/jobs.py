@@ -117,9 +117,15 @@ def database_export_sized(spark: SparkSession, source_dir: str, url: str | None
 
 # ---------------------------------------------------------------- requests
 
-def transactions_by_zip_month(spark: SparkSession, source_dir: str, zip_code: int = requests.EXAMPLE_ZIP,
+def _example(t: Inputs) -> dict:
+    return requests.example_customer(t.customers)
+
+
+def transactions_by_zip_month(spark: SparkSession, source_dir: str, zip_code: int | None = None,
                               year: int = requests.EXAMPLE_YEAR, month: int = requests.EXAMPLE_MONTH) -> DataFrame:
+    """A month's transactions by customers in a ZIP (by default the example customer's ZIP)."""
     t = Inputs(spark, source_dir)
+    zip_code = _example(t)["zip"] if zip_code is None else zip_code
     return requests.transactions_by_zip_month(t.transactions_in_month(year, month), t.customers,
                                               zip_code, year, month)
 
@@ -141,16 +147,20 @@ def account_by_ssn(spark: SparkSession, source_dir: str, ssn: int = requests.EXA
     return requests.account_by_ssn(t.transactions, t.customers, ssn, distinct)
 
 
-def account_by_name(spark: SparkSession, source_dir: str, first: str = requests.EXAMPLE_NAME[0],
-                    middle: str = requests.EXAMPLE_NAME[1], last: str = requests.EXAMPLE_NAME[2],
-                    distinct: bool = False) -> DataFrame:
+def account_by_name(spark: SparkSession, source_dir: str, first: str | None = None,
+                    middle: str | None = None, last: str | None = None, distinct: bool = False) -> DataFrame:
+    """Account rows of everyone with a full name (by default the example customer's name)."""
     t = Inputs(spark, source_dir)
+    if first is None:
+        first, middle, last = _example(t)["name"]
     return requests.account_by_name(t.transactions, t.customers, first, middle, last, distinct)
 
 
-def monthly_bill(spark: SparkSession, source_dir: str, card: str = requests.EXAMPLE_CARD,
+def monthly_bill(spark: SparkSession, source_dir: str, card: str | None = None,
                  year: int = requests.EXAMPLE_YEAR, month: int = requests.EXAMPLE_MONTH) -> DataFrame:
+    """One card's bill for a month (by default the example customer's card)."""
     t = Inputs(spark, source_dir)
+    card = _example(t)["card"] if card is None else card
     return requests.monthly_bill(t.transactions_in_month(year, month), card, year, month)
 
 
@@ -165,10 +175,12 @@ def transactions_between_by_ssn(spark: SparkSession, source_dir: str, start=requ
 
 
 def transactions_between_by_name(spark: SparkSession, source_dir: str, start=requests.EXAMPLE_START,
-                                 end=requests.EXAMPLE_END, first: str = requests.EXAMPLE_NAME[0],
-                                 middle: str = requests.EXAMPLE_NAME[1],
-                                 last: str = requests.EXAMPLE_NAME[2]) -> DataFrame:
+                                 end=requests.EXAMPLE_END, first: str | None = None,
+                                 middle: str | None = None, last: str | None = None) -> DataFrame:
+    """Transactions between two dates of everyone with a full name (default: the example customer's)."""
     t = Inputs(spark, source_dir)
+    if first is None:
+        first, middle, last = _example(t)["name"]
     return requests.transactions_between_by_name(t.transactions, t.customers, start, end, first, middle, last)
 
 

@@ -17,19 +17,35 @@ from cardflow.functions import (exact_sum, format_amount, in_month, lower_case,
 from cardflow.operators.joins import sized_broadcast
 
 # Example parameters used when a request runs without explicit ones: the busiest
-# customer, a late-2022 month and that customer's ZIP and name as stored.
+# customer, a late-2022 month and period, a type and a state fragment. The ZIP,
+# name and card of the example come from that customer's own records
+# (see ``example_customer``).
 EXAMPLE_SSN = 900000007
-EXAMPLE_ZIP = 81203
 EXAMPLE_YEAR = 2022
 EXAMPLE_MONTH = 11
-EXAMPLE_CARD = "4007127100178890"
-EXAMPLE_NAME = ("chen", "quinn", "brønn")
 EXAMPLE_START = dt.date(2022, 11, 1)
 EXAMPLE_END = dt.date(2022, 12, 31)
 EXAMPLE_TYPE_TEXT = "Gas"
 EXAMPLE_STATE_TEXT = "L"
 
 
+def example_customer(customers: DataFrame, ssn: int = EXAMPLE_SSN) -> dict:
+    """ZIP, card and full name of a customer, to serve as request parameters.
+
+    ZIP and card are the smallest non-null values among the customer's rows; the
+    name is the smallest (first, middle, last) among rows with all three parts.
+    One small row per value reaches the Spark driver.
+    """
+    rows = customers.where(F.col("ssn") == F.lit(ssn))
+    found = rows.agg(F.min("zip").alias("zip"), F.min("card_no").alias("card")).first()
+    named = (rows.where(F.col("first_name").isNotNull() & F.col("middle_name").isNotNull()
+                        & F.col("last_name").isNotNull())
+             .select("first_name", "middle_name", "last_name")
+             .orderBy("first_name", "middle_name", "last_name").first())
+    return {"zip": found["zip"], "card": found["card"],
+            "name": tuple(named) if named is not None else None}
+
+
 def _check_int(name: str, value, low: int, high: int) -> int:
     if isinstance(value, bool) or not isinstance(value, int) or not low <= value <= high:
         raise ValueError(f"{name} must be an integer in [{low}, {high}], got {value!r}")
