@@ -73,7 +73,7 @@ def day_key(c) -> Column:
 def parse_day_key(c) -> Column:
     """'yyyyMMdd' text as a date; null otherwise."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def utc_date(ts) -> Column:

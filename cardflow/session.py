@@ -44,20 +44,23 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables, stream progress and lineage cuts.
 
-    It is the folder named by ``spark.checkpoint.dir``. On a local session with no
-    such folder, a fresh one is created and registered; on a cluster the setting
-    is required, because a machine-local folder would not survive a lost executor.
+    It is the folder named by ``spark.checkpoint.dir`` (or the folder given to
+    ``setCheckpointDir``), never the per-application sub-folder Spark adds, so a
+    restarted job finds its earlier progress. On a local session with no such
+    folder a fresh one is created and registered; on a cluster the setting is
+    required, because a machine-local folder would not survive a lost executor.
     """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cardflow jobs")
-        current = tempfile.mkdtemp(prefix="cardflow-")
-        spark.sparkContext.setCheckpointDir(current)
-        current = spark.sparkContext.getCheckpointDir() or current
-    return current.rstrip("/")
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cardflow jobs")
+    fresh = tempfile.mkdtemp(prefix="cardflow-")
+    spark.sparkContext.setCheckpointDir(fresh)
+    return fresh
 
 
 def warehouse_dir(spark: SparkSession) -> str:
