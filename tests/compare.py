@@ -63,8 +63,37 @@ def _as_float_key(row):
     return tuple(float(x[1]) if isinstance(x, tuple) and x[0] == "num" and x[1] != "nan" else x for x in row)
 
 
-def compare(df: DataFrame, sf_dir: str, sql: str, ordered: bool = False) -> list[str]:
-    """Differences between the Spark result and the reference (empty when equal)."""
+def _sort_key(v):
+    if v is None:
+        return (0, 0)
+    if isinstance(v, tuple) and v[0] == "num":
+        return (1, float(v[1]))
+    return (1, v)
+
+
+def is_sorted(rows: list[tuple], cols: list[str], keys: list[tuple[str, bool]]) -> bool:
+    """True when rows are in order of ``keys`` ((column, descending) pairs); nulls sort last."""
+    idx = [(cols.index(c), desc) for c, desc in keys]
+    for a, b in zip(rows, rows[1:]):
+        for i, desc in idx:
+            x, y = _sort_key(a[i]), _sort_key(b[i])
+            if x == y:
+                continue
+            if x[0] == 0 or y[0] == 0:
+                ok = y[0] == 0
+            else:
+                ok = (x > y) if desc else (x < y)
+            if not ok:
+                return False
+            break
+    return True
+
+
+def compare(df: DataFrame, sf_dir: str, sql: str, order: list[tuple[str, bool]] | None = None) -> list[str]:
+    """Differences between the Spark result and the reference (empty when equal).
+
+    With ``order``, the Spark rows must also come sorted by those (column, descending) keys.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sf_dir, sql)
     problems = []
@@ -73,10 +102,8 @@ def compare(df: DataFrame, sf_dir: str, sql: str, ordered: bool = False) -> list
         return problems
     s_norm = [tuple(_norm(v) for v in r) for r in s_rows]
     d_norm = [tuple(_norm(v) for v in r) for r in d_rows]
-    if ordered:
-        if s_norm != d_norm:
-            problems.append("ordered rows differ")
-        return problems
+    if order and not is_sorted(s_norm, s_cols, order):
+        problems.append(f"rows are not ordered by {order}")
     sc, dc = Counter(s_norm), Counter(d_norm)
     if sc != dc:
         only_s = list((sc - dc).elements())[:5]

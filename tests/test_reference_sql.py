@@ -7,10 +7,19 @@ from cardflow.plans import reference_sql
 from compare import compare
 from conftest import data_dir
 
-# Queries whose rows come in a defined order: the order is checked too.
-ORDERED = {"transactions_by_zip_month", "transactions_between_by_ssn", "transactions_between_by_name",
-           "top_customers", "top_months", "top_branches", "transaction_count_by_type", "customer_count_by_state",
-           "branch_totals_for_type"}
+NEWEST_FIRST = [("txn_date", True), ("txn_id", False)]
+# Queries whose rows come in a defined order, with that order as (column, descending) keys.
+ORDERED = {
+    "transactions_by_zip_month": NEWEST_FIRST,
+    "transactions_between_by_ssn": NEWEST_FIRST,
+    "transactions_between_by_name": NEWEST_FIRST,
+    "top_customers": [("rank", True)],
+    "top_months": [("rank", False)],
+    "top_branches": [("rank", False)],
+    "transaction_count_by_type": [("n", True)],
+    "customer_count_by_state": [("n", True)],
+    "branch_totals_for_type": [("total", True)],
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -18,5 +27,5 @@ ORDERED = {"transactions_by_zip_month", "transactions_between_by_ssn", "transact
 def test_matches_reference(spark, name, folder):
     source = data_dir(folder)
     df = getattr(jobs, name)(spark, source)
-    problems = compare(df, source, reference_sql.statement(name), ordered=name in ORDERED)
+    problems = compare(df, source, reference_sql.statement(name), order=ORDERED.get(name))
     assert not problems, problems
