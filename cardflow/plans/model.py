@@ -33,7 +33,7 @@ def approval_pipeline(reg_param: float = 0.01) -> Pipeline:
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     numeric = [f"{c}_{s}" for c in NUMERIC for s in ("value", "missing")]
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + numeric, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=25, tol=1e-5)
     return Pipeline(stages=indexers + [encoder, assembler, lr])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardflow.functions import (exact_sum, format_amount, in_month, lower_case, month_range,
                                 round_total, title_case, to_date_param)
 from cardflow.operators.joins import sized_broadcast
+from cardflow.operators.relational import filter_contains
 
 # Example parameters used when a request runs without explicit ones: the busiest
 # customer, a late-2022 month and period, a type and a state fragment. The ZIP,
@@ -62,6 +63,11 @@ def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("txn_date").desc_nulls_last(), F.col("txn_id").asc_nulls_last())
 
 
+def capped(listing: DataFrame, limit: int | None) -> DataFrame:
+    """A listing cut to its first ``limit`` rows in its own order, for display."""
+    return listing if limit is None else listing.limit(limit)
+
+
 def transactions_by_zip_month(transactions: DataFrame, customers: DataFrame, zip_code: int,
                               year: int, month: int) -> DataFrame:
     """A month's transactions by customers living in a ZIP, newest first."""
@@ -73,15 +79,10 @@ def transactions_by_zip_month(transactions: DataFrame, customers: DataFrame, zip
     return _newest_first(joined.select("txn_date", "zip", "txn_type", "txn_id", "amount"))
 
 
-def _type_filter(column: str, text: str, exact: bool):
-    c = F.col(column)
-    return c == F.lit(text) if exact else c.contains(F.lit(text))
-
-
 def totals_by_type(transactions: DataFrame, text: str, exact: bool = False) -> DataFrame:
     """Count and exact total per transaction type matching ``text`` (substring unless exact)."""
     _check_text("text", text)
-    kept = transactions.where(_type_filter("txn_type", text, exact))
+    kept = filter_contains(transactions, "txn_type", text, exact)
     agg = kept.groupBy("txn_type").agg(F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("total"))
     return agg.select("txn_type", "n", "total", format_amount("total").alias("total_text"))
 
@@ -96,7 +97,7 @@ def totals_by_branch_state(transactions: DataFrame, branches: DataFrame, state_n
     _check_text("text", text)
     per_branch = transactions.where(F.col("branch_code").isNotNull()).groupBy("branch_code") \
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
-    states = branches.where(_type_filter("state", text, exact)).select("branch_code", "state")
+    states = filter_contains(branches, "state", text, exact).select("branch_code", "state")
     joined = per_branch.join(sized_broadcast(states), "branch_code")
     per_state = joined.groupBy("state").agg(F.sum("n").cast("bigint").alias("n"),
                                             exact_sum("total").alias("total"))

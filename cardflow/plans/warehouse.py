@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,25 @@ def read_stored(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     return df.drop(MONTH_PARTITION) if MONTH_PARTITION in df.columns else df
 
 
+def run_concurrently(tasks: dict[str, callable], max_workers: int = 8) -> dict:
+    """Run independent Spark jobs from several threads so small ones share the cluster."""
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Replace the stored tables with ``tables`` and return rows written per table.
 
     Each table is overwritten, never appended to, so a rerun gives the same tables.
-    Counts come from reading the written files back (Parquet footers).
+    The four writes run as concurrent jobs; counts come from reading the written
+    files back (Parquet footers).
     """
-    counts = []
-    for name in TABLE_NAMES:
-        store_cleaned(name, tables[name], target_dir)
-        counts.append((name, read_stored(spark, target_dir, name).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    def task(name):
+        return lambda: (store_cleaned(name, tables[name], target_dir),
+                        read_stored(spark, target_dir, name).count())[1]
+    counts = run_concurrently({name: task(name) for name in TABLE_NAMES})
+    return spark.createDataFrame([(n, counts[n]) for n in TABLE_NAMES], "table_name string, row_count bigint")
 
 
 CHART_DATASETS = ["transaction_count_by_type", "customer_count_by_state", "top_customers",
@@ -71,12 +81,11 @@ def refresh_chart_datasets(spark: SparkSession, warehouse_dir: str, state_names:
     """Compute the chart datasets from the stored tables, store each, and return row counts."""
     stored = {n: read_stored(spark, warehouse_dir, n) for n in TABLE_NAMES}
     datasets = chart_datasets(stored["customers"], stored["transactions"], stored["loans"], state_names)
-    counts = []
-    for name in CHART_DATASETS:
+    def task(name):
         path = join_path(charts_dir, name)
-        store_table(datasets[name], path)
-        counts.append((name, read_table(spark, path).count()))
-    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+        return lambda: (store_table(datasets[name], path), read_table(spark, path).count())[1]
+    counts = run_concurrently({name: task(name) for name in CHART_DATASETS})
+    return spark.createDataFrame([(n, counts[n]) for n in CHART_DATASETS], "dataset string, row_count bigint")
 
 
 def export_widths(tables: dict[str, DataFrame]) -> DataFrame:

@@ -20,13 +20,33 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for very large inputs: start with many shuffle partitions and let
+# adaptive execution merge them to ~256 MB, split skewed join partitions, and
+# read files in 256 MB splits.
+LARGE_DATA_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "cardflow", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  large_data: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``large_data`` adds the settings for cluster-scale inputs (``LARGE_DATA_CONF``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if large_data:
+        conf.update(LARGE_DATA_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

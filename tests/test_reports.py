@@ -136,3 +136,16 @@ def test_bad_request_parameters(spark):
     with pytest.raises(ValueError):
         requests.monthly_bill(tx, "4000 0000", 2021, 1)
     assert requests.monthly_bill(tx, "4000000000000001", 2021, 1).first()["monthly_bill"] == Decimal("10.00")
+
+
+def test_relational_helpers(spark):
+    from cardflow.operators import relational
+    df = spark.createDataFrame([(1, "Gas", 2021, 3), (2, "Gas Station", 2021, 11), (3, None, 2022, 1)],
+                               "id int, t string, y int, m int")
+    assert relational.filter_equals(df, {"t": "Gas", "y": 2021}).count() == 1
+    assert relational.filter_contains(df, "t", "Gas").count() == 2
+    assert relational.filter_between(df, "id", 3, 1).count() == 0
+    top = relational.limit_rows(df, [F.col("id").desc()], 2).collect()
+    assert [r["id"] for r in top] == [3, 2]
+    keys = [r[0] for r in df.select(relational.month_key("y", "m")).collect()]
+    assert keys == ["202103", "202111", "202201"]

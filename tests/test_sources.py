@@ -88,3 +88,16 @@ def test_load_warehouse_is_rerunnable(spark):
     assert same_rows(stored, jobs.Inputs(spark, source).transactions)
     local = target[len("file:"):] if target.startswith("file:") else target
     assert os.path.isdir(os.path.join(local, "transactions", "txn_month=2022-11"))
+
+
+def test_sql_views_with_bound_parameters(spark):
+    from cardflow.plans import requests
+    from cardflow.plans.inputs import Inputs
+    from cardflow.sources import views
+    t = Inputs(spark, data_dir("sf0.01"))
+    views.register_views({"transactions": t.transactions, "customers": t.customers})
+    card = requests.example_customer(t.customers)["card"]
+    by_sql = views.run_sql(spark, views.MONTHLY_BILL_SQL, card=card, year=2022, month=11)
+    assert same_rows(by_sql, requests.monthly_bill(t.transactions, card, 2022, 11))
+    # A made-up surname with an apostrophe is bound, not pasted into the text.
+    assert views.run_sql(spark, "SELECT * FROM customers WHERE last_name = :n", n="O'neil").columns
