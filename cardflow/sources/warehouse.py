@@ -104,3 +104,81 @@ def read_batch_log(spark: SparkSession, log_root: str, schema) -> DataFrame:
         from pyspark.sql.types import LongType, StructField, StructType
         return spark.createDataFrame([], StructType(list(schema.fields) + [StructField("batch", LongType())]))
     return spark.read.parquet(log_root)
+
+
+# ---------------------------------------------------------------- partition-versioned tables
+#
+# A partition-versioned table keeps each partition's data in numbered version
+# folders: root/<col>=<value>/.../v=<n>/. A merge rewrites only the partitions its
+# updates touch, as version n = batch id + 1, with Spark's dynamic partition
+# overwrite (a replayed batch replaces its own version, never adds to it).
+# Readers take, per partition, the newest committed version.
+
+
+def _dir_name(column: str, value) -> str:
+    return f"{column}={value}"
+
+
+def _partition_leaves(spark: SparkSession, root: str, partition_cols: list[str]) -> list[tuple[str, list[int]]]:
+    """(partition path, committed versions) for every partition under ``root``."""
+    level = [root]
+    for col in partition_cols:
+        nxt = []
+        for path in level:
+            nxt += [join_path(path, n) for n in _list_dir(spark, path) if n.startswith(f"{col}=")]
+        level = nxt
+    return [(path, committed_versions(spark, path)) for path in level]
+
+
+def latest_partition_paths(spark: SparkSession, root: str, partition_cols: list[str],
+                           at_most: int | None = None, only: set[str] | None = None) -> list[str]:
+    """Folder of the newest committed version (at most ``at_most``) of each partition."""
+    paths = []
+    for path, versions in _partition_leaves(spark, root, partition_cols):
+        if only is not None and path not in only:
+            continue
+        eligible = [v for v in versions if at_most is None or v <= at_most]
+        if eligible:
+            paths.append(join_path(path, f"v={eligible[-1]}"))
+    return paths
+
+
+def read_partition_versions(spark: SparkSession, root: str, partition_cols: list[str], schema: str,
+                            at_most: int | None = None, only: set[str] | None = None) -> DataFrame:
+    """The current rows of a partition-versioned table (empty with ``schema`` if none yet)."""
+    paths = latest_partition_paths(spark, root, partition_cols, at_most, only)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", root).parquet(*paths)
+    return df.drop("v")
+
+
+def merge_into_partitions(spark: SparkSession, updates: DataFrame, root: str, version: int,
+                          keys: list[str], partition_cols: list[str], schema: str) -> None:
+    """Replace rows of ``updates``' keys, rewriting only the partitions the updates touch.
+
+    The touched partition values (a handful per batch: one per month) are the only
+    rows that reach the Spark driver.
+    """
+    touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
+    if not touched:
+        return
+    touched_paths = set()
+    for values in touched:
+        path = root
+        for col, value in zip(partition_cols, values):
+            path = join_path(path, _dir_name(col, value))
+        touched_paths.add(path)
+    previous = read_partition_versions(spark, root, partition_cols, schema, at_most=version - 1,
+                                       only=touched_paths)
+    cond = None
+    for k in keys:
+        c = previous[k].eqNullSafe(updates[k])
+        cond = c if cond is None else cond & c
+    kept = previous.join(updates, cond, "left_anti") if previous.columns else previous
+    merged = kept.unionByName(updates.select(*kept.columns)) if kept.columns else updates
+    from pyspark.sql import functions as F
+    (merged.withColumn("v", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols, "v").parquet(root))
+    for path in touched_paths:
+        mark_committed(spark, join_path(path, f"v={version}"))

@@ -19,8 +19,8 @@ from cardflow.plans.cleaning import clean_transactions
 from cardflow.plans.quality import VERSION_ORDER
 from cardflow.plans.warehouse import MONTH_PARTITION, with_month_partition
 from cardflow.session import join_path
-from cardflow.sources.warehouse import (committed_versions, mark_committed, read_table,
-                                        write_batch)
+from cardflow.sources.warehouse import (committed_versions, mark_committed, merge_into_partitions,
+                                        read_partition_versions, read_table, write_batch)
 from cardflow.streaming.sources import read_landed_stream
 
 
@@ -128,19 +128,24 @@ def daily_type_totals(spark: SparkSession, source: str, root: str, checkpoint: s
 
     A day closes at midnight UTC ``lateness_days + 1`` days after it starts; later
     rows are left out by that rule alone, so the result does not depend on how the
-    stream is cut into batches. Changed totals are merged into the stored table.
+    stream is cut into batches. Changed totals are merged into the stored table,
+    which is partitioned by month so a batch rewrites only the months it touched.
     """
     cleaned = clean_transactions(read_landed_stream(spark, source, max_files_per_trigger), keep_ingested=True)
     on_time = cleaned.where(F.col("txn_date").isNotNull() & (
         F.unix_micros("ingested_at") < utc_midnight_micros(F.col("txn_date"), lateness_days + 1)))
     totals = on_time.groupBy("txn_date", "txn_type").agg(F.count(F.lit(1)).alias("n"),
                                                           exact_sum("amount").alias("total"))
+    stored_schema = DAILY_SCHEMA + ", txn_month string"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, batch, root, batch_id, ["txn_date", "txn_type"])
+        updates = batch.withColumn("txn_month", F.date_format("txn_date", "yyyy-MM"))
+        merge_into_partitions(spark, updates, root, batch_id + 1, ["txn_date", "txn_type"], ["txn_month"],
+                              stored_schema)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return read_current(spark, root, DAILY_SCHEMA)
+    current = read_partition_versions(spark, root, ["txn_month"], stored_schema)
+    return current.select("txn_date", "txn_type", "n", "total")
 
 
 BILLS_SCHEMA = "card_no string, year int, month int, n bigint, monthly_bill decimal(28,2)"
@@ -148,17 +153,23 @@ BILLS_SCHEMA = "card_no string, year int, month int, n bigint, monthly_bill deci
 
 def monthly_bills(spark: SparkSession, source: str, root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every card's monthly bill, kept current; late rows of any age update their month."""
+    """Every card's monthly bill, kept current; late rows of any age update their month.
+
+    The stored bills are partitioned by (year, month); each batch rewrites only the
+    months it changed, as a new committed version of those partitions.
+    """
     cleaned = clean_transactions(read_landed_stream(spark, source, max_files_per_trigger))
     rows = cleaned.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull())
     bills = (rows.groupBy("card_no", F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
              .agg(F.count(F.lit(1)).alias("n"), round_total(F.sum("amount")).alias("monthly_bill")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, batch, root, batch_id, ["card_no", "year", "month"])
+        merge_into_partitions(spark, batch, root, batch_id + 1, ["card_no", "year", "month"], ["year", "month"],
+                              BILLS_SCHEMA)
 
     _run(bills.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return read_current(spark, root, BILLS_SCHEMA)
+    return read_partition_versions(spark, root, ["year", "month"], BILLS_SCHEMA).select(
+        "card_no", "year", "month", "n", "monthly_bill")
 
 
 # ---------------------------------------------------------------- customer edits
