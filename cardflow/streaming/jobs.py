@@ -20,7 +20,7 @@ from cardflow.plans.quality import VERSION_ORDER
 from cardflow.plans.warehouse import MONTH_PARTITION, with_month_partition
 from cardflow.session import join_path
 from cardflow.sources.warehouse import (committed_versions, mark_committed, merge_into_partitions,
-                                        read_partition_versions, read_table, write_batch)
+                                        read_batch_log, read_partition_versions, read_table, write_batch)
 from cardflow.streaming.sources import read_landed_stream
 
 
@@ -87,20 +87,45 @@ LATEST_SCHEMA = ("txn_id bigint, card_no string, txn_date date, ssn bigint, bran
                  "txn_type string, amount decimal(18,2), ingested_at timestamp")
 
 
+def latest_transactions_view(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Current row per transaction id: the newest compacted base plus every later batch.
+
+    ``upto`` limits the view to batches at or before that batch id.
+    """
+    cols = [c.split(" ")[0] for c in LATEST_SCHEMA.split(", ")]
+    base_root, log_root = join_path(root, "base"), join_path(root, "log")
+    bases = [v for v in committed_versions(spark, base_root) if upto is None or v <= upto + 1]
+    covered = bases[-1] - 1 if bases else -1
+    log = read_batch_log(spark, log_root, spark.createDataFrame([], LATEST_SCHEMA).schema)
+    later = log.where((F.col("batch") > F.lit(covered))
+                      & (F.lit(True) if upto is None else F.col("batch") <= F.lit(upto))).select(*cols)
+    rows = later if not bases else read_table(spark, join_path(base_root, f"v={bases[-1]}")).select(*cols) \
+        .unionByName(later)
+    return latest_per_key(rows, "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
+
+
 def upsert_latest_transactions(spark: SparkSession, source: str, root: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep one current row per transaction id, merging each micro-batch by id."""
+                               max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Keep one current row per transaction id as corrections land.
+
+    Each micro-batch is reduced to its newest version per id and written into its
+    own log folder, so a batch costs work in proportion to its size whatever the
+    table size. Every ``compact_every`` batches the log is folded into a new base
+    version. The current table is the newest version per id over the base and
+    the later batches; a replayed batch rewrites the same folders.
+    """
     cleaned = clean_transactions(read_landed_stream(spark, source, max_files_per_trigger), keep_ingested=True)
     cols = [c.split(" ")[0] for c in LATEST_SCHEMA.split(", ")]
+    log_root, base_root = join_path(root, "log"), join_path(root, "base")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous(spark, root, batch_id)
-        rows = batch.select(*cols) if prev is None else prev.select(*cols).unionByName(batch.select(*cols))
-        latest = latest_per_key(rows, "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
-        _commit_version(spark, latest, root, batch_id)
+        newest = latest_per_key(batch.select(*cols), "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
+        write_batch(newest, log_root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            _commit_version(spark, latest_transactions_view(spark, root, batch_id), base_root, batch_id)
 
     _run(cleaned.writeStream.foreachBatch(merge), checkpoint)
-    return read_current(spark, root, LATEST_SCHEMA)
+    return latest_transactions_view(spark, root)
 
 
 TYPE_TOTALS_SCHEMA = "txn_type string, n bigint, total decimal(28,2)"

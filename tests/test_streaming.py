@@ -52,8 +52,10 @@ def test_ingest_exactly_once(spark, landed, tmp_path):
     assert same_rows(out, expect)
 
 
-def test_latest_upsert(spark, landed, tmp_path):
-    out = run_twice(landed, lambda s, r, c: streams.upsert_latest_transactions(spark, s, r, c, 1), tmp_path)
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_latest_upsert(spark, landed, tmp_path, compact_every):
+    out = run_twice(landed, lambda s, r, c: streams.upsert_latest_transactions(spark, s, r, c, 1, compact_every),
+                    tmp_path)
     expect = quality.latest_transactions(landed["inputs"].transactions_with_arrival)
     assert same_rows(out, expect)
 
