@@ -29,11 +29,6 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    earlier = [v for v in committed_versions(spark, root) if v <= batch_id]
-    return read_table(spark, join_path(root, f"v={earlier[-1]}")) if earlier else None
-
-
 def _commit_version(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
     path = join_path(root, f"v={batch_id + 1}")
     df.write.mode("overwrite").parquet(path)
@@ -48,20 +43,6 @@ def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return read_table(spark, join_path(root, f"v={versions[-1]}"))
 
 
-def _merge_by_key(spark: SparkSession, updates: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
-    """New version = previous rows whose key was not updated, plus the updated rows."""
-    prev = _previous(spark, root, batch_id)
-    if prev is None:
-        merged = updates
-    else:
-        cond = None
-        for k in keys:
-            c = prev[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        merged = prev.join(updates, cond, "left_anti").unionByName(updates)
-    _commit_version(spark, merged, root, batch_id)
-
-
 # ---------------------------------------------------------------- transactions
 
 TRANSACTIONS_SCHEMA = ("card_no string, txn_date date, ssn bigint, branch_code bigint, txn_type string, "
@@ -200,41 +181,59 @@ def monthly_bills(spark: SparkSession, source: str, root: str, checkpoint: str,
 # ---------------------------------------------------------------- customer edits
 
 WINNERS_SCHEMA = "ssn bigint, field string, seq bigint, clean_value string, submitted_at timestamp"
+WINNER_COLUMNS = ["ssn", "field", "seq", "clean_value", "submitted_at"]
+
+
+def _fold_winners(edits: DataFrame) -> DataFrame:
+    """Per (ssn, field): the value of the greatest seq, and the newest submission time seen."""
+    return edits.groupBy("ssn", "field").agg(
+        F.max_by("clean_value", "seq").alias("clean_value"), F.max("seq").alias("seq"),
+        F.max("submitted_at").alias("submitted_at")).select(*WINNER_COLUMNS)
+
+
+def edit_winners_view(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Winning accepted edit per (ssn, field): the newest compacted winners plus later batches."""
+    base_root, log_root = join_path(root, "winners"), join_path(root, "accepted")
+    bases = [v for v in committed_versions(spark, base_root) if upto is None or v <= upto + 1]
+    covered = bases[-1] - 1 if bases else -1
+    log = read_batch_log(spark, log_root, spark.createDataFrame([], WINNERS_SCHEMA).schema)
+    later = log.where((F.col("batch") > F.lit(covered))
+                      & (F.lit(True) if upto is None else F.col("batch") <= F.lit(upto))).select(*WINNER_COLUMNS)
+    pool = later if not bases else read_table(spark, join_path(base_root, f"v={bases[-1]}")) \
+        .select(*WINNER_COLUMNS).unionByName(later)
+    return _fold_winners(pool)
 
 
 def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFrame, root: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                      checkpoint: str, max_files_per_trigger: int | None = None,
+                      compact_every: int = 10) -> DataFrame:
     """Apply customer edits as they arrive and keep the customers table current.
 
-    Each batch is validated against the customers table; rejected edits go to a
-    batch log with their reasons. Accepted edits update a small table of winning
-    edits per (ssn, field) (greatest seq; newest submission time kept alongside),
-    and the customers table is rebuilt from it, so copies and batch boundaries
-    change nothing.
+    Each batch is validated against the customers table. Rejected edits go to a
+    log with their reasons, and accepted edits to a log of their own, so a batch
+    costs work in proportion to its size. Every ``compact_every`` batches the
+    accepted edits are folded into the winning edit per (ssn, field) (greatest
+    seq, newest submission time alongside) and a new customers version is
+    stored. The current table applies the winners to the loaded customers, so
+    copies, batch boundaries and restarts change nothing.
     """
     edits = read_landed_stream(spark, edits_source, max_files_per_trigger) \
         .select("seq", "ssn", "field", "new_value", "submitted_at")
     known = customers.select("ssn").where(F.col("ssn").isNotNull()).distinct()
     winners_root = join_path(root, "winners")
     customers_root = join_path(root, "customers")
-    rejects_root = join_path(root, "rejected")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = change_plans.validate_customer_changes(batch, known)
-        write_batch(checked.where(F.col("reject_reason").isNotNull()).drop("submitted_at"), rejects_root, batch_id)
+        write_batch(checked.where(F.col("reject_reason").isNotNull()).drop("submitted_at"),
+                    join_path(root, "rejected"), batch_id)
         accepted = checked.where(F.col("reject_reason").isNull()) \
             .select("ssn", "field", "seq", "clean_value", "submitted_at")
-        prev = _previous(spark, winners_root, batch_id)
-        pool = accepted if prev is None else prev.unionByName(accepted)
-        winners = pool.groupBy("ssn", "field").agg(
-            F.max_by("clean_value", "seq").alias("clean_value"), F.max("seq").alias("seq"),
-            F.max("submitted_at").alias("submitted_at")).select("ssn", "field", "seq", "clean_value", "submitted_at")
-        _commit_version(spark, winners, winners_root, batch_id)
-        current = read_table(spark, join_path(winners_root, f"v={batch_id + 1}"))
-        _commit_version(spark, change_plans.apply_changes(customers, current), customers_root, batch_id)
+        write_batch(_fold_winners(accepted), join_path(root, "accepted"), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            _commit_version(spark, edit_winners_view(spark, root, batch_id), winners_root, batch_id)
+            current = read_table(spark, join_path(winners_root, f"v={batch_id + 1}"))
+            _commit_version(spark, change_plans.apply_changes(customers, current), customers_root, batch_id)
 
     _run(edits.writeStream.foreachBatch(process), checkpoint)
-    versions = committed_versions(spark, customers_root)
-    if not versions:
-        return customers
-    return read_table(spark, join_path(customers_root, f"v={versions[-1]}"))
+    return change_plans.apply_changes(customers, edit_winners_view(spark, root))

@@ -83,15 +83,16 @@ def test_monthly_bills(spark, landed, tmp_path):
     assert same_rows(out.select(*expect.columns), expect)
 
 
-def test_edit_stream_matches_bulk(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_edit_stream_matches_bulk(spark, tmp_path, compact_every):
     source = Inputs(spark, data_dir("sf0.01"))
     staging, names = land_in_parts(spark, source.account_edits, "seq", str(tmp_path), 4)
     landing = str(tmp_path / "edits")
     root, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     arrive(staging, landing, names[:1])
-    streams.apply_edit_stream(spark, landing, source.customers, root, ck, 1)
+    streams.apply_edit_stream(spark, landing, source.customers, root, ck, 1, compact_every)
     arrive(staging, landing, names[1:])
-    out = streams.apply_edit_stream(spark, landing, source.customers, root, ck, 1)
+    out = streams.apply_edit_stream(spark, landing, source.customers, root, ck, 1, compact_every)
     expect = changes.apply_customer_changes(source.customers, source.account_edits)
     assert same_rows(out, expect)
     rejected = spark.read.parquet(os.path.join(root, "rejected")).drop("batch")
