@@ -1,10 +1,15 @@
 """Structured Streaming jobs over landed transactions and customer edits.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes
-where it left off. Results are written from ``foreachBatch`` into a versioned
-table: batch ``b`` reads the newest version at or before ``b`` and writes version
-``b + 1``, so a batch replayed after a failure rewrites the same version with
-the same rows instead of applying its changes twice.
+where it left off, and writes its results from ``foreachBatch`` in a layout that
+makes a replayed batch harmless:
+
+* small results (totals per type) are a new committed version per batch;
+* month-keyed results (daily totals, monthly bills) rewrite only the month
+  partitions a batch touched, as a new version of those partitions;
+* results keyed by random ids (latest transaction per id, winning customer
+  edits) append one log folder per batch and fold the log into a compacted
+  base every few batches, so a batch never rewrites the whole table.
 """
 
 from __future__ import annotations
