@@ -438,3 +438,17 @@ def customer_edits_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, "customer_edits", source)
     return streams.apply_edit_stream(spark, source, Inputs(spark, source_dir).customers, table, checkpoint)
 
+
+
+# ---------------------------------------------------------------- further analytics
+
+def card_spend_spikes(spark: SparkSession, source_dir: str, window_days: int = 30, factor: float = 3.0) -> DataFrame:
+    return analytics.card_spend_spikes(Inputs(spark, source_dir).transactions, window_days, factor)
+
+
+def branch_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.branch_weekday_profile(Inputs(spark, source_dir).transactions)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohorts(Inputs(spark, source_dir).transactions)

@@ -185,3 +185,51 @@ def late_arrivals(transactions_with_arrival: DataFrame, lateness_days: int = 3)
     lag = F.datediff(utc_date(F.col("ingested_at")), F.col("txn_date"))
     return rows.select("txn_id", "txn_date", "ingested_at", lag.cast("int").alias("lag_days")) \
         .where(F.col("lag_days") > F.lit(lateness_days))
+
+
+def card_spend_spikes(transactions: DataFrame, window_days: int = 30, factor: float = 3.0) -> DataFrame:
+    """Days on which a card spent more than ``factor`` times its trailing daily average.
+
+    The trailing average is the card's total over the ``window_days`` calendar days
+    before the day, divided by ``window_days`` (days without spending count as 0).
+    Transactions are totalled per (card, day) first, so the window runs over at
+    most one row per card and day however busy the card is.
+    """
+    if window_days < 1 or factor <= 0:
+        raise ValueError("window_days must be positive and factor above 0")
+    daily = (transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull()
+                                & F.col("amount").isNotNull())
+             .groupBy("card_no", "txn_date").agg(F.sum("amount").alias("day_total")))
+    trailing = Window.partitionBy("card_no").orderBy(F.unix_date("txn_date")).rangeBetween(-window_days, -1)
+    avg = (F.coalesce(F.sum("day_total").over(trailing), F.lit(0)).cast("double") / F.lit(float(window_days)))
+    scored = daily.withColumn("trailing_avg", avg)
+    return scored.where((F.col("trailing_avg") > 0)
+                        & (F.col("day_total").cast("double") > F.lit(factor) * F.col("trailing_avg"))).select(
+        "card_no", "txn_date", F.col("day_total").cast(TOTAL_TYPE).alias("day_total"), "trailing_avg",
+        (F.col("day_total").cast("double") / F.col("trailing_avg")).alias("ratio"))
+
+
+def branch_weekday_profile(transactions: DataFrame) -> DataFrame:
+    """Transactions and exact total per branch and ISO weekday (1 = Monday), for staffing."""
+    rows = transactions.where(F.col("branch_code").isNotNull() & F.col("txn_date").isNotNull())
+    day = (F.weekday("txn_date") + 1).cast("int")
+    return rows.groupBy("branch_code", day.alias("weekday"), F.date_format("txn_date", "EEEE").alias("weekday_name")) \
+        .agg(F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("total"))
+
+
+def customer_cohorts(transactions: DataFrame) -> DataFrame:
+    """Monthly activity of customers grouped by the month of their first transaction.
+
+    Per (cohort month, activity month): active customers, rows and exact total.
+    Transactions are reduced to (ssn, month) first; each customer's cohort is the
+    smallest of its months, joined back with one row per customer.
+    """
+    per_month = (transactions.where(F.col("ssn").isNotNull() & F.col("txn_date").isNotNull())
+                 .groupBy("ssn", F.trunc("txn_date", "month").alias("m"))
+                 .agg(F.count(F.lit(1)).alias("c"), F.sum("amount").alias("s")))
+    cohort = per_month.groupBy("ssn").agg(F.min("m").alias("cohort"))
+    joined = per_month.join(cohort, "ssn")
+    return joined.groupBy(F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"),
+                          F.year("m").alias("year"), F.month("m").alias("month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("c").cast("bigint").alias("n"),
+        exact_sum("s").alias("total"))
