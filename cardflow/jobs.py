@@ -442,8 +442,9 @@ def customer_edits_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- further analytics
 
-def card_spend_spikes(spark: SparkSession, source_dir: str, window_days: int = 30, factor: float = 3.0) -> DataFrame:
-    return analytics.card_spend_spikes(Inputs(spark, source_dir).transactions, window_days, factor)
+def card_spend_spikes(spark: SparkSession, source_dir: str, window_days: int = 30, factor: float = 3.0,
+                      min_active_days: int = 5) -> DataFrame:
+    return analytics.card_spend_spikes(Inputs(spark, source_dir).transactions, window_days, factor, min_active_days)
 
 
 def branch_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Equal-width histograms and integer tiers.
 
 The minimum and maximum come from one distributed aggregate (a single row
-reaches the driver); each value then gets its bin inside generated code and the
+reaches the Spark driver); each value then gets its bin inside generated code and the
 counts are a partial aggregate, so only one row per bin and task is shuffled.
 """
 

@@ -187,23 +187,26 @@ def late_arrivals(transactions_with_arrival: DataFrame, lateness_days: int = 3)
         .where(F.col("lag_days") > F.lit(lateness_days))
 
 
-def card_spend_spikes(transactions: DataFrame, window_days: int = 30, factor: float = 3.0) -> DataFrame:
+def card_spend_spikes(transactions: DataFrame, window_days: int = 30, factor: float = 3.0,
+                      min_active_days: int = 5) -> DataFrame:
     """Days on which a card spent more than ``factor`` times its trailing daily average.
 
     The trailing average is the card's total over the ``window_days`` calendar days
     before the day, divided by ``window_days`` (days without spending count as 0).
+    Only cards with spending on at least ``min_active_days`` of those days are
+    judged, so a card with a thin history is not flagged by its first purchases.
     Transactions are totalled per (card, day) first, so the window runs over at
     most one row per card and day however busy the card is.
     """
-    if window_days < 1 or factor <= 0:
-        raise ValueError("window_days must be positive and factor above 0")
+    if window_days < 1 or factor <= 0 or min_active_days < 1:
+        raise ValueError("window_days and min_active_days must be positive and factor above 0")
     daily = (transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull()
                                 & F.col("amount").isNotNull())
              .groupBy("card_no", "txn_date").agg(F.sum("amount").alias("day_total")))
     trailing = Window.partitionBy("card_no").orderBy(F.unix_date("txn_date")).rangeBetween(-window_days, -1)
     avg = (F.coalesce(F.sum("day_total").over(trailing), F.lit(0)).cast("double") / F.lit(float(window_days)))
-    scored = daily.withColumn("trailing_avg", avg)
-    return scored.where((F.col("trailing_avg") > 0)
+    scored = daily.withColumns({"trailing_avg": avg, "__active": F.count(F.lit(1)).over(trailing)})
+    return scored.where((F.col("trailing_avg") > 0) & (F.col("__active") >= F.lit(min_active_days))
                         & (F.col("day_total").cast("double") > F.lit(factor) * F.col("trailing_avg"))).select(
         "card_no", "txn_date", F.col("day_total").cast(TOTAL_TYPE).alias("day_total"), "trailing_avg",
         (F.col("day_total").cast("double") / F.col("trailing_avg")).alias("ratio"))
