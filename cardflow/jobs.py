@@ -54,13 +54,30 @@ def load_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read_stored(spark, target, "transactions")
 
 
-def load_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type loan applications and store them as the loans table."""
-    t = Inputs(spark, source_dir)
-    path = warehouse.store_cleaned("loans", t.loans, target_for(spark, source_dir))
+def load_loans(spark: SparkSession, source_dir: str, urls: list[str] | None = None) -> DataFrame:
+    """Type loan applications and store them as the loans table.
+
+    With ``urls``, the applications are fetched as JSON documents by the executors
+    (a failed fetch fails the job with its status) instead of read from the folder.
+    """
+    loans = cleaning.clean_loans(loan_documents(spark, urls)) if urls else Inputs(spark, source_dir).loans
+    path = warehouse.store_cleaned("loans", loans, target_for(spark, source_dir))
     return read_table(spark, path)
 
 
+# Field names of a loan application document, as sent.
+LOAN_DOCUMENT_FIELDS = ["Application_ID", "Gender", "Married", "Dependents", "Education", "Self_Employed",
+                        "Credit_History", "Property_Area", "Income", "Application_Status"]
+
+
+def loan_documents(spark: SparkSession, urls: list[str]) -> DataFrame:
+    """Raw loan applications from JSON documents, with field names lower-cased."""
+    from cardflow.sources.http_json import read_http_json
+    schema = ", ".join(f"{f} {'bigint' if f == 'Credit_History' else 'string'}" for f in LOAN_DOCUMENT_FIELDS)
+    raw = read_http_json(spark, urls, schema)
+    return raw.select(*[raw[f].alias(f.lower()) for f in LOAN_DOCUMENT_FIELDS])
+
+
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the four loads, replace the stored tables and report rows written per table."""
     t = Inputs(spark, source_dir)

@@ -47,11 +47,15 @@ def _rule(field: Column, value: Column) -> tuple[Column, Column]:
     return clean, reason
 
 
-def validate_customer_changes(edits: DataFrame, customers: DataFrame) -> DataFrame:
+def validate_customer_changes(edits: DataFrame, customers: DataFrame,
+                              max_widths: dict[str, int] | None = None) -> DataFrame:
     """Every edit with its clean value or the first rule it fails.
 
     Reasons, in order: unknown_ssn, field_not_editable, missing_value, then the
     field's own rule (invalid_card, invalid_zip, invalid_phone, invalid_email).
+    With ``max_widths`` (customers column name to width, e.g. the widths of an
+    exported database table), a clean value longer than its column is refused
+    with 'too_long'.
     """
     known = customers.select("ssn").where(F.col("ssn").isNotNull()).distinct() \
         .withColumn("__known", F.lit(True))
@@ -62,6 +66,14 @@ def validate_customer_changes(edits: DataFrame, customers: DataFrame) -> DataFra
               .when(~F.coalesce(field.isin(*EDITABLE_FIELDS), F.lit(False)), F.lit("field_not_editable"))
               .when(value.isNull(), F.lit("missing_value"))
               .otherwise(rule_reason))
+    if max_widths:
+        limit = None
+        for edit_field, column in EDITABLE_FIELDS.items():
+            if column in max_widths:
+                limit = (F.when(field == F.lit(edit_field), F.lit(int(max_widths[column]))) if limit is None
+                         else limit.when(field == F.lit(edit_field), F.lit(int(max_widths[column]))))
+        if limit is not None:
+            reason = F.coalesce(reason, F.when(F.length(clean) > limit, F.lit("too_long")))
     out = checked.select("seq", "ssn", "field", "new_value", *[c for c in ("submitted_at",) if c in edits.columns],
                          reason.alias("reject_reason"), clean.alias("__clean"))
     return out.select("seq", "ssn", "field", "new_value",

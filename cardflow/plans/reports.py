@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import exact_sum, full_name, month_name, round_total
 from cardflow.operators import binning
+from cardflow.operators.aggregates import conditional_share
 from cardflow.operators.joins import sized_broadcast
 from cardflow.operators.ranking import flag_leader, top_k
 
@@ -45,15 +46,14 @@ def top_customers(transactions: DataFrame, customers: DataFrame, k: int = 10) ->
 
 
 def self_employed_approval(loans: DataFrame) -> DataFrame:
-    """Approved and not-approved shares of self-employed applicants, in one scan."""
-    base = F.col("self_employed") == F.lit("Yes")
-    counts = loans.agg(F.count_if(F.coalesce(base, F.lit(False))).alias("b"),
-                       F.count_if(F.coalesce(base & (F.col("status") == "Y"), F.lit(False))).alias("y"),
-                       F.count_if(F.coalesce(base & (F.col("status") == "N"), F.lit(False))).alias("no"))
-    rows = F.array(
-        F.struct(F.lit("Approved").alias("category"), F.try_divide(F.col("y") * 100.0, F.col("b")).alias("pct")),
-        F.struct(F.lit("Not approved").alias("category"), F.try_divide(F.col("no") * 100.0, F.col("b")).alias("pct")))
-    return counts.select(F.inline(rows)).select("category", F.col("pct").cast("double"))
+    """Approved and not-approved shares of self-employed applicants, in one scan.
+
+    Applicants with another or no status stay in the base, so the shares need not add to 100.
+    """
+    shares = conditional_share(loans, F.col("self_employed") == F.lit("Yes"),
+                               {"Approved": F.col("status") == F.lit("Y"),
+                                "Not approved": F.col("status") == F.lit("N")})
+    return shares.select(F.col("label").alias("category"), F.col("pct").cast("double"))
 
 
 def married_outcomes_by_gender(loans: DataFrame, within_group: bool = False) -> DataFrame:

@@ -83,3 +83,10 @@ def test_as_of_and_history_agree(spark):
     assert same_rows(at_mid, expect)
     ones = hist.where("ssn = 1").collect()
     assert len(ones) == 2 * 3  # two customer rows, each: original + two edit instants
+
+
+def test_optional_width_limit(spark):
+    cust, edits = setup(spark)
+    got = {r["seq"]: r["reject_reason"]
+           for r in changes.validate_customer_changes(edits, cust, {"first_name": 4}).collect()}
+    assert got[8] is None and got[9] == "too_long" and got[11] is None

@@ -101,3 +101,16 @@ def test_sql_views_with_bound_parameters(spark):
     assert same_rows(by_sql, requests.monthly_bill(t.transactions, card, 2022, 11))
     # A made-up surname with an apostrophe is bound, not pasted into the text.
     assert views.run_sql(spark, "SELECT * FROM customers WHERE last_name = :n", n="O'neil").columns
+
+
+def test_load_loans_from_documents(spark, scratch_dir):
+    # Made-up loan application documents served from local files.
+    doc = os.path.join(scratch_dir, "loans.json")
+    with open(doc, "w", encoding="utf-8") as fh:
+        json.dump([{"Application_ID": "LN1", "Gender": "Male", "Married": "Yes", "Dependents": "3+",
+                    "Education": "Graduate", "Self_Employed": "No", "Credit_History": 1,
+                    "Property_Area": "Urban", "Income": "low", "Application_Status": "Y"},
+                   {"Application_ID": "LN2", "Dependents": "+", "Application_Status": None}], fh)
+    out = jobs.load_loans(spark, data_dir("sf0.001"), urls=[f"file://{doc}"])
+    assert out.columns == schemas.LOAN_COLUMNS
+    assert sorted((r["application_id"], r["dependents"]) for r in out.collect()) == [("LN1", 3), ("LN2", None)]
