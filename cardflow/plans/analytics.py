@@ -101,23 +101,30 @@ def state_spend_by_month(transactions: DataFrame, customers: DataFrame) -> DataF
                                                         exact_sum("s").alias("total"))
 
 
-def running_card_balance(transactions: DataFrame) -> DataFrame:
+# Width of the transaction-id ranges a card's day is split into for running totals.
+RUNNING_CHUNK_IDS = 1 << 30
+
+
+def running_card_balance(transactions: DataFrame, chunk_ids: int = RUNNING_CHUNK_IDS) -> DataFrame:
     """Each transaction with its card's running total within the calendar month.
 
-    The running sum is split by day: a small window over daily totals gives each
-    day's opening balance, and the within-day sum runs per (card, day). A card with
-    a huge share of the rows is therefore spread over one task per day.
-    Rows equal in (txn_date, txn_id) share one running total that includes them all.
+    Rows are ordered by (txn_date, txn_id) within a card and month. The running
+    sum is computed in pieces so that no card, however busy, lands in one task:
+    every day is split into contiguous txn_id ranges of ``chunk_ids`` ids; a small
+    window over per-chunk totals gives each chunk its opening balance, and the
+    row-level running sum runs per (card, day, chunk). Rows equal in
+    (txn_date, txn_id) share one running total that includes them all.
     """
-    rows = transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull()) \
-        .select("card_no", "txn_date", "txn_id", "amount")
-    daily = rows.groupBy("card_no", "txn_date").agg(F.sum("amount").alias("__day"))
-    before = Window.partitionBy("card_no", F.trunc("txn_date", "month")).orderBy("txn_date") \
+    rows = (transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull())
+            .select("card_no", "txn_date", "txn_id", "amount")
+            .withColumn("__chunk", F.floor(F.col("txn_id") / F.lit(chunk_ids))))
+    chunks = rows.groupBy("card_no", "txn_date", "__chunk").agg(F.sum("amount").alias("__piece"))
+    before = Window.partitionBy("card_no", F.trunc("txn_date", "month")).orderBy("txn_date", "__chunk") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    opening = daily.select("card_no", "txn_date", F.sum("__day").over(before).alias("__open"))
-    within = Window.partitionBy("card_no", "txn_date").orderBy("txn_id") \
+    opening = chunks.select("card_no", "txn_date", "__chunk", F.sum("__piece").over(before).alias("__open"))
+    within = Window.partitionBy("card_no", "txn_date", "__chunk").orderBy("txn_id") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = rows.withColumn("__run", F.sum("amount").over(within)).join(opening, ["card_no", "txn_date"])
+    running = rows.withColumn("__run", F.sum("amount").over(within)).join(opening, ["card_no", "txn_date", "__chunk"])
     total = F.when(F.col("__open").isNull() & F.col("__run").isNull(), F.lit(None)) \
         .otherwise(F.coalesce("__open", F.lit(0)) + F.coalesce("__run", F.lit(0)))
     return running.select("card_no", "txn_date", "txn_id", "amount", total.cast(TOTAL_TYPE).alias("running_total"))

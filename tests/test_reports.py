@@ -149,3 +149,18 @@ def test_relational_helpers(spark):
     assert [r["id"] for r in top] == [3, 2]
     keys = [r[0] for r in df.select(relational.month_key("y", "m")).collect()]
     assert keys == ["202103", "202111", "202201"]
+
+
+def test_running_balance_chunks_agree(spark):
+    from cardflow.plans import analytics
+    raw = txns_df(spark, [raw_txn(i, d=1 + i % 3, card="c1", value=None if i == 0 else float(i)) for i in range(40)]
+                  + [raw_txn(7, d=2, card="c1", value=100.0), raw_txn(99, y=2021, m=2, d=1, card="c1", value=1.0)])
+    tx = cleaning.clean_transactions(raw)
+    whole = analytics.running_card_balance(tx, chunk_ids=1 << 30)
+    pieces = analytics.running_card_balance(tx, chunk_ids=4)
+    key = lambda r: (r["txn_date"], r["txn_id"], str(r["running_total"]))
+    assert sorted(whole.collect(), key=key) == sorted(pieces.collect(), key=key)
+    first = [r for r in whole.collect() if r["txn_id"] == 0][0]
+    assert first["running_total"] is None
+    feb = [r for r in whole.collect() if r["txn_id"] == 99][0]
+    assert feb["running_total"] == Decimal("1.00")
