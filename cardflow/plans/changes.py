@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import (digits_between, is_email_shaped, is_formatted_phone, lower_case,
-                                strip_space, title_case)
+                                strip_space, title_case, utc_date)
 from cardflow.schemas import CUSTOMER_COLUMNS
 
 # Editable fields and the customers column each one sets, in form order.
@@ -129,23 +129,36 @@ def customer_history(customers: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of every customer row with valid_from, valid_to and is_current.
 
     A version starts at each distinct submission time of the customer's accepted
-    edits. Field values at a time come from a running ``max_by`` over a range frame
-    (all edits submitted up to that time), so no edit is paired with another.
+    edits; a field's value then is the accepted edit with the greatest seq among
+    those submitted by that time. The running choice is computed per (ssn, day):
+    a small window over daily summaries gives each day its opening values and a
+    window within the day carries them forward, so a customer with a huge share
+    of all edits is still spread over one task per day.
     """
     accepted = accepted_changes(validate_customer_changes(edits, customers))
-    upto = Window.partitionBy("ssn").orderBy("submitted_at").rangeBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    cols = {}
-    for field, column in EDITABLE_FIELDS.items():
-        seq = F.when(F.col("field") == F.lit(field), F.col("seq"))
-        cols[f"__new_{column}"] = F.max_by(F.col("clean_value"), seq).over(upto)
-        cols[f"__seq_{column}"] = F.max(seq).over(upto)
-    states = accepted.select("ssn", "seq", "field", "clean_value", "submitted_at").withColumns(cols)
-    versions = states.drop("seq", "field", "clean_value").dropDuplicates(["ssn", "submitted_at"])
-    following = Window.partitionBy("ssn").orderBy("submitted_at")
-    versions = versions.withColumn("valid_to", F.lead("submitted_at").over(following)) \
-        .withColumnRenamed("submitted_at", "valid_from")
-    first_change = versions.groupBy("ssn").agg(F.min("valid_from").alias("__first"))
+    cols = list(EDITABLE_FIELDS.values())
+    picked = {c: F.when(F.col("field") == F.lit(f), F.struct(F.col("seq").alias("seq"),
+                                                            F.col("clean_value").alias("value")))
+              for f, c in EDITABLE_FIELDS.items()}
+    # The winning edit per field among edits submitted at exactly each instant.
+    instants = (accepted.withColumns({f"__d_{c}": e for c, e in picked.items()})
+                .groupBy("ssn", "submitted_at").agg(*[F.max(f"__d_{c}").alias(f"__d_{c}") for c in cols])
+                .withColumn("__day", utc_date(F.col("submitted_at"))))
+    days = instants.groupBy("ssn", "__day").agg(F.min("submitted_at").alias("__day_first"),
+                                                *[F.max(f"__d_{c}").alias(f"__day_{c}") for c in cols])
+    earlier_days = Window.partitionBy("ssn").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    next_day = Window.partitionBy("ssn").orderBy("__day")
+    days = days.select("ssn", "__day",
+                       F.lead("__day_first").over(next_day).alias("__next_day_first"),
+                       *[F.max(f"__day_{c}").over(earlier_days).alias(f"__open_{c}") for c in cols])
+    in_day = Window.partitionBy("ssn", "__day").orderBy("submitted_at")
+    so_far = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = (instants.join(days, ["ssn", "__day"])
+                .select("ssn", F.col("submitted_at").alias("valid_from"),
+                        F.coalesce(F.lead("submitted_at").over(in_day), F.col("__next_day_first")).alias("valid_to"),
+                        *[F.greatest(F.col(f"__open_{c}"), F.max(f"__d_{c}").over(so_far)).alias(f"__v_{c}")
+                          for c in cols]))
+    first_change = instants.groupBy("ssn").agg(F.min("submitted_at").alias("__first"))
 
     originals = (customers.join(first_change, "ssn", "left")
                  .select(*CUSTOMER_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"),
@@ -155,16 +168,15 @@ def customer_history(customers: DataFrame, edits: DataFrame) -> DataFrame:
     for column in CUSTOMER_COLUMNS:
         if column == "last_updated":
             out.append(F.col("valid_from").alias(column))
-        elif column in EDITABLE_FIELDS.values():
-            new = F.col(f"__new_{column}")
+        elif column in cols:
+            new = F.col(f"__v_{column}.value")
             if column == "zip":
                 new = new.cast("int")
-            out.append(F.when(F.col(f"__seq_{column}").isNotNull(), new).otherwise(F.col(column)).alias(column))
+            out.append(F.when(F.col(f"__v_{column}").isNotNull(), new).otherwise(F.col(column)).alias(column))
         else:
             out.append(F.col(column))
     later = changed.select(*out, "valid_from", "valid_to")
-    history = originals.unionByName(later)
-    return history.withColumn("is_current", F.col("valid_to").isNull())
+    return originals.unionByName(later).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def edit_rejection_summary(validated: DataFrame) -> DataFrame:

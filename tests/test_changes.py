@@ -90,3 +90,29 @@ def test_optional_width_limit(spark):
     got = {r["seq"]: r["reject_reason"]
            for r in changes.validate_customer_changes(edits, cust, {"first_name": 4}).collect()}
     assert got[8] is None and got[9] == "too_long" and got[11] is None
+
+
+def test_history_across_days_matches_as_of(spark):
+    cust = cleaning.clean_customers(customers_df(spark, [raw_customer(1), raw_customer(2)]), area_codes_df(spark))
+    day = dt.timedelta(days=1)
+    edits = edits_df(spark, [
+        (1, 1, "cust_city", "Alpha", T0),
+        (2, 1, "first_name", "bob", T0 + day),
+        (3, 1, "cust_city", "Beta", T0 + day),
+        (4, 1, "cust_city", "Gamma", T0 + 3 * day),
+        (6, 1, "cust_zip", "12", T0 + 3 * day),
+        (5, 1, "cust_zip", "99", T0 + 3 * day),            # lower seq at the same instant loses
+        (7, 2, "cust_email", "x@y.zz", T0 + 2 * day),
+    ])
+    hist = changes.customer_history(cust, edits)
+    instants = sorted({r["valid_from"] for r in hist.collect() if r["valid_from"] is not None})
+    assert instants == [T0, T0 + day, T0 + 2 * day, T0 + 3 * day]
+    for at in instants:
+        version = hist.where(F.col("valid_from") == F.lit(at)).drop("valid_from", "valid_to", "is_current")
+        ssns = [r["ssn"] for r in version.collect()]
+        expect = changes.customer_as_of(cust, edits, at).where(F.col("ssn").isin(ssns))
+        assert same_rows(version, expect)
+    ones = sorted((r["valid_from"] or dt.datetime.min, r["valid_to"]) for r in hist.where("ssn = 1").collect())
+    assert ones == [(dt.datetime.min, T0), (T0, T0 + day), (T0 + day, T0 + 3 * day), (T0 + 3 * day, None)]
+    last = hist.where("ssn = 1 AND is_current").first()
+    assert (last["city"], last["zip"], last["first_name"]) == ("Gamma", 12, "Bob")
