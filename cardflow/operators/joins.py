@@ -41,8 +41,7 @@ def replace_from_lookup(df: DataFrame, column: str, lookup: DataFrame, key: str,
 def keys_exist(keys: DataFrame, df: DataFrame, on: str | list[str], flag: str = "found") -> DataFrame:
     """Every row of ``keys`` with a boolean telling whether its key occurs in ``df``."""
     cols = [on] if isinstance(on, str) else list(on)
-    present = df.select(*cols).where(F.greatest(*[F.col(c).isNotNull() for c in cols]) if len(cols) > 1
-                                     else F.col(cols[0]).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    present = df.select(*cols).dropna(subset=cols).distinct().withColumn(flag, F.lit(True))
     return keys.join(present, on=cols, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -25,12 +25,17 @@ def state_area_codes(area_codes: DataFrame) -> DataFrame:
             .select(F.col("region").alias("state_code"), F.col("area_code").cast("bigint")))
 
 
-def clean_customers(raw: DataFrame, area_codes: DataFrame) -> DataFrame:
-    """Typed customers: one row per raw record with an ssn, repeats kept."""
+def _with_area_code(raw_customers: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Keyed raw customer rows with ``__area``, their state's area code (null if none)."""
     codes = sized_broadcast(state_area_codes(area_codes)
                             .select(F.col("state_code").alias("__state"), F.col("area_code").alias("__area")))
-    rows = raw.where(F.col("ssn").isNotNull())
-    joined = rows.join(codes, rows["cust_state"] == codes["__state"], "left")
+    rows = raw_customers.where(F.col("ssn").isNotNull())
+    return rows.join(codes, rows["cust_state"] == codes["__state"], "left")
+
+
+def clean_customers(raw: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Typed customers: one row per raw record with an ssn, repeats kept."""
+    joined = _with_area_code(raw, area_codes)
     return joined.select(
         F.col("ssn").cast("bigint").alias("ssn"),
         title_case("first_name").alias("first_name"),
@@ -118,11 +123,8 @@ def cleaning_exceptions(raw_customers: DataFrame, area_codes: DataFrame, raw_bra
     Columns table_name, record_key, column_name, raw_value; one row per
     (cleaned row, column), built from the same projections as the cleaners.
     """
-    cust_raw = raw_customers.where(F.col("ssn").isNotNull())
     # The cleaners are projections, so raw and clean values sit side by side here.
-    codes = sized_broadcast(state_area_codes(area_codes)
-                            .select(F.col("state_code").alias("__state"), F.col("area_code").alias("__area")))
-    cust_side = cust_raw.join(codes, cust_raw["cust_state"] == codes["__state"], "left").select(
+    cust_side = _with_area_code(raw_customers, area_codes).select(
         F.col("ssn").alias("record_key"),
         F.array(
             F.struct(F.lit("phone").alias("c"), F.col("cust_phone").alias("raw"),

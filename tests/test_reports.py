@@ -164,3 +164,15 @@ def test_running_balance_chunks_agree(spark):
     assert first["running_total"] is None
     feb = [r for r in whole.collect() if r["txn_id"] == 99][0]
     assert feb["running_total"] == Decimal("1.00")
+
+
+def test_keys_exist_and_lookup_replacement(spark):
+    from cardflow.operators import joins
+    keys = spark.createDataFrame([(1,), (2,), (None,)], "ssn bigint")
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "ssn bigint, x string")
+    got = {r["ssn"]: r["found"] for r in joins.keys_exist(keys, df, "ssn").collect()}
+    assert got == {1: True, 2: False, None: False}
+    states = spark.createDataFrame([("PL",), ("ZZ",), (None,)], "state string")
+    names = spark.createDataFrame([("PL", "Plandia")], "code string, name string")
+    out = [r["state"] for r in joins.replace_from_lookup(states, "state", names, "code", "name").collect()]
+    assert sorted(out, key=str) == sorted(["Plandia", "ZZ", None], key=str)
