@@ -19,7 +19,7 @@ from cardflow.plans import (analytics, approximate, changes, cleaning, model, qu
 from cardflow.plans.inputs import Inputs
 from cardflow.session import join_path, warehouse_dir
 from cardflow.sources.tables import table_path
-from cardflow.sources.warehouse import read_table, store_new_version, store_table
+from cardflow.sources.warehouse import read_path, store_table
 from cardflow.streaming import jobs as streams
 from cardflow.streaming.sources import stream_home
 
@@ -35,23 +35,21 @@ def target_for(spark: SparkSession, source_dir: str) -> str:
 def load_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean customer records and store them as the customers table."""
     t = Inputs(spark, source_dir)
-    path = warehouse.store_cleaned("customers", t.customers, target_for(spark, source_dir))
-    return read_table(spark, path)
+    return read_path(spark, warehouse.store_cleaned(spark, "customers", t.customers, target_for(spark, source_dir)))
 
 
 def load_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean branch records and store them as the branches table."""
     t = Inputs(spark, source_dir)
-    path = warehouse.store_cleaned("branches", t.branches, target_for(spark, source_dir))
-    return read_table(spark, path)
+    return read_path(spark, warehouse.store_cleaned(spark, "branches", t.branches, target_for(spark, source_dir)))
 
 
 def load_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean landed transactions and store them partitioned by month."""
     t = Inputs(spark, source_dir)
     target = target_for(spark, source_dir)
-    warehouse.store_cleaned("transactions", t.transactions, target)
-    return warehouse.read_stored(spark, target, "transactions")
+    path = warehouse.store_cleaned(spark, "transactions", t.transactions, target)
+    return read_path(spark, path).drop(warehouse.MONTH_PARTITION)
 
 
 def load_loans(spark: SparkSession, source_dir: str, urls: list[str] | None = None) -> DataFrame:
@@ -61,8 +59,7 @@ def load_loans(spark: SparkSession, source_dir: str, urls: list[str] | None = No
     (a failed fetch fails the job with its status) instead of read from the folder.
     """
     loans = cleaning.clean_loans(loan_documents(spark, urls)) if urls else Inputs(spark, source_dir).loans
-    path = warehouse.store_cleaned("loans", loans, target_for(spark, source_dir))
-    return read_table(spark, path)
+    return read_path(spark, warehouse.store_cleaned(spark, "loans", loans, target_for(spark, source_dir)))
 
 
 # Field names of a loan application document, as sent.
@@ -89,10 +86,9 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaning_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose value became null in cleaning, stored beside the cleaned tables."""
     t = Inputs(spark, source_dir)
-    path = join_path(target_for(spark, source_dir), "cleaning_exceptions")
-    store_table(cleaning.cleaning_exceptions(t.raw_customers, t.area_codes, t.raw_branches,
-                                             t.raw_transactions), path)
-    return read_table(spark, path)
+    root = join_path(target_for(spark, source_dir), "cleaning_exceptions")
+    return read_path(spark, store_table(spark, cleaning.cleaning_exceptions(
+        t.raw_customers, t.area_codes, t.raw_branches, t.raw_transactions), root))
 
 
 def state_area_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,8 +272,8 @@ def validate_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame
     """Every edit with its clean value or rejection reason; rejected edits are stored."""
     t = Inputs(spark, source_dir)
     checked = changes.validate_customer_changes(t.account_edits, t.customers).drop("submitted_at")
-    path = join_path(target_for(spark, source_dir), "rejected_edits")
-    store_table(checked.where("reject_reason IS NOT NULL"), path)
+    store_table(spark, checked.where("reject_reason IS NOT NULL"),
+                join_path(target_for(spark, source_dir), "rejected_edits"))
     return checked
 
 
@@ -285,8 +281,7 @@ def apply_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all accepted edits and store the result as a new customers version."""
     t = Inputs(spark, source_dir)
     updated = changes.apply_customer_changes(t.customers, t.account_edits)
-    _, path = store_new_version(spark, updated, join_path(target_for(spark, source_dir), "customer_versions"))
-    return read_table(spark, path)
+    return read_path(spark, store_table(spark, updated, join_path(target_for(spark, source_dir), "customer_versions")))
 
 
 def customer_as_of(spark: SparkSession, source_dir: str,
@@ -298,9 +293,8 @@ def customer_as_of(spark: SparkSession, source_dir: str,
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every customer row; the history table is stored."""
     t = Inputs(spark, source_dir)
-    path = join_path(target_for(spark, source_dir), "customer_history")
-    store_table(changes.customer_history(t.customers, t.account_edits), path)
-    return read_table(spark, path)
+    root = join_path(target_for(spark, source_dir), "customer_history")
+    return read_path(spark, store_table(spark, changes.customer_history(t.customers, t.account_edits), root))
 
 
 def edit_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:

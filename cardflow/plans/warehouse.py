@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardflow.operators.aggregates import string_widths
 from cardflow.plans import reports
 from cardflow.session import join_path
-from cardflow.sources.warehouse import read_table, store_table
+from cardflow.sources.warehouse import read_latest_version, store_table
 
 TABLE_NAMES = ["customers", "branches", "transactions", "loans"]
 # Transactions are stored by calendar month so month requests read one folder.
@@ -21,18 +21,17 @@ def with_month_partition(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn(MONTH_PARTITION, F.date_format("txn_date", "yyyy-MM"))
 
 
-def store_cleaned(name: str, df: DataFrame, target_dir: str) -> str:
-    """Replace stored table ``name`` under ``target_dir`` and return its path."""
-    path = join_path(target_dir, name)
+def store_cleaned(spark: SparkSession, name: str, df: DataFrame, target_dir: str) -> str:
+    """Replace stored table ``name`` under ``target_dir`` (a new committed version); returns its path."""
+    root = join_path(target_dir, name)
     if name == "transactions":
-        store_table(with_month_partition(df), path, [MONTH_PARTITION])
-    else:
-        store_table(df, path)
-    return path
+        return store_table(spark, with_month_partition(df), root, [MONTH_PARTITION])
+    return store_table(spark, df, root)
 
 
 def read_stored(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
-    df = read_table(spark, join_path(target_dir, name))
+    """The current version of stored table ``name`` (the month folder column dropped)."""
+    df = read_latest_version(spark, join_path(target_dir, name))
     return df.drop(MONTH_PARTITION) if MONTH_PARTITION in df.columns else df
 
 
@@ -46,12 +45,13 @@ def run_concurrently(tasks: dict[str, callable], max_workers: int = 8) -> dict:
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Replace the stored tables with ``tables`` and return rows written per table.
 
-    Each table is overwritten, never appended to, so a rerun gives the same tables.
+    Each table gets a new committed version, never appended to an earlier one,
+    so a rerun gives the same tables.
     The four writes run as concurrent jobs; counts come from reading the written
     files back (Parquet footers).
     """
     def task(name):
-        return lambda: (store_cleaned(name, tables[name], target_dir),
+        return lambda: (store_cleaned(spark, name, tables[name], target_dir),
                         read_stored(spark, target_dir, name).count())[1]
     counts = run_concurrently({name: task(name) for name in TABLE_NAMES})
     return spark.createDataFrame([(n, counts[n]) for n in TABLE_NAMES], "table_name string, row_count bigint")
@@ -82,8 +82,8 @@ def refresh_chart_datasets(spark: SparkSession, warehouse_dir: str, state_names:
     stored = {n: read_stored(spark, warehouse_dir, n) for n in TABLE_NAMES}
     datasets = chart_datasets(stored["customers"], stored["transactions"], stored["loans"], state_names)
     def task(name):
-        path = join_path(charts_dir, name)
-        return lambda: (store_table(datasets[name], path), read_table(spark, path).count())[1]
+        root = join_path(charts_dir, name)
+        return lambda: (store_table(spark, datasets[name], root), read_latest_version(spark, root).count())[1]
     counts = run_concurrently({name: task(name) for name in CHART_DATASETS})
     return spark.createDataFrame([(n, counts[n]) for n in CHART_DATASETS], "dataset string, row_count bigint")
 

@@ -1,145 +1,204 @@
-"""Stored tables: overwrite-in-place tables, versioned tables and batch logs.
-
-Plain Parquet folders cannot be updated in place, so three layouts are used:
-
-* a replaced table is rewritten whole (``store_table``),
-* a versioned table gains a new ``v=N`` folder and readers take the newest
-  committed one, so a job can read version N while it writes N+1,
-* a batch log gains one ``batch=N`` folder per stream micro-batch; rewriting the
-  same batch id replaces that folder, so a replayed batch is never doubled.
+"""Stored tables that are replaced, versioned or logged without deleting anything.
+
+Plain Parquet folders cannot be updated in place, and a job must never delete
+data it did not write itself. Every write therefore goes to a fresh attempt
+folder (``a=<time>-<random>``) and becomes visible only when a ``_COMMITTED``
+marker is written into it. On top of that:
+
+* a versioned table (``root/v=N/a=.../``) is replaced by committing version N+1;
+  readers take the newest committed version, so a job can read version N while
+  it writes N+1, and a rerun of the same version just adds another attempt;
+* a batch log (``root/batch=N/a=.../``) holds one folder per stream micro-batch;
+  a replayed batch commits a new attempt and readers take the newest per batch,
+  so replays never double rows;
+* a partition-versioned table (``root/<col>=<value>/.../v=N/a=.../``) versions
+  each partition separately, so a merge rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.session import join_path
 
 _COMMIT = "_COMMITTED"
 
 
-def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+# ---------------------------------------------------------------- file system helpers
 
+def _local(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _list_dir(spark: SparkSession, path: str) -> list[str]:
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
+    local = _local(path)
+    if local is not None:
         return os.listdir(local) if os.path.isdir(local) else []
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _hadoop_fs(spark, path)
     if not fs.exists(hadoop_path):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
+    local = _local(path)
+    if local is not None:
         return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    fs, hadoop_path = _hadoop_fs(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Make the folder at ``path`` visible to readers."""
+    marker = join_path(path, _COMMIT)
+    local = _local(marker)
+    if local is not None:
+        with open(local, "w", encoding="utf-8") as fh:
+            fh.write("")
+        return
+    fs, hadoop_path = _hadoop_fs(spark, marker)
+    fs.create(hadoop_path, True).close()
 
 
+def _attempt_name() -> str:
+    return f"a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest committed attempt in ``folder``, or None."""
+    names = sorted(n for n in _list_dir(spark, folder)
+                   if n.startswith("a=") and _exists(spark, join_path(folder, n, _COMMIT)))
+    return join_path(folder, names[-1]) if names else None
+
+
+def write_attempt(spark: SparkSession, df: DataFrame, folder: str,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` into a fresh attempt folder under ``folder``, commit it, return its path."""
+    path = join_path(folder, _attempt_name())
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    mark_committed(spark, path)
+    return path
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- versioned tables
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` that have a committed attempt, ascending."""
     found = []
     for name in _list_dir(spark, root):
         m = re.fullmatch(r"v=(\d+)", name)
-        if m and _exists(spark, join_path(root, name, _COMMIT)):
+        if m and latest_attempt(spark, join_path(root, name)) is not None:
             found.append(int(m.group(1)))
     return sorted(found)
 
 
-def mark_committed(spark: SparkSession, path: str) -> None:
-    marker = join_path(path, _COMMIT)
-    if "://" not in path or path.startswith("file:"):
-        local = marker[len("file:"):] if marker.startswith("file:") else marker
-        with open(local, "w", encoding="utf-8") as fh:
-            fh.write("")
-        return
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hadoop_path, True).close()
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    path = latest_attempt(spark, join_path(root, f"v={version}"))
+    if path is None:
+        raise FileNotFoundError(f"version {version} of {root} is not committed")
+    return path
 
 
-def store_new_version(spark: SparkSession, df: DataFrame, root: str) -> tuple[int, str]:
-    """Write ``df`` as the next version of the table at ``root`` and return (version, path)."""
+def store_version(spark: SparkSession, df: DataFrame, root: str, version: int,
+                  partition_by: list[str] | None = None) -> str:
+    """Commit ``df`` as version ``version`` of the table at ``root`` and return its path."""
+    return write_attempt(spark, df, join_path(root, f"v={version}"), partition_by)
+
+
+def store_new_version(spark: SparkSession, df: DataFrame, root: str,
+                      partition_by: list[str] | None = None) -> tuple[int, str]:
+    """Commit ``df`` as the next version of the table at ``root``; returns (version, path)."""
     versions = committed_versions(spark, root)
     version = (versions[-1] + 1) if versions else 1
-    path = join_path(root, f"v={version}")
-    df.write.mode("overwrite").parquet(path)
-    mark_committed(spark, path)
-    return version, path
+    return version, store_version(spark, df, root, version, partition_by)
+
+
+def latest_version_path(spark: SparkSession, root: str, at_most: int | None = None) -> str | None:
+    versions = [v for v in committed_versions(spark, root) if at_most is None or v <= at_most]
+    return version_path(spark, root, versions[-1]) if versions else None
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    versions = committed_versions(spark, root)
-    if not versions:
+    path = latest_version_path(spark, root)
+    if path is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(join_path(root, f"v={versions[-1]}"))
+    return spark.read.parquet(path)
 
 
-def write_batch(df: DataFrame, log_root: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder of a batch log; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(join_path(log_root, f"batch={batch_id}"))
+def store_table(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Replace the table at ``root`` with ``df`` (as its next version); returns the new path."""
+    return store_new_version(spark, df, root, partition_by)[1]
+
+
+# ---------------------------------------------------------------- batch logs
+
+def write_batch(spark: SparkSession, df: DataFrame, log_root: str, batch_id: int) -> str:
+    """Commit one micro-batch into its folder of a batch log; a replay adds a newer attempt."""
+    return write_attempt(spark, df, join_path(log_root, f"batch={batch_id}"))
 
 
 def read_batch_log(spark: SparkSession, log_root: str, schema) -> DataFrame:
-    """All batches of a log, with the ``batch`` number as a column; empty if none yet."""
-    if not any(n.startswith("batch=") for n in _list_dir(spark, log_root)):
+    """Rows of every batch (newest committed attempt each), with the ``batch`` number as a column."""
+    paths = []
+    for name in _list_dir(spark, log_root):
+        if name.startswith("batch="):
+            path = latest_attempt(spark, join_path(log_root, name))
+            if path is not None:
+                paths.append(path)
+    if not paths:
         from pyspark.sql.types import LongType, StructField, StructType
         return spark.createDataFrame([], StructType(list(schema.fields) + [StructField("batch", LongType())]))
-    return spark.read.parquet(log_root)
+    df = spark.read.option("basePath", log_root).parquet(*paths)
+    return df.drop("a").withColumn("batch", F.col("batch").cast("long"))
 
 
 # ---------------------------------------------------------------- partition-versioned tables
-#
-# A partition-versioned table keeps each partition's data in numbered version
-# folders: root/<col>=<value>/.../v=<n>/. A merge rewrites only the partitions its
-# updates touch, as version n = batch id + 1, with Spark's dynamic partition
-# overwrite (a replayed batch replaces its own version, never adds to it).
-# Readers take, per partition, the newest committed version.
-
 
 def _dir_name(column: str, value) -> str:
     return f"{column}={value}"
 
 
-def _partition_leaves(spark: SparkSession, root: str, partition_cols: list[str]) -> list[tuple[str, list[int]]]:
-    """(partition path, committed versions) for every partition under ``root``."""
+def _partition_leaves(spark: SparkSession, root: str, partition_cols: list[str]) -> list[str]:
     level = [root]
     for col in partition_cols:
         nxt = []
         for path in level:
             nxt += [join_path(path, n) for n in _list_dir(spark, path) if n.startswith(f"{col}=")]
         level = nxt
-    return [(path, committed_versions(spark, path)) for path in level]
+    return level
 
 
 def latest_partition_paths(spark: SparkSession, root: str, partition_cols: list[str],
                            at_most: int | None = None, only: set[str] | None = None) -> list[str]:
-    """Folder of the newest committed version (at most ``at_most``) of each partition."""
+    """Newest committed attempt of the newest version (at most ``at_most``) of each partition."""
     paths = []
-    for path, versions in _partition_leaves(spark, root, partition_cols):
-        if only is not None and path not in only:
+    for leaf in _partition_leaves(spark, root, partition_cols):
+        if only is not None and leaf not in only:
             continue
-        eligible = [v for v in versions if at_most is None or v <= at_most]
-        if eligible:
-            paths.append(join_path(path, f"v={eligible[-1]}"))
+        path = latest_version_path(spark, leaf, at_most)
+        if path is not None:
+            paths.append(path)
     return paths
 
 
@@ -149,16 +208,16 @@ def read_partition_versions(spark: SparkSession, root: str, partition_cols: list
     paths = latest_partition_paths(spark, root, partition_cols, at_most, only)
     if not paths:
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", root).parquet(*paths)
-    return df.drop("v")
+    return spark.read.option("basePath", root).parquet(*paths).drop("v", "a")
 
 
 def merge_into_partitions(spark: SparkSession, updates: DataFrame, root: str, version: int,
                           keys: list[str], partition_cols: list[str], schema: str) -> None:
     """Replace rows of ``updates``' keys, rewriting only the partitions the updates touch.
 
-    The touched partition values (a handful per batch: one per month) are the only
-    rows that reach the Spark driver.
+    The touched partitions are written as version ``version`` in one job, into a
+    fresh attempt folder each, and then committed. The touched partition values
+    (a handful per batch: one per month) are the only rows that reach the Spark driver.
     """
     touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
     if not touched:
@@ -175,10 +234,9 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, root: str, ve
     for k in keys:
         c = previous[k].eqNullSafe(updates[k])
         cond = c if cond is None else cond & c
-    kept = previous.join(updates, cond, "left_anti") if previous.columns else previous
-    merged = kept.unionByName(updates.select(*kept.columns)) if kept.columns else updates
-    from pyspark.sql import functions as F
-    (merged.withColumn("v", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols, "v").parquet(root))
+    merged = previous.join(updates, cond, "left_anti").unionByName(updates.select(*previous.columns))
+    attempt = _attempt_name()[2:]
+    (merged.withColumns({"v": F.lit(version), "a": F.lit(attempt)}).write.mode("append")
+     .partitionBy(*partition_cols, "v", "a").parquet(root))
     for path in touched_paths:
-        mark_committed(spark, join_path(path, f"v={version}"))
+        mark_committed(spark, join_path(path, f"v={version}", f"a={attempt}"))

@@ -24,8 +24,8 @@ from cardflow.plans.cleaning import clean_transactions
 from cardflow.plans.quality import VERSION_ORDER
 from cardflow.plans.warehouse import MONTH_PARTITION, with_month_partition
 from cardflow.session import join_path
-from cardflow.sources.warehouse import (committed_versions, mark_committed, merge_into_partitions,
-                                        read_batch_log, read_partition_versions, read_table, write_batch)
+from cardflow.sources.warehouse import (latest_version_path, merge_into_partitions, read_batch_log,
+                                        read_partition_versions, read_path, store_version, write_batch)
 from cardflow.streaming.sources import read_landed_stream
 
 
@@ -34,18 +34,15 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _commit_version(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    path = join_path(root, f"v={batch_id + 1}")
-    df.write.mode("overwrite").parquet(path)
-    mark_committed(spark, path)
+def _commit_version(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> str:
+    """Commit the result of batch ``batch_id`` as version ``batch_id + 1``."""
+    return store_version(spark, df, root, batch_id + 1)
 
 
 def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest committed version of a stream result (empty before the first batch)."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return read_table(spark, join_path(root, f"v={versions[-1]}"))
+    path = latest_version_path(spark, root)
+    return spark.createDataFrame([], schema) if path is None else read_path(spark, path)
 
 
 # ---------------------------------------------------------------- transactions
@@ -65,10 +62,19 @@ def ingest_transactions(spark: SparkSession, source: str, table_path: str, check
     writer = (with_month_partition(cleaned).writeStream.format("parquet").outputMode("append")
               .partitionBy(MONTH_PARTITION).option("path", table_path))
     _run(writer, checkpoint)
-    return read_table(spark, table_path).drop(MONTH_PARTITION).select(*[
+    return read_path(spark, table_path).drop(MONTH_PARTITION).select(*[
         c.split(" ")[0] for c in TRANSACTIONS_SCHEMA.split(", ")])
 
 
+def _base_upto(spark: SparkSession, base_root: str, upto: int | None) -> tuple[str | None, int]:
+    """Newest compacted base covering batches up to ``upto``, and the last batch it covers."""
+    path = latest_version_path(spark, base_root, None if upto is None else upto + 1)
+    if path is None:
+        return None, -1
+    version = int(path.rstrip("/").split("/v=")[-1].split("/")[0])
+    return path, version - 1
+
+
 LATEST_SCHEMA = ("txn_id bigint, card_no string, txn_date date, ssn bigint, branch_code bigint, "
                  "txn_type string, amount decimal(18,2), ingested_at timestamp")
 
@@ -80,13 +86,11 @@ def latest_transactions_view(spark: SparkSession, root: str, upto: int | None =
     """
     cols = [c.split(" ")[0] for c in LATEST_SCHEMA.split(", ")]
     base_root, log_root = join_path(root, "base"), join_path(root, "log")
-    bases = [v for v in committed_versions(spark, base_root) if upto is None or v <= upto + 1]
-    covered = bases[-1] - 1 if bases else -1
+    base, covered = _base_upto(spark, base_root, upto)
     log = read_batch_log(spark, log_root, spark.createDataFrame([], LATEST_SCHEMA).schema)
     later = log.where((F.col("batch") > F.lit(covered))
                       & (F.lit(True) if upto is None else F.col("batch") <= F.lit(upto))).select(*cols)
-    rows = later if not bases else read_table(spark, join_path(base_root, f"v={bases[-1]}")).select(*cols) \
-        .unionByName(later)
+    rows = later if base is None else read_path(spark, base).select(*cols).unionByName(later)
     return latest_per_key(rows, "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
 
 
@@ -106,7 +110,7 @@ def upsert_latest_transactions(spark: SparkSession, source: str, root: str, chec
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch.select(*cols), "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
-        write_batch(newest, log_root, batch_id)
+        write_batch(spark, newest, log_root, batch_id)
         if (batch_id + 1) % compact_every == 0:
             _commit_version(spark, latest_transactions_view(spark, root, batch_id), base_root, batch_id)
 
@@ -199,13 +203,11 @@ def _fold_winners(edits: DataFrame) -> DataFrame:
 def edit_winners_view(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """Winning accepted edit per (ssn, field): the newest compacted winners plus later batches."""
     base_root, log_root = join_path(root, "winners"), join_path(root, "accepted")
-    bases = [v for v in committed_versions(spark, base_root) if upto is None or v <= upto + 1]
-    covered = bases[-1] - 1 if bases else -1
+    base, covered = _base_upto(spark, base_root, upto)
     log = read_batch_log(spark, log_root, spark.createDataFrame([], WINNERS_SCHEMA).schema)
     later = log.where((F.col("batch") > F.lit(covered))
                       & (F.lit(True) if upto is None else F.col("batch") <= F.lit(upto))).select(*WINNER_COLUMNS)
-    pool = later if not bases else read_table(spark, join_path(base_root, f"v={bases[-1]}")) \
-        .select(*WINNER_COLUMNS).unionByName(later)
+    pool = later if base is None else read_path(spark, base).select(*WINNER_COLUMNS).unionByName(later)
     return _fold_winners(pool)
 
 
@@ -230,14 +232,14 @@ def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFra
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = change_plans.validate_customer_changes(batch, known)
-        write_batch(checked.where(F.col("reject_reason").isNotNull()).drop("submitted_at"),
+        write_batch(spark, checked.where(F.col("reject_reason").isNotNull()).drop("submitted_at"),
                     join_path(root, "rejected"), batch_id)
         accepted = checked.where(F.col("reject_reason").isNull()) \
             .select("ssn", "field", "seq", "clean_value", "submitted_at")
-        write_batch(_fold_winners(accepted), join_path(root, "accepted"), batch_id)
+        write_batch(spark, _fold_winners(accepted), join_path(root, "accepted"), batch_id)
         if (batch_id + 1) % compact_every == 0:
-            _commit_version(spark, edit_winners_view(spark, root, batch_id), winners_root, batch_id)
-            current = read_table(spark, join_path(winners_root, f"v={batch_id + 1}"))
+            current = read_path(spark, _commit_version(spark, edit_winners_view(spark, root, batch_id),
+                                                       winners_root, batch_id))
             _commit_version(spark, change_plans.apply_changes(customers, current), customers_root, batch_id)
 
     _run(edits.writeStream.foreachBatch(process), checkpoint)

@@ -76,6 +76,22 @@ def test_versioned_table_keeps_reader_safe(spark, scratch_dir):
     v2, _ = store.store_new_version(spark, current.withColumn("x", F.col("x") + 1), root)
     assert (v1, v2) == (1, 2)
     assert store.read_latest_version(spark, root).first()["x"] == 2
+    # Rewriting a version adds a newer attempt; readers see only the newest committed one.
+    store.store_version(spark, spark.createDataFrame([(5,)], "x int"), root, 2)
+    assert [r["x"] for r in store.read_latest_version(spark, root).collect()] == [5]
+    # An attempt without its commit marker stays invisible.
+    spark.createDataFrame([(9,)], "x int").write.parquet(os.path.join(root, "v=3", "a=99999999999999999999-x"))
+    assert store.committed_versions(spark, root) == [1, 2]
+
+
+def test_batch_log_replay_is_not_doubled(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "log")
+    schema = spark.createDataFrame([], "x int").schema
+    store.write_batch(spark, spark.createDataFrame([(1,), (2,)], "x int"), root, 0)
+    store.write_batch(spark, spark.createDataFrame([(1,), (2,)], "x int"), root, 0)
+    store.write_batch(spark, spark.createDataFrame([(3,)], "x int"), root, 1)
+    rows = sorted((r["batch"], r["x"]) for r in store.read_batch_log(spark, root, schema).collect())
+    assert rows == [(0, 1), (0, 2), (1, 3)]
 
 
 def test_load_warehouse_is_rerunnable(spark):
@@ -86,8 +102,10 @@ def test_load_warehouse_is_rerunnable(spark):
     target = jobs.target_for(spark, source)
     stored = warehouse.read_stored(spark, target, "transactions")
     assert same_rows(stored, jobs.Inputs(spark, source).transactions)
-    local = target[len("file:"):] if target.startswith("file:") else target
-    assert os.path.isdir(os.path.join(local, "transactions", "txn_month=2022-11"))
+    latest = store.latest_version_path(spark, os.path.join(target, "transactions"))
+    local = latest[len("file:"):] if latest.startswith("file:") else latest
+    assert os.path.isdir(os.path.join(local, "txn_month=2022-11"))
+    assert len(store.committed_versions(spark, os.path.join(target, "transactions"))) >= 2
 
 
 def test_sql_views_with_bound_parameters(spark):

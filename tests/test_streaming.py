@@ -95,6 +95,9 @@ def test_edit_stream_matches_bulk(spark, tmp_path, compact_every):
     out = streams.apply_edit_stream(spark, landing, source.customers, root, ck, 1, compact_every)
     expect = changes.apply_customer_changes(source.customers, source.account_edits)
     assert same_rows(out, expect)
-    rejected = spark.read.parquet(os.path.join(root, "rejected")).drop("batch")
+    from cardflow.sources.warehouse import read_batch_log
+    rejected = read_batch_log(spark, os.path.join(root, "rejected"),
+                              changes.validate_customer_changes(source.account_edits, source.customers)
+                              .drop("submitted_at").schema).drop("batch")
     checked = changes.validate_customer_changes(source.account_edits, source.customers)
     assert same_rows(rejected, checked.where("reject_reason IS NOT NULL").drop("submitted_at"))
