@@ -35,16 +35,15 @@ def example_customer(customers: DataFrame, ssn: int = EXAMPLE_SSN) -> dict:
 
     ZIP and card are the smallest non-null values among the customer's rows; the
     name is the smallest (first, middle, last) among rows with all three parts.
-    One small row per value reaches the Spark driver.
+    One aggregate computes all three, and one row reaches the Spark driver.
     """
-    rows = customers.where(F.col("ssn") == F.lit(ssn))
-    found = rows.agg(F.min("zip").alias("zip"), F.min("card_no").alias("card")).first()
-    named = (rows.where(F.col("first_name").isNotNull() & F.col("middle_name").isNotNull()
-                        & F.col("last_name").isNotNull())
-             .select("first_name", "middle_name", "last_name")
-             .orderBy("first_name", "middle_name", "last_name").first())
+    complete = (F.col("first_name").isNotNull() & F.col("middle_name").isNotNull()
+                & F.col("last_name").isNotNull())
+    name = F.when(complete, F.struct("first_name", "middle_name", "last_name"))
+    found = customers.where(F.col("ssn") == F.lit(ssn)).agg(
+        F.min("zip").alias("zip"), F.min("card_no").alias("card"), F.min(name).alias("name")).first()
     return {"zip": found["zip"], "card": found["card"],
-            "name": tuple(named) if named is not None else None}
+            "name": tuple(found["name"]) if found["name"] is not None else None}
 
 
 def _check_int(name: str, value, low: int, high: int) -> int:
