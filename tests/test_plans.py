@@ -44,3 +44,11 @@ def test_transaction_scan_reads_only_needed_columns(spark):
 def test_running_balance_window_splits_by_day(spark):
     plan = plan_of(jobs.running_card_balance(spark, data_dir("sf0.01")))
     assert "hashpartitioning(card_no" in plan and "txn_date" in plan
+
+
+def test_string_widths_scan_each_table_once(spark):
+    t = Inputs(spark, data_dir("sf0.01"))
+    from cardflow.operators.aggregates import string_widths
+    for df, table in ((t.branches, "branch_records"), (t.loans, "loan_applications")):
+        plan = plan_of(string_widths(df))
+        assert plan.count("FileScan parquet") == 1 and table in plan
