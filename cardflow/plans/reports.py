@@ -33,13 +33,19 @@ def customer_count_by_state(customers: DataFrame, state_names: DataFrame) -> Dat
 def top_customers(transactions: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the highest totals, listed smallest first with rank 1 = largest.
 
-    Totals are aggregated per ssn before the join, so the join and ranking see one
-    row per customer however skewed the transactions are.
+    Totals are aggregated per ssn, kept only for ssns with a customer row (a
+    key-only semi join), and cut to the k best ssns. Only then are names attached,
+    by broadcasting those k ssns against one scan of the customers table. That is
+    exact: every known ssn yields at least one candidate, so the k best candidates
+    come from the k best ssns. A customer with several rows gives several candidates.
     """
     totals = (transactions.where(F.col("ssn").isNotNull()).groupBy("ssn")
               .agg(exact_sum("amount").alias("total")))
+    known = customers.select("ssn").where(F.col("ssn").isNotNull()).distinct()
+    best_ssns = (totals.join(known, "ssn", "left_semi")
+                 .orderBy(F.col("total").desc_nulls_last(), F.col("ssn").asc()).limit(k))
     people = customers.select("ssn", full_name("first_name", "middle_name", "last_name").alias("customer_name"))
-    candidates = totals.join(people, "ssn")
+    candidates = people.join(F.broadcast(best_ssns), "ssn")
     order = [F.col("total").desc_nulls_last(), F.col("ssn").asc(), F.col("customer_name").asc_nulls_first()]
     ranked = top_k(candidates, order, k)
     return ranked.select("rank", "ssn", "customer_name", "total").orderBy(F.col("rank").desc())
