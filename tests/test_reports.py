@@ -158,7 +158,7 @@ def test_running_balance_chunks_agree(spark):
     tx = cleaning.clean_transactions(raw)
     whole = analytics.running_card_balance(tx, chunk_ids=1 << 30)
     pieces = analytics.running_card_balance(tx, chunk_ids=4)
-    key = lambda r: (r["txn_date"], r["txn_id"], str(r["running_total"]))
+    key = lambda r: (r["txn_date"], r["txn_id"], str(r["amount"]), str(r["running_total"]))
     assert sorted(whole.collect(), key=key) == sorted(pieces.collect(), key=key)
     first = [r for r in whole.collect() if r["txn_id"] == 0][0]
     assert first["running_total"] is None
