@@ -97,6 +97,24 @@ def write_attempt(spark: SparkSession, df: DataFrame, folder: str,
     return path
 
 
+# Bytes of committed attempt folders already measured. A committed attempt never
+# changes, so its size is measured once per process.
+_ATTEMPT_BYTES: dict[str, int] = {}
+
+
+def attempt_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files in a committed attempt folder."""
+    if path not in _ATTEMPT_BYTES:
+        local = _local(path)
+        if local is not None:
+            size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(local) for f in files)
+        else:
+            fs, hadoop_path = _hadoop_fs(spark, path)
+            size = fs.getContentSummary(hadoop_path).getLength()
+        _ATTEMPT_BYTES[path] = int(size)
+    return _ATTEMPT_BYTES[path]
+
+
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -158,14 +176,21 @@ def write_batch(spark: SparkSession, df: DataFrame, log_root: str, batch_id: int
     return write_attempt(spark, df, join_path(log_root, f"batch={batch_id}"))
 
 
-def read_batch_log(spark: SparkSession, log_root: str, schema) -> DataFrame:
-    """Rows of every batch (newest committed attempt each), with the ``batch`` number as a column."""
-    paths = []
+def batch_paths(spark: SparkSession, log_root: str) -> list[tuple[int, str]]:
+    """(batch number, newest committed attempt) of every batch in a batch log, ascending."""
+    found = []
     for name in _list_dir(spark, log_root):
-        if name.startswith("batch="):
+        m = re.fullmatch(r"batch=(\d+)", name)
+        if m:
             path = latest_attempt(spark, join_path(log_root, name))
             if path is not None:
-                paths.append(path)
+                found.append((int(m.group(1)), path))
+    return sorted(found)
+
+
+def read_batch_log(spark: SparkSession, log_root: str, schema) -> DataFrame:
+    """Rows of every batch (newest committed attempt each), with the ``batch`` number as a column."""
+    paths = [path for _, path in batch_paths(spark, log_root)]
     if not paths:
         from pyspark.sql.types import LongType, StructField, StructType
         return spark.createDataFrame([], StructType(list(schema.fields) + [StructField("batch", LongType())]))

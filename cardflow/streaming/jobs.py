@@ -9,7 +9,8 @@ makes a replayed batch harmless:
   partitions a batch touched, as a new version of those partitions;
 * results keyed by random ids (latest transaction per id, winning customer
   edits) append one log folder per batch and fold the log into a compacted
-  base every few batches, so a batch never rewrites the whole table.
+  base once the log has grown to a set share of the base, so a batch never
+  rewrites the whole table and each row is rewritten a bounded number of times.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from cardflow.plans.cleaning import clean_transactions
 from cardflow.plans.quality import VERSION_ORDER
 from cardflow.plans.warehouse import MONTH_PARTITION, with_month_partition
 from cardflow.session import join_path
-from cardflow.sources.warehouse import (latest_version_path, merge_into_partitions, read_batch_log,
-                                        read_partition_versions, read_path, store_version, write_batch)
+from cardflow.sources.warehouse import (attempt_bytes, batch_paths, latest_version_path, merge_into_partitions,
+                                        read_batch_log, read_partition_versions, read_path, store_version,
+                                        write_batch)
 from cardflow.streaming.sources import read_landed_stream
 
 
@@ -75,6 +77,31 @@ def _base_upto(spark: SparkSession, base_root: str, upto: int | None) -> tuple[s
     return path, version - 1
 
 
+# Share of the base's size the batches after it must reach before they are folded
+# into a new base. The base then grows by this factor at each fold, so a row is
+# rewritten about (1 + r) / r times over the table's life (5 for 0.25) instead of
+# once every few batches, and a view reads at most this share on top of the base.
+COMPACT_RATIO = 0.25
+
+
+def compaction_due(spark: SparkSession, base_root: str, log_root: str, batch_id: int,
+                   compact_every: int | None = None, compact_ratio: float = COMPACT_RATIO) -> bool:
+    """Whether batch ``batch_id`` should fold the log into a new base.
+
+    With ``compact_every`` the rule is every that many batches. Otherwise it is
+    size-based: the bytes of the committed batches after the newest base (up to
+    ``batch_id``) must reach ``compact_ratio`` times the base's bytes. Folder
+    sizes come from the file system, so no data is read to decide.
+    """
+    if compact_every is not None:
+        return (batch_id + 1) % compact_every == 0
+    base, covered = _base_upto(spark, base_root, batch_id)
+    pending = sum(attempt_bytes(spark, path) for batch, path in batch_paths(spark, log_root)
+                  if covered < batch <= batch_id)
+    base_bytes = 0 if base is None else attempt_bytes(spark, base)
+    return pending > 0 and pending >= compact_ratio * base_bytes
+
+
 LATEST_SCHEMA = ("txn_id bigint, card_no string, txn_date date, ssn bigint, branch_code bigint, "
                  "txn_type string, amount decimal(18,2), ingested_at timestamp")
 
@@ -95,13 +122,15 @@ def latest_transactions_view(spark: SparkSession, root: str, upto: int | None =
 
 
 def upsert_latest_transactions(spark: SparkSession, source: str, root: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+                               max_files_per_trigger: int | None = None, compact_every: int | None = None,
+                               compact_ratio: float = COMPACT_RATIO) -> DataFrame:
     """Keep one current row per transaction id as corrections land.
 
     Each micro-batch is reduced to its newest version per id and written into its
     own log folder, so a batch costs work in proportion to its size whatever the
-    table size. Every ``compact_every`` batches the log is folded into a new base
-    version. The current table is the newest version per id over the base and
+    table size. The log is folded into a new base version when it reaches
+    ``compact_ratio`` of the base's size (or every ``compact_every`` batches, if
+    given). The current table is the newest version per id over the base and
     the later batches; a replayed batch rewrites the same folders.
     """
     cleaned = clean_transactions(read_landed_stream(spark, source, max_files_per_trigger), keep_ingested=True)
@@ -111,7 +140,7 @@ def upsert_latest_transactions(spark: SparkSession, source: str, root: str, chec
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch.select(*cols), "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
         write_batch(spark, newest, log_root, batch_id)
-        if (batch_id + 1) % compact_every == 0:
+        if compaction_due(spark, base_root, log_root, batch_id, compact_every, compact_ratio):
             _commit_version(spark, latest_transactions_view(spark, root, batch_id), base_root, batch_id)
 
     _run(cleaned.writeStream.foreachBatch(merge), checkpoint)
@@ -213,15 +242,16 @@ def edit_winners_view(spark: SparkSession, root: str, upto: int | None = None) -
 
 def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFrame, root: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
-                      compact_every: int = 10) -> DataFrame:
+                      compact_every: int | None = None, compact_ratio: float = COMPACT_RATIO) -> DataFrame:
     """Apply customer edits as they arrive and keep the customers table current.
 
     Each batch is validated against the customers table. Rejected edits go to a
     log with their reasons, and accepted edits to a log of their own, so a batch
-    costs work in proportion to its size. Every ``compact_every`` batches the
-    accepted edits are folded into the winning edit per (ssn, field) (greatest
-    seq, newest submission time alongside) and a new customers version is
-    stored. The current table applies the winners to the loaded customers, so
+    costs work in proportion to its size. When the accepted log reaches
+    ``compact_ratio`` of the stored winners' size (or every ``compact_every``
+    batches, if given), it is folded into the winning edit per (ssn, field)
+    (greatest seq, newest submission time alongside) and a new customers
+    version is stored. The current table applies the winners to the loaded customers, so
     copies, batch boundaries and restarts change nothing.
     """
     edits = read_landed_stream(spark, edits_source, max_files_per_trigger) \
@@ -237,7 +267,8 @@ def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFra
         accepted = checked.where(F.col("reject_reason").isNull()) \
             .select("ssn", "field", "seq", "clean_value", "submitted_at")
         write_batch(spark, _fold_winners(accepted), join_path(root, "accepted"), batch_id)
-        if (batch_id + 1) % compact_every == 0:
+        if compaction_due(spark, winners_root, join_path(root, "accepted"), batch_id, compact_every,
+                          compact_ratio):
             current = read_path(spark, _commit_version(spark, edit_winners_view(spark, root, batch_id),
                                                        winners_root, batch_id))
             _commit_version(spark, change_plans.apply_changes(customers, current), customers_root, batch_id)

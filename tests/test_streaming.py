@@ -52,7 +52,7 @@ def test_ingest_exactly_once(spark, landed, tmp_path):
     assert same_rows(out, expect)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
+@pytest.mark.parametrize("compact_every", [1, 2, 100, None])
 def test_latest_upsert(spark, landed, tmp_path, compact_every):
     out = run_twice(landed, lambda s, r, c: streams.upsert_latest_transactions(spark, s, r, c, 1, compact_every),
                     tmp_path)
@@ -83,7 +83,7 @@ def test_monthly_bills(spark, landed, tmp_path):
     assert same_rows(out.select(*expect.columns), expect)
 
 
-@pytest.mark.parametrize("compact_every", [1, 3])
+@pytest.mark.parametrize("compact_every", [1, 3, None])
 def test_edit_stream_matches_bulk(spark, tmp_path, compact_every):
     source = Inputs(spark, data_dir("sf0.01"))
     staging, names = land_in_parts(spark, source.account_edits, "seq", str(tmp_path), 4)
@@ -101,3 +101,23 @@ def test_edit_stream_matches_bulk(spark, tmp_path, compact_every):
                               .drop("submitted_at").schema).drop("batch")
     checked = changes.validate_customer_changes(source.account_edits, source.customers)
     assert same_rows(rejected, checked.where("reject_reason IS NOT NULL").drop("submitted_at"))
+
+
+def test_compaction_is_size_based(spark, tmp_path):
+    from cardflow.sources.warehouse import store_version, write_batch
+    base_root, log_root = str(tmp_path / "base"), str(tmp_path / "log")
+    rows = spark.range(2000).selectExpr("id AS txn_id", "CAST(id * 7 AS STRING) AS note")
+    # No base yet: the first batch is folded at once.
+    write_batch(spark, rows.limit(10), log_root, 0)
+    assert streams.compaction_due(spark, base_root, log_root, 0)
+    store_version(spark, rows, base_root, 1)
+    # A small batch after a large base waits; enough batches together are folded.
+    write_batch(spark, rows.limit(10), log_root, 1)
+    assert not streams.compaction_due(spark, base_root, log_root, 1, compact_ratio=0.9)
+    assert streams.compaction_due(spark, base_root, log_root, 1, compact_ratio=0.0)
+    for batch in range(2, 12):
+        write_batch(spark, rows, log_root, batch)
+    assert streams.compaction_due(spark, base_root, log_root, 11, compact_ratio=0.9)
+    # A fixed batch count overrides the size rule.
+    assert not streams.compaction_due(spark, base_root, log_root, 11, compact_every=5)
+    assert streams.compaction_due(spark, base_root, log_root, 9, compact_every=5)
