@@ -90,16 +90,19 @@ def compaction_due(spark: SparkSession, base_root: str, log_root: str, batch_id:
 
     With ``compact_every`` the rule is every that many batches. Otherwise it is
     size-based: the bytes of the committed batches after the newest base (up to
-    ``batch_id``) must reach ``compact_ratio`` times the base's bytes. Folder
-    sizes come from the file system, so no data is read to decide.
+    ``batch_id``) must reach ``compact_ratio`` times the base's bytes. Before
+    any base exists, a lone batch is not folded: it already holds one row per
+    key, so folding it would only copy it. Folder sizes come from the file
+    system, so no data is read to decide.
     """
     if compact_every is not None:
         return (batch_id + 1) % compact_every == 0
     base, covered = _base_upto(spark, base_root, batch_id)
-    pending = sum(attempt_bytes(spark, path) for batch, path in batch_paths(spark, log_root)
-                  if covered < batch <= batch_id)
-    base_bytes = 0 if base is None else attempt_bytes(spark, base)
-    return pending > 0 and pending >= compact_ratio * base_bytes
+    pending = [attempt_bytes(spark, path) for batch, path in batch_paths(spark, log_root)
+               if covered < batch <= batch_id]
+    if base is None:
+        return len(pending) >= 2
+    return sum(pending) > 0 and sum(pending) >= compact_ratio * attempt_bytes(spark, base)
 
 
 LATEST_SCHEMA = ("txn_id bigint, card_no string, txn_date date, ssn bigint, branch_code bigint, "

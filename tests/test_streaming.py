@@ -107,9 +107,12 @@ def test_compaction_is_size_based(spark, tmp_path):
     from cardflow.sources.warehouse import store_version, write_batch
     base_root, log_root = str(tmp_path / "base"), str(tmp_path / "log")
     rows = spark.range(2000).selectExpr("id AS txn_id", "CAST(id * 7 AS STRING) AS note")
-    # No base yet: the first batch is folded at once.
+    # No base yet: a lone batch is left as it is, a second one starts the base.
     write_batch(spark, rows.limit(10), log_root, 0)
-    assert streams.compaction_due(spark, base_root, log_root, 0)
+    assert not streams.compaction_due(spark, base_root, log_root, 0)
+    write_batch(spark, rows.limit(10), str(tmp_path / "other"), 0)
+    write_batch(spark, rows.limit(10), str(tmp_path / "other"), 1)
+    assert streams.compaction_due(spark, base_root, str(tmp_path / "other"), 1)
     store_version(spark, rows, base_root, 1)
     # A small batch after a large base waits; enough batches together are folded.
     write_batch(spark, rows.limit(10), log_root, 1)
