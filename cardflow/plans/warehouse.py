@@ -21,11 +21,25 @@ def with_month_partition(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn(MONTH_PARTITION, F.date_format("txn_date", "yyyy-MM"))
 
 
+def by_month_ranges(transactions: DataFrame) -> DataFrame:
+    """Transactions with their month column, range-partitioned on (month, txn_id).
+
+    Written partitioned by month straight from the scan, every task would write a
+    file into every month it meets, so files multiply as tasks times months
+    whenever landed files mix months. After a range shuffle each task holds one
+    contiguous slice of (month, id), one or two months at most, so the write makes
+    about one file per task plus one per month. A month with a third of all rows
+    is cut into proportionally more slices, and adaptive execution merges small
+    slices. Boundaries come from a sample, not from a pass over the data.
+    """
+    return with_month_partition(transactions).repartitionByRange(MONTH_PARTITION, "txn_id")
+
+
 def store_cleaned(spark: SparkSession, name: str, df: DataFrame, target_dir: str) -> str:
     """Replace stored table ``name`` under ``target_dir`` (a new committed version); returns its path."""
     root = join_path(target_dir, name)
     if name == "transactions":
-        return store_table(spark, with_month_partition(df), root, [MONTH_PARTITION])
+        return store_table(spark, by_month_ranges(df), root, [MONTH_PARTITION])
     return store_table(spark, df, root)
 
 
