@@ -102,7 +102,9 @@ def state_spend_by_month(transactions: DataFrame, customers: DataFrame) -> DataF
 
 
 # Width of the transaction-id ranges a card's day is split into for running totals.
-RUNNING_CHUNK_IDS = 1 << 30
+# A piece then holds at most this many distinct ids however busy the card is, and
+# the window over per-piece totals sees at most one row per piece.
+RUNNING_CHUNK_IDS = 1 << 20
 
 
 def running_card_balance(transactions: DataFrame, chunk_ids: int = RUNNING_CHUNK_IDS) -> DataFrame:
