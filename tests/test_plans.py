@@ -52,3 +52,19 @@ def test_string_widths_scan_each_table_once(spark):
     for df, table in ((t.branches, "branch_records"), (t.loans, "loan_applications")):
         plan = plan_of(string_widths(df))
         assert plan.count("FileScan parquet") == 1 and table in plan
+
+
+def test_month_partitioned_write_keeps_files_few(spark, tmp_path):
+    import glob
+    from cardflow.plans import warehouse
+    from cardflow.plans.cleaning import clean_transactions
+    t = Inputs(spark, data_dir("sf0.01"))
+    # Twelve input partitions that each hold rows of every month.
+    mixed = t.raw_transactions.repartition(12)
+    cleaned = clean_transactions(mixed)
+    months = warehouse.with_month_partition(cleaned).select(warehouse.MONTH_PARTITION).distinct().count()
+    path = warehouse.store_cleaned(spark, "transactions", cleaned, str(tmp_path))
+    files = glob.glob(f"{path}/{warehouse.MONTH_PARTITION}=*/*.parquet")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= tasks + months < 12 * months
+    assert spark.read.parquet(path).count() == cleaned.count()
