@@ -21,7 +21,8 @@ RECOMMENDED_CONF = {
 
 # Settings for very large inputs: start with many shuffle partitions and let
 # adaptive execution merge them to ~256 MB, split skewed join partitions, and
-# read files in 256 MB splits.
+# read files in 256 MB splits. Pass ``input_bytes`` to ``build_session`` to size
+# the initial partitions to the data instead of the fixed 20,000.
 LARGE_DATA_CONF = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -33,12 +34,29 @@ LARGE_DATA_CONF = {
 }
 
 
+# Bytes one shuffle partition should hold before adaptive execution merges
+# partitions: it can merge small ones but never splits a large one outside joins.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions so a full shuffle of ``input_bytes`` gives about
+    ``partition_bytes`` per task: 100 TB gives about 400,000."""
+    if input_bytes < 0 or partition_bytes <= 0:
+        raise ValueError("input_bytes must be non-negative and partition_bytes positive")
+    return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def build_session(app_name: str = "cardflow", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None,
-                  large_data: bool = False) -> SparkSession:
+                  large_data: bool = False, input_bytes: int | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
     ``large_data`` adds the settings for cluster-scale inputs (``LARGE_DATA_CONF``).
+    ``input_bytes``, the size of the largest table a job shuffles whole, sets the
+    initial shuffle partitions from ``shuffle_partitions_for`` unless
+    ``shuffle_partitions`` is given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -46,6 +64,8 @@ def build_session(app_name: str = "cardflow", master: str | None = None,
     conf = dict(RECOMMENDED_CONF)
     if large_data:
         conf.update(LARGE_DATA_CONF)
+    if input_bytes is not None and not shuffle_partitions:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

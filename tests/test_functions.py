@@ -94,3 +94,14 @@ def test_month_range_rejects_bad_month():
     with pytest.raises(ValueError):
         cf.month_range(2021, 13)
     assert cf.month_range(2021, 12) == (dt.date(2021, 12, 1), dt.date(2022, 1, 1))
+
+
+def test_shuffle_partitions_follow_input_size():
+    import pytest
+    from cardflow.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(256 * 1024 * 1024 * 1000) == 1000
+    assert shuffle_partitions_for(256 * 1024 * 1024 * 1000 + 1) == 1001
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
+    with pytest.raises(ValueError):
+        shuffle_partitions_for(-1)
