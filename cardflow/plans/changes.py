@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import (digits_between, is_email_shaped, is_formatted_phone, lower_case,
                                 strip_space, title_case, utc_date)
+from cardflow.operators.joins import sized_broadcast
 from cardflow.schemas import CUSTOMER_COLUMNS
 
 # Editable fields and the customers column each one sets, in form order.
@@ -179,6 +180,25 @@ def customer_history(customers: DataFrame, edits: DataFrame) -> DataFrame:
     return originals.unionByName(later).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def extend_customer_history(history: DataFrame, customers: DataFrame, edits: DataFrame,
+                            new_edits: DataFrame) -> DataFrame:
+    """A stored history brought up to date with ``new_edits``.
+
+    ``history`` is ``customer_history(customers, earlier edits)`` and ``edits``
+    holds every edit, the new ones included. Only customers named by an accepted
+    new edit are rebuilt, from their own rows and edits: their open version is
+    closed by the first new one, and an edit submitted out of order lands in its
+    place. Every other customer's versions are kept as stored. The touched ssns
+    are broadcast when a bounded count proves them few, else shuffled.
+    """
+    touched = sized_broadcast(accepted_changes(validate_customer_changes(new_edits, customers))
+                              .select("ssn").distinct())
+    kept = history.join(touched, "ssn", "left_anti")
+    rebuilt = customer_history(customers.join(touched, "ssn", "left_semi"),
+                               edits.join(touched, "ssn", "left_semi"))
+    return kept.unionByName(rebuilt.select(*history.columns))
+
+
 def edit_rejection_summary(validated: DataFrame) -> DataFrame:
     """Edits per (field, reject_reason); accepted edits form the null-reason group."""
     return validated.groupBy("field", "reject_reason").agg(F.count(F.lit(1)).alias("n"))

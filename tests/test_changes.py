@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardflow import schemas
@@ -116,3 +117,15 @@ def test_history_across_days_matches_as_of(spark):
     assert ones == [(dt.datetime.min, T0), (T0, T0 + day), (T0 + day, T0 + 3 * day), (T0 + 3 * day, None)]
     last = hist.where("ssn = 1 AND is_current").first()
     assert (last["city"], last["zip"], last["first_name"]) == ("Gamma", 12, "Bob")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extended_history_equals_full_history(spark, folder):
+    from cardflow.plans.inputs import Inputs
+    from conftest import data_dir
+    t = Inputs(spark, data_dir(folder))
+    edits = t.account_edits
+    cut = edits.approxQuantile("seq", [0.5], 0.0)[0]
+    stored = changes.customer_history(t.customers, edits.where(F.col("seq") < cut))
+    extended = changes.extend_customer_history(stored, t.customers, edits, edits.where(F.col("seq") >= cut))
+    assert same_rows(extended, changes.customer_history(t.customers, edits))
