@@ -176,21 +176,33 @@ def write_batch(spark: SparkSession, df: DataFrame, log_root: str, batch_id: int
     return write_attempt(spark, df, join_path(log_root, f"batch={batch_id}"))
 
 
-def batch_paths(spark: SparkSession, log_root: str) -> list[tuple[int, str]]:
-    """(batch number, newest committed attempt) of every batch in a batch log, ascending."""
+def batch_paths(spark: SparkSession, log_root: str, after: int | None = None,
+                upto: int | None = None) -> list[tuple[int, str]]:
+    """(batch number, newest committed attempt) of the batches in a batch log, ascending.
+
+    ``after`` and ``upto`` bound the batch numbers (``after`` exclusive). The bounds
+    are applied to the folder names first, so only the batches in range are
+    looked into, however long the log has grown.
+    """
     found = []
     for name in _list_dir(spark, log_root):
         m = re.fullmatch(r"batch=(\d+)", name)
-        if m:
-            path = latest_attempt(spark, join_path(log_root, name))
-            if path is not None:
-                found.append((int(m.group(1)), path))
+        if not m:
+            continue
+        batch = int(m.group(1))
+        if (after is not None and batch <= after) or (upto is not None and batch > upto):
+            continue
+        path = latest_attempt(spark, join_path(log_root, name))
+        if path is not None:
+            found.append((batch, path))
     return sorted(found)
 
 
-def read_batch_log(spark: SparkSession, log_root: str, schema) -> DataFrame:
-    """Rows of every batch (newest committed attempt each), with the ``batch`` number as a column."""
-    paths = [path for _, path in batch_paths(spark, log_root)]
+def read_batch_log(spark: SparkSession, log_root: str, schema, after: int | None = None,
+                   upto: int | None = None) -> DataFrame:
+    """Rows of the batches in range (newest committed attempt each), with the ``batch`` number
+    as a column; ``after`` and ``upto`` bound the batch numbers as in ``batch_paths``."""
+    paths = [path for _, path in batch_paths(spark, log_root, after, upto)]
     if not paths:
         from pyspark.sql.types import LongType, StructField, StructType
         return spark.createDataFrame([], StructType(list(schema.fields) + [StructField("batch", LongType())]))

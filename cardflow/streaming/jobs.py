@@ -98,8 +98,7 @@ def compaction_due(spark: SparkSession, base_root: str, log_root: str, batch_id:
     if compact_every is not None:
         return (batch_id + 1) % compact_every == 0
     base, covered = _base_upto(spark, base_root, batch_id)
-    pending = [attempt_bytes(spark, path) for batch, path in batch_paths(spark, log_root)
-               if covered < batch <= batch_id]
+    pending = [attempt_bytes(spark, path) for _, path in batch_paths(spark, log_root, covered, batch_id)]
     if base is None:
         return len(pending) >= 2
     return sum(pending) > 0 and sum(pending) >= compact_ratio * attempt_bytes(spark, base)
@@ -117,9 +116,8 @@ def latest_transactions_view(spark: SparkSession, root: str, upto: int | None =
     cols = [c.split(" ")[0] for c in LATEST_SCHEMA.split(", ")]
     base_root, log_root = join_path(root, "base"), join_path(root, "log")
     base, covered = _base_upto(spark, base_root, upto)
-    log = read_batch_log(spark, log_root, spark.createDataFrame([], LATEST_SCHEMA).schema)
-    later = log.where((F.col("batch") > F.lit(covered))
-                      & (F.lit(True) if upto is None else F.col("batch") <= F.lit(upto))).select(*cols)
+    later = read_batch_log(spark, log_root, spark.createDataFrame([], LATEST_SCHEMA).schema,
+                           covered, upto).select(*cols)
     rows = later if base is None else read_path(spark, base).select(*cols).unionByName(later)
     return latest_per_key(rows, "txn_id", VERSION_ORDER, VERSION_ORDER).select(*cols)
 
@@ -236,9 +234,8 @@ def edit_winners_view(spark: SparkSession, root: str, upto: int | None = None) -
     """Winning accepted edit per (ssn, field): the newest compacted winners plus later batches."""
     base_root, log_root = join_path(root, "winners"), join_path(root, "accepted")
     base, covered = _base_upto(spark, base_root, upto)
-    log = read_batch_log(spark, log_root, spark.createDataFrame([], WINNERS_SCHEMA).schema)
-    later = log.where((F.col("batch") > F.lit(covered))
-                      & (F.lit(True) if upto is None else F.col("batch") <= F.lit(upto))).select(*WINNER_COLUMNS)
+    later = read_batch_log(spark, log_root, spark.createDataFrame([], WINNERS_SCHEMA).schema,
+                           covered, upto).select(*WINNER_COLUMNS)
     pool = later if base is None else read_path(spark, base).select(*WINNER_COLUMNS).unionByName(later)
     return _fold_winners(pool)
 

@@ -132,3 +132,14 @@ def test_load_loans_from_documents(spark, scratch_dir):
     out = jobs.load_loans(spark, data_dir("sf0.001"), urls=[f"file://{doc}"])
     assert out.columns == schemas.LOAN_COLUMNS
     assert sorted((r["application_id"], r["dependents"]) for r in out.collect()) == [("LN1", 3), ("LN2", None)]
+
+
+def test_batch_log_bounds(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "bounded-log")
+    schema = spark.createDataFrame([], "x int").schema
+    for batch in range(5):
+        store.write_batch(spark, spark.createDataFrame([(batch,)], "x int"), root, batch)
+    assert [b for b, _ in store.batch_paths(spark, root, after=1, upto=3)] == [2, 3]
+    rows = sorted(r["x"] for r in store.read_batch_log(spark, root, schema, after=2).collect())
+    assert rows == [3, 4]
+    assert store.read_batch_log(spark, root, schema, after=4).count() == 0
