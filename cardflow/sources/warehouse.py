@@ -79,10 +79,14 @@ def _attempt_name() -> str:
 
 
 def latest_attempt(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest committed attempt in ``folder``, or None."""
-    names = sorted(n for n in _list_dir(spark, folder)
-                   if n.startswith("a=") and _exists(spark, join_path(folder, n, _COMMIT)))
-    return join_path(folder, names[-1]) if names else None
+    """Path of the newest committed attempt in ``folder``, or None.
+
+    Attempts are tried newest first, so usually one marker is checked.
+    """
+    for name in sorted((n for n in _list_dir(spark, folder) if n.startswith("a=")), reverse=True):
+        if _exists(spark, join_path(folder, name, _COMMIT)):
+            return join_path(folder, name)
+    return None
 
 
 def write_attempt(spark: SparkSession, df: DataFrame, folder: str,
@@ -121,14 +125,15 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- versioned tables
 
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the version folders under ``root``, committed or not, ascending."""
+    return sorted(int(m.group(1)) for m in (re.fullmatch(r"v=(\d+)", n) for n in _list_dir(spark, root)) if m)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` that have a committed attempt, ascending."""
-    found = []
-    for name in _list_dir(spark, root):
-        m = re.fullmatch(r"v=(\d+)", name)
-        if m and latest_attempt(spark, join_path(root, name)) is not None:
-            found.append(int(m.group(1)))
-    return sorted(found)
+    return [v for v in _version_numbers(spark, root)
+            if latest_attempt(spark, join_path(root, f"v={v}")) is not None]
 
 
 def version_path(spark: SparkSession, root: str, version: int) -> str:
@@ -147,14 +152,26 @@ def store_version(spark: SparkSession, df: DataFrame, root: str, version: int,
 def store_new_version(spark: SparkSession, df: DataFrame, root: str,
                       partition_by: list[str] | None = None) -> tuple[int, str]:
     """Commit ``df`` as the next version of the table at ``root``; returns (version, path)."""
-    versions = committed_versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
+    current = _latest_committed(spark, root)
+    version = current[0] + 1 if current else 1
     return version, store_version(spark, df, root, version, partition_by)
 
 
+def _latest_committed(spark: SparkSession, root: str, at_most: int | None = None) -> tuple[int, str] | None:
+    """(version, path) of the newest committed version (at most ``at_most``), trying the
+    newest first, so a table with many versions costs one listing and a check or two."""
+    for v in reversed(_version_numbers(spark, root)):
+        if at_most is not None and v > at_most:
+            continue
+        path = latest_attempt(spark, join_path(root, f"v={v}"))
+        if path is not None:
+            return v, path
+    return None
+
+
 def latest_version_path(spark: SparkSession, root: str, at_most: int | None = None) -> str | None:
-    versions = [v for v in committed_versions(spark, root) if at_most is None or v <= at_most]
-    return version_path(spark, root, versions[-1]) if versions else None
+    found = _latest_committed(spark, root, at_most)
+    return found[1] if found else None
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
