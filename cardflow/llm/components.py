@@ -1,0 +1,31 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardflow.llm.storage import cut
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Label every node of ``links`` (a, b) with the smallest node it can reach: (node, label).
+
+    Each pass gives a node the smallest label among its neighbours, then follows labels
+    once more, so the number of passes grows with the logarithm of the longest chain. No
+    node's neighbours are ever gathered: a pass is one aggregate and two joins.
+    """
+    both = cut(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    labels = cut(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                 .select("node", F.least("node", "near").alias("label")))
+    while True:
+        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
+        nearer = (labels.join(near, "node")
+                  .select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
+        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        moved = cut(nearer.join(ahead, "label", "left")
+                    .select("node", "old", F.least("label", "next").alias("label")))
+        labels = moved.select("node", "label")
+        if moved.where("label < old").isEmpty():
+            return labels
