@@ -24,7 +24,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     Other columns of ``texts`` are ignored.
     """
     words = texts.select(*keys, F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[ \t-\r]+").alias("words"))
-    pairs = words.select(*keys, F.explode(F.expr(
+    # The outer form keeps Spark from filtering on the array first, which would build it twice.
+    pairs = words.select(*keys, F.explode_outer(F.expr(
         "transform(sequence(0, greatest(size(words) - 2, 0)), i -> "
         "if(words[i] = '' and size(words) < 3, null, xxhash64(words[i], get(words, i + 1))))")).alias("term"))
     halves = pairs.select(*keys, "term", F.xxhash64("term").alias("other"))
