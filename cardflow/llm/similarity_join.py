@@ -210,3 +210,19 @@ def similar_groups(documents: DataFrame) -> DataFrame:
               .select("set_key", F.coalesce("component_id", "smallest").alias("component_id")))
     return (every.join(joined, "set_key", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id", "set_key"))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents without near copies: of each group only the row with the smallest doc_id stays.
+
+    Where ids repeat within a group, one row stays. Rows that link with nothing, empty ones
+    among them, all stay, unless they repeat an id and a text.
+    """
+    groups = similar_groups(documents)
+    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    ids = sized_broadcast(leaders.select(F.col("doc_id").alias("leader")), 5_000_000)
+    kept = documents.join(ids, documents["doc_id"].eqNullSafe(F.col("leader")), "left_semi")
+    if repeated.isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
