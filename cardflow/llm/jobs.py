@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.llm import decontamination, mixing, personal_data, similarity_join, toxicity
+from cardflow.llm import decontamination, extraction, mixing, personal_data, similarity_join, toxicity
 from cardflow.sources.tables import read_parquet
 
 
@@ -35,3 +35,8 @@ def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the benchmark items that documents contain."""
     return decontamination.leaked_items(read_parquet(spark, source_dir, "documents"),
                                         read_parquet(spark, source_dir, "benchmark")).drop("text_key")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return extraction.extracted_pages(read_parquet(spark, source_dir, "pages"))
