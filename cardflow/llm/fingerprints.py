@@ -28,7 +28,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     pairs = words.select(*keys, F.explode_outer(F.expr(
         "transform(sequence(0, greatest(size(words) - 2, 0)), i -> "
         "if(words[i] = '' and size(words) < 3, null, xxhash64(words[i], get(words, i + 1))))")).alias("term"))
-    halves = pairs.select(*keys, "term", F.xxhash64("term").alias("other"))
+    halves = pairs.select(*keys, "term", F.when(F.col("term").isNotNull(), F.xxhash64("term")).alias("other"))
     lanes = F.lit(LANES)
     sums = [F.sum(F.shiftrightunsigned(half, bit).bitwiseAND(lanes)).alias(f"{half}_{bit}")
             for half in ("term", "other") for bit in range(32)]
