@@ -25,8 +25,8 @@ from cardflow.operators.joins import sized_broadcast
 SIZES = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
-MAX_TOXIC, MAX_CLEAN = 2000, 4000  # labelled texts of each class used for training
-MAX_NGRAMS, LEAST_CHI_SQUARE = 4096, 15.0  # n-grams that get a vector
+MAX_TOXIC, MAX_CLEAN = 1500, 3000  # labelled texts of each class used for training
+MAX_NGRAMS, LEAST_CHI_SQUARE = 2048, 15.0  # n-grams that get a vector
 STEPS, RATE, DECAY, SCALE = 250, 0.03, 1e-5, 300.0
 BYTES_PER_STEP = 1 << 21
 
