@@ -80,23 +80,31 @@ def disclosing_words(found: DataFrame, corpus: DataFrame, disclosure: float = DI
     of a context count once, so a copied document is no evidence.
     """
     near = (found.select("text", F.explode_outer("base").alias("span")).where("span is not null")
-            .select(F.lower("span.value").alias("value"),
+            .select(F.xxhash64("text").alias("text_key"), F.lower("span.value").alias("value"),
                     F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))").alias("before"),
                     F.expr(f"substring(text, span.end + 1, {CONTEXT})").alias("after")))
     # The outermost word on either side may be cut off and doesn't count.
-    words = (near.select("value", F.xxhash64("before", "after").alias("context"), F.expr(
+    words = (near.select("text_key", "value", F.xxhash64("before", "after").alias("context"), F.expr(
         r"concat(slice(split(lower(before), '\\s+'), 2, 1000), reverse(slice(reverse(split(lower(after), '\\s+')), 2, 1000)))").alias("words"))
-        .select("value", "context", F.explode_outer(F.array_distinct("words")).alias("word")).where("word <> ''"))
-    together = cut(words.distinct().groupBy("value", "word").agg(F.count("*").alias("together"))
-                   .where(F.col("together") >= min_contexts))
-    candidates = sized_broadcast(together.select("word").distinct())
+        .select("text_key", "value", "context", F.explode_outer(F.array_distinct("words")).alias("word")).where("word <> ''"))
+    words = cut(words)
+    total = F.lit(corpus.count())
+
+    def tells(uses: Column) -> Column:
+        shared = F.log(F.col("together") * total / (F.col("with_value") * F.greatest(uses, "together")))
+        own = F.log(total / F.least("with_value", total - 1))
+        return (own > 0) & (shared >= disclosure * own)
+
+    together = (words.select("value", "word", "context").distinct().groupBy("value", "word")
+                .agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts))
+    contexts = near.select("value", "before", "after").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    # A word is used at least as often as it stands next to values, which rules out common words at once.
+    seen = words.select("word", "text_key").distinct().groupBy("word").agg(F.count("*").alias("seen"))
+    possible = cut(together.join(contexts, "value").join(seen, "word").where(tells(F.col("seen"))))
+    candidates = sized_broadcast(possible.select("word").distinct())
     uses = (corpus.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
             .join(candidates, "word").groupBy("word").agg(F.count("*").alias("with_word")))
-    contexts = near.distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    scored = together.join(uses, "word").join(contexts, "value").withColumn("total", F.lit(corpus.count()))
-    shared = F.log(F.col("together") * F.col("total") / (F.col("with_value") * F.greatest("with_word", "together")))
-    own = F.log(F.col("total") / F.least("with_value", F.col("total") - 1))
-    return scored.where((own > 0) & (shared >= disclosure * own)).select("value", "word")
+    return possible.join(uses, "word").where(tells(F.col("with_word"))).select("value", "word")
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
