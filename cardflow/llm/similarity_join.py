@@ -173,15 +173,12 @@ def _links(sets: DataFrame) -> DataFrame:
                .withColumn("hub", F.coalesce("hub", F.struct(F.col("set_key").alias("a"), F.lit(0.0).alias("distance")))))
     right = (left.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
              .select("token", "block", *[F.col(c).alias(f"other_{c}") 
-                                        for c in ("set_key", "n", "lone", "place", "label", "hub")]))
+                                        for c in ("set_key", "n", "place", "label", "hub")]))
     near_enough = ((F.col("hub.a") != F.col("other_hub.a"))
                    | (F.abs(F.col("hub.distance") - F.col("other_hub.distance")) <= 0.25 + 1e-9))
-    met = (left.join(right, ["token", "block"]).where((F.col("label") != F.col("other_label")) & near_enough)
-           .where(_can_share(F.col("n"), F.col("lone"), F.col("other_n"), F.col("other_lone"))))
-    # Where two sets meet first, what lies before in either isn't shared.
-    first = met.groupBy("set_key", "other_set_key", "n", "other_n").agg(
-        F.min("place").alias("place"), F.min("other_place").alias("other_place"))
-    unsettled = (first.where(_can_share(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
+    # Where two sets meet first, what lies before in either isn't shared; later meetings leave less room.
+    unsettled = (left.join(right, ["token", "block"]).where((F.col("label") != F.col("other_label")) & near_enough)
+                 .where(_can_share(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
                  .select(F.least("set_key", "other_set_key").alias("a"), F.greatest("set_key", "other_set_key").alias("b"))
                  .distinct())
     return links.union(_measured(unsettled, sets).where("linked").select("a", "b"))
@@ -198,7 +195,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every, company = _sets_with_company(docs)
-    wanted = sized_broadcast(company.select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct(), 2_000_000)
+    wanted = sized_broadcast(company.select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct(), 1_000_000)
     sets = cut(docs.join(wanted, F.coalesce(docs.doc_id, F.lit(-1)) == F.col("id"), "left_semi")
                .mapInArrow(_whole_sets, SET_SCHEMA).join(company.select("set_key"), "set_key", "left_semi")
                .dropDuplicates(["set_key"]))
@@ -221,7 +218,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     groups = similar_groups(documents)
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    ids = sized_broadcast(leaders.select(F.col("doc_id").alias("leader")), 5_000_000)
+    ids = sized_broadcast(leaders.select(F.col("doc_id").alias("leader")), 1_000_000)
     kept = documents.join(ids, documents["doc_id"].eqNullSafe(F.col("leader")), "left_semi")
     if repeated.isEmpty():
         return kept
