@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time with optional fraction and an optional zone
-# ('Z' or +hh:mm); anything else is treated as unparseable.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+# ('Z', +hh or +hh:mm); anything else is treated as unparseable.
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -24,8 +24,10 @@ def parse_instant(c) -> Column:
     Text without an offset is read as UTC.
     """
     c = _col(c)
-    has_zone = c.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})\z")
-    text = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
+    whole = F.regexp_replace(c, r"^(.{10}[T ][0-9]{2}:[0-9]{2})(?=Z|[+-]|\z)", "$1:00")
+    whole = F.regexp_replace(whole, r"(:[0-9.]+[+-][0-9]{2})\z", "$1:00")
+    has_zone = whole.rlike(r"(Z|:[0-9.]+[+-][0-9]{2}:?[0-9]{2})\z")
+    text = F.when(has_zone, whole).otherwise(F.concat(whole, F.lit("Z")))
     return F.when(c.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 

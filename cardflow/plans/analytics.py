@@ -64,7 +64,7 @@ def month_over_month_by_type(monthly: DataFrame) -> DataFrame:
     prev = rows.select("txn_type", (F.col("__idx") + 1).alias("__idx"), F.col("total").alias("prev_total"))
     joined = rows.join(prev, ["txn_type", "__idx"], "left")
     change = F.when(F.col("prev_total") != 0,
-                    F.lit(100.0) * (F.col("total").cast("double") - F.col("prev_total").cast("double"))
+                    F.lit(100.0) * (F.col("total") - F.col("prev_total")).cast("double")
                     / F.col("prev_total").cast("double"))
     return joined.select("txn_type", "year", "month", "total", "prev_total", change.alias("change_pct"))
 

@@ -92,8 +92,13 @@ def clean_transactions(raw: DataFrame, keep_ingested: bool = False) -> DataFrame
 
 
 def raw_month_filter(raw: DataFrame, year: int, month: int) -> DataFrame:
-    """Keep raw transactions whose date parts name the month; Parquet skips other row groups."""
-    return raw.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
+    """Keep raw transactions whose date parts name the month; Parquet skips other row groups.
+
+    Parts that are text are read as numbers, and text that is no number matches no month.
+    """
+    kinds = dict(raw.dtypes)
+    part = lambda name: F.col(name).try_cast("bigint") if kinds[name] == "string" else F.col(name)
+    return raw.where((part("year") == F.lit(year)) & (part("month") == F.lit(month)))
 
 
 def clean_loans(raw: DataFrame) -> DataFrame:

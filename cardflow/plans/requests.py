@@ -79,7 +79,7 @@ def capped(listing: DataFrame, limit: int | None) -> DataFrame:
 def transactions_by_zip_month(transactions: DataFrame, customers: DataFrame, zip_code: int,
                               year: int, month: int) -> DataFrame:
     """A month's transactions by customers living in a ZIP, newest first."""
-    _check_int("zip", zip_code, 0, 99999)
+    _check_int("zip", zip_code, 0, 2**63 - 1)
     month_range(year, month)
     residents = customers.where(F.col("zip") == F.lit(zip_code)).select("ssn", "zip")
     txns = transactions.where(in_month("txn_date", year, month))
@@ -102,7 +102,6 @@ def totals_by_branch_state(transactions: DataFrame, branches: DataFrame, state_n
     Transactions are first reduced to one row per branch code, so the join sees
     one row per code however many transactions a branch has.
     """
-    _check_text("text", text)
     per_branch = transactions.where(F.col("branch_code").isNotNull()).groupBy("branch_code") \
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
     states = filter_contains(branches, "state", text, exact).select("branch_code", "state")

@@ -9,8 +9,10 @@ values (a column-oriented table); nested ``{"index": value}`` columns are accept
 from __future__ import annotations
 
 import json
+import sys
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -35,7 +37,10 @@ def fetch_document(url: str, timeout: float = 60.0):
 def document_records(doc) -> list[dict]:
     """Rows of a JSON document: a list of objects, or an object of columns."""
     if isinstance(doc, list):
-        return [r for r in doc if isinstance(r, dict)]
+        for place, record in enumerate(doc):
+            if not isinstance(record, dict):
+                raise ValueError(f"element {place} of the JSON document is not an object")
+        return doc
     if isinstance(doc, dict):
         columns = {k: (list(v.values()) if isinstance(v, dict) else list(v)) for k, v in doc.items()}
         n = max((len(v) for v in columns.values()), default=0)
@@ -93,5 +98,7 @@ def read_http_json(spark: SparkSession, urls: list[str], schema: StructType | st
     """Fetch every URL on the executors and return their records as one DataFrame."""
     if not urls:
         raise ValueError("no URL given")
+    # Executors get this module's code with the source, so they need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(HttpJsonDataSource)
     return spark.read.format(FORMAT_NAME).schema(schema).option("urls", "\n".join(urls)).load()
