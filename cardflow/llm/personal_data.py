@@ -118,7 +118,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     located = documents.drop(*kinds, "term").withColumns(base_spans(text))
     base = F.concat(*kinds)
     found = cut(located.select(F.col("text"), base.alias("base")).where(F.size("base") > 0).distinct())
-    pairs = disclosing_words(found, documents.select("text"))
+    pairs = cut(disclosing_words(found, documents.select("text")))  # counted and joined below
     revealed = (found.select(F.xxhash64("text").alias("text_key"), F.explode_outer("base.value").alias("value"))
                 .withColumn("value", F.lower("value")).join(sized_broadcast(pairs), "value")
                 .groupBy("text_key").agg(F.sort_array(F.collect_set("word")).alias("words")))
