@@ -66,5 +66,5 @@ def leaked_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no item; every other row and all columns stay as they are."""
-    leaks = leaked_items(documents, items).select(F.col("text_key").alias("leaked_text")).distinct()
+    leaks = cut(leaked_items(documents, items).select(F.col("text_key").alias("leaked_text")).distinct())
     return documents.join(sized_broadcast(leaks), F.xxhash64(documents["text"]) == F.col("leaked_text"), "left_anti")
