@@ -258,10 +258,10 @@ def amount_histogram(spark: SparkSession, source_dir: str, bins: int = 10) -> Da
 
 
 def chart_datasets_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the warehouse from ``source_dir``, then compute and store the seven chart datasets
-    from the stored tables."""
+    """Compute and store the seven chart datasets from the stored tables; loads them first if none are stored."""
     target = target_for(spark, source_dir)
-    load_warehouse(spark, source_dir)
+    if not warehouse.is_stored(spark, target):
+        load_warehouse(spark, source_dir)
     state_names = Inputs(spark, source_dir).state_names
     return warehouse.refresh_chart_datasets(spark, target, state_names, join_path(target, "charts"))
 

@@ -24,11 +24,16 @@ def _ym(df: DataFrame) -> DataFrame:
 
 
 def customer_spend_summary(transactions: DataFrame) -> DataFrame:
-    """Per ssn: count, total, first and last dates, distinct branches and types."""
-    rows = transactions.where(F.col("ssn").isNotNull())
-    return rows.groupBy("ssn").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("total"),
-        F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"),
+    """Per ssn: count, total, first and last dates, distinct branches and types.
+
+    Rows are summed per branch and type first, so the distinct counts multiply only those sums.
+    """
+    parts = transactions.where(F.col("ssn").isNotNull()).groupBy("ssn", "branch_code", "txn_type").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("amount").alias("s"),
+        F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
+    return parts.groupBy("ssn").agg(
+        F.sum("c").alias("n"), exact_sum("s").alias("total"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
         F.count_distinct("branch_code").alias("n_branches"), F.count_distinct("txn_type").alias("n_types"))
 
 
@@ -61,8 +66,8 @@ def month_over_month_by_type(monthly: DataFrame) -> DataFrame:
     """Each type's monthly total beside the previous calendar month's and the change in %."""
     rows = monthly.where(F.col("txn_type").isNotNull() & F.col("total").isNotNull()) \
         .select("txn_type", "year", "month", "total", (F.col("year") * 12 + F.col("month")).alias("__idx"))
-    prev = rows.select("txn_type", (F.col("__idx") + 1).alias("__idx"), F.col("total").alias("prev_total"))
-    joined = rows.join(prev, ["txn_type", "__idx"], "left")
+    month_before = Window.partitionBy("txn_type").orderBy("__idx").rangeBetween(-1, -1)
+    joined = rows.withColumn("prev_total", F.max("total").over(month_before))
     change = F.when(F.col("prev_total") != 0,
                     F.lit(100.0) * (F.col("total") - F.col("prev_total")).cast("double")
                     / F.col("prev_total").cast("double"))
@@ -234,13 +239,12 @@ def customer_cohorts(transactions: DataFrame) -> DataFrame:
 
     Per (cohort month, activity month): active customers, rows and exact total.
     Transactions are reduced to (ssn, month) first; each customer's cohort is the
-    smallest of its months, joined back with one row per customer.
+    smallest of its months.
     """
     per_month = (transactions.where(F.col("ssn").isNotNull() & F.col("txn_date").isNotNull())
                  .groupBy("ssn", F.trunc("txn_date", "month").alias("m"))
                  .agg(F.count(F.lit(1)).alias("c"), F.sum("amount").alias("s")))
-    cohort = per_month.groupBy("ssn").agg(F.min("m").alias("cohort"))
-    joined = per_month.join(cohort, "ssn")
+    joined = per_month.withColumn("cohort", F.min("m").over(Window.partitionBy("ssn")))
     return joined.groupBy(F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"),
                           F.year("m").alias("year"), F.month("m").alias("month")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum("c").cast("bigint").alias("n"),

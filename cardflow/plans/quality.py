@@ -46,11 +46,9 @@ def customer_contact_quality(customers: DataFrame) -> DataFrame:
 def card_mismatch_transactions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Transactions of known customers whose card is none of that customer's cards on file."""
     on_file = customers.where(F.col("ssn").isNotNull()).groupBy("ssn") \
-        .agg(F.min("card_no").alias("card_on_file"))
-    cards = customers.where(F.col("ssn").isNotNull() & F.col("card_no").isNotNull()) \
-        .select("ssn", "card_no").distinct()
+        .agg(F.min("card_no").alias("card_on_file"), F.collect_set("card_no").alias("__cards"))
     known = transactions.select("txn_id", "ssn", "card_no").join(on_file, "ssn")
-    mismatched = known.join(cards, ["ssn", "card_no"], "left_anti")
+    mismatched = known.where(~F.coalesce(F.array_contains("__cards", F.col("card_no")), F.lit(False)))
     return mismatched.select("txn_id", "ssn", F.col("card_no").alias("txn_card_no"), "card_on_file")
 
 
@@ -71,11 +69,11 @@ def orphan_transactions(transactions: DataFrame, customers: DataFrame, branches:
 def transaction_id_repeats(transactions: DataFrame) -> DataFrame:
     """Ids sent more than once, with the number of distinct versions among the copies.
 
-    Copies are first collapsed per (id, content), which shrinks repeats before the
-    per-id count; nulls compare equal in both groupings.
+    Rows are shuffled once, by id; both groupings then work within a task. Nulls
+    compare equal in both.
     """
     content = ["card_no", "txn_date", "ssn", "branch_code", "txn_type", "amount"]
-    per_version = transactions.groupBy("txn_id", *content).agg(F.count(F.lit(1)).alias("c"))
+    per_version = transactions.repartition("txn_id").groupBy("txn_id", *content).agg(F.count(F.lit(1)).alias("c"))
     per_id = per_version.groupBy("txn_id").agg(F.sum("c").cast("bigint").alias("n"),
                                                F.count(F.lit(1)).alias("n_versions"))
     return per_id.where(F.col("n") > 1)

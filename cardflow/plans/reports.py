@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.functions import exact_sum, full_name, month_name, round_total
 from cardflow.operators import binning
 from cardflow.operators.aggregates import conditional_share
-from cardflow.operators.joins import sized_broadcast
+from cardflow.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 from cardflow.operators.ranking import flag_leader, top_k
 
 HISTOGRAM_LABELS = ["Low", "Middle", "High"]
@@ -45,7 +45,7 @@ def top_customers(transactions: DataFrame, customers: DataFrame, k: int = 10) ->
     best_ssns = (totals.join(known, "ssn", "left_semi")
                  .orderBy(F.col("total").desc_nulls_last(), F.col("ssn").asc()).limit(k))
     people = customers.select("ssn", full_name("first_name", "middle_name", "last_name").alias("customer_name"))
-    candidates = people.join(F.broadcast(best_ssns), "ssn")
+    candidates = people.join(F.broadcast(best_ssns) if k <= BROADCAST_ROW_LIMIT else best_ssns, "ssn")
     order = [F.col("total").desc_nulls_last(), F.col("ssn").asc(), F.col("customer_name").asc_nulls_first()]
     ranked = top_k(candidates, order, k)
     return ranked.select("rank", "ssn", "customer_name", "total").orderBy(F.col("rank").desc())

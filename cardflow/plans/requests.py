@@ -35,24 +35,17 @@ def example_customer(customers: DataFrame, ssn: int = EXAMPLE_SSN) -> dict:
 
     ZIP and card are the smallest non-null values among the customer's rows; the
     name is the smallest (first, middle, last) among rows with all three parts.
-    One aggregate computes all three, and one row reaches the Spark driver. If
-    the customer lacks any of them (or is not on file), the smallest ssn that
-    has all three stands in, so the example requests run on any customers table.
+    One aggregate computes all three, and one row reaches the Spark driver. A
+    customer who lacks any of them is no example, and ``ValueError`` says so.
     """
     complete = (F.col("first_name").isNotNull() & F.col("middle_name").isNotNull()
                 & F.col("last_name").isNotNull())
     name = F.when(complete, F.struct("first_name", "middle_name", "last_name"))
     found = customers.where(F.col("ssn") == F.lit(ssn)).agg(
         F.min("zip").alias("zip"), F.min("card_no").alias("card"), F.min(name).alias("name")).first()
-    if found["zip"] is None or found["card"] is None or found["name"] is None:
-        usable = customers.where(F.col("ssn").isNotNull()).groupBy("ssn").agg(
-            F.min("zip").alias("zip"), F.min("card_no").alias("card"), F.min(name).alias("name"))
-        stand_in = (usable.where(F.col("zip").isNotNull() & F.col("card").isNotNull() & F.col("name").isNotNull())
-                    .agg(F.min("ssn")).first()[0])
-        if stand_in is not None and stand_in != ssn:
-            return example_customer(customers, stand_in)
-    return {"zip": found["zip"], "card": found["card"],
-            "name": tuple(found["name"]) if found["name"] is not None else None}
+    if None in (found["zip"], found["card"], found["name"]):
+        raise ValueError(f"customer {ssn} has no ZIP, card or full name on file; give the request's parameters")
+    return {"zip": found["zip"], "card": found["card"], "name": tuple(found["name"])}
 
 
 def _check_int(name: str, value, low: int, high: int) -> int:
@@ -196,7 +189,7 @@ def branch_states_with_transactions(transactions: DataFrame, branches: DataFrame
                                     state_names: DataFrame) -> DataFrame:
     """Branch states with at least one transaction, named in full where a name exists."""
     used_codes = transactions.select("branch_code").where(F.col("branch_code").isNotNull()).distinct()
-    states = (sized_broadcast(branches.select("branch_code", "state"))
+    states = (branches.select("branch_code", "state")
               .join(used_codes, "branch_code", "left_semi")
               .select("state").where(F.col("state").isNotNull()).distinct())
     names = sized_broadcast(state_names.select(F.col("state_code").alias("state"), "state_name"))

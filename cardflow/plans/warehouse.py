@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardflow.operators.aggregates import string_widths
 from cardflow.plans import reports
 from cardflow.session import join_path
-from cardflow.sources.warehouse import read_latest_version, store_table
+from cardflow.sources.warehouse import latest_version_path, read_latest_version, store_table
 
 TABLE_NAMES = ["customers", "branches", "transactions", "loans"]
 # Transactions are stored by calendar month so month requests read one folder.
@@ -21,25 +21,22 @@ def with_month_partition(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn(MONTH_PARTITION, F.date_format("txn_date", "yyyy-MM"))
 
 
-def by_month_ranges(transactions: DataFrame) -> DataFrame:
-    """Transactions with their month column, range-partitioned on (month, txn_id).
+def by_month(transactions: DataFrame) -> DataFrame:
+    """Transactions with their month column, shuffled so that each task holds few months.
 
     Written partitioned by month straight from the scan, every task would write a
     file into every month it meets, so files multiply as tasks times months
-    whenever landed files mix months. After a range shuffle each task holds one
-    contiguous slice of (month, id), one or two months at most, so the write makes
-    about one file per task plus one per month. A month with a third of all rows
-    is cut into proportionally more slices, and adaptive execution merges small
-    slices. Boundaries come from a sample, not from a pass over the data.
+    whenever landed files mix months. The rebalance hint brings a month's rows
+    together in one pass over the input, and adaptive execution splits large months.
     """
-    return with_month_partition(transactions).repartitionByRange(MONTH_PARTITION, "txn_id")
+    return with_month_partition(transactions).hint("rebalance", MONTH_PARTITION)
 
 
 def store_cleaned(spark: SparkSession, name: str, df: DataFrame, target_dir: str) -> str:
     """Replace stored table ``name`` under ``target_dir`` (a new committed version); returns its path."""
     root = join_path(target_dir, name)
     if name == "transactions":
-        return store_table(spark, by_month_ranges(df), root, [MONTH_PARTITION])
+        return store_table(spark, by_month(df), root, [MONTH_PARTITION])
     return store_table(spark, df, root)
 
 
@@ -49,6 +46,11 @@ def read_stored(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     return df.drop(MONTH_PARTITION) if MONTH_PARTITION in df.columns else df
 
 
+def is_stored(spark: SparkSession, target_dir: str) -> bool:
+    """Whether all four tables have a committed version under ``target_dir``."""
+    return all(latest_version_path(spark, join_path(target_dir, name)) for name in TABLE_NAMES)
+
+
 def run_concurrently(tasks: dict[str, callable], max_workers: int = 8) -> dict:
     """Run independent Spark jobs from several threads so small ones share the cluster."""
     with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:

@@ -26,7 +26,7 @@ from cardflow.plans.quality import VERSION_ORDER
 from cardflow.plans.warehouse import MONTH_PARTITION, with_month_partition
 from cardflow.session import join_path
 from cardflow.sources.warehouse import (attempt_bytes, batch_paths, latest_version_path, merge_into_partitions,
-                                        read_batch_log, read_partition_versions, read_path, store_version,
+                                        read_batch_log, read_partition_versions, read_path, store_table, store_version,
                                         write_batch)
 from cardflow.streaming.sources import read_landed_stream
 
@@ -53,15 +53,21 @@ TRANSACTIONS_SCHEMA = ("card_no string, txn_date date, ssn bigint, branch_code b
                        "amount decimal(18,2), txn_id bigint, ingested_at timestamp")
 
 
+# Files a batch may write into one month's folder, however many tasks it has.
+FILES_PER_MONTH = 8
+
+
 def ingest_transactions(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean newly landed transactions and append them to the stored table, exactly once.
 
     The file sink records every committed batch in its own log, so a restart
-    neither loses nor repeats rows. The table is partitioned by transaction month.
+    neither loses nor repeats rows. The table is partitioned by transaction month;
+    rows are dealt by month and a hash of their id first, so files stay few.
     """
     cleaned = clean_transactions(read_landed_stream(spark, source, max_files_per_trigger), keep_ingested=True)
-    writer = (with_month_partition(cleaned).writeStream.format("parquet").outputMode("append")
+    dealt = with_month_partition(cleaned).repartition(MONTH_PARTITION, F.pmod(F.xxhash64("txn_id"), F.lit(FILES_PER_MONTH)))
+    writer = (dealt.writeStream.format("parquet").outputMode("append")
               .partitionBy(MONTH_PARTITION).option("path", table_path))
     _run(writer, checkpoint)
     return read_path(spark, table_path).drop(MONTH_PARTITION).select(*[
@@ -245,23 +251,23 @@ def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFra
                       compact_every: int | None = None, compact_ratio: float = COMPACT_RATIO) -> DataFrame:
     """Apply customer edits as they arrive and keep the customers table current.
 
-    Each batch is validated against the customers table. Rejected edits go to a
-    log with their reasons, and accepted edits to a log of their own, so a batch
-    costs work in proportion to its size. When the accepted log reaches
+    Each batch is validated once against the customers table and stored. Rejected
+    edits go to a log with their reasons, and accepted edits to a log of their own,
+    so a batch costs work in proportion to its size. When the accepted log reaches
     ``compact_ratio`` of the stored winners' size (or every ``compact_every``
     batches, if given), it is folded into the winning edit per (ssn, field)
-    (greatest seq, newest submission time alongside) and a new customers
-    version is stored. The current table applies the winners to the loaded customers, so
-    copies, batch boundaries and restarts change nothing.
+    (greatest seq, newest submission time alongside). Every run ends by storing a
+    new version of the customers table, the winners applied to the loaded customers,
+    so copies, batch boundaries and restarts change nothing. Returns that version.
     """
     edits = read_landed_stream(spark, edits_source, max_files_per_trigger) \
         .select("seq", "ssn", "field", "new_value", "submitted_at")
     known = customers.select("ssn").where(F.col("ssn").isNotNull()).distinct()
     winners_root = join_path(root, "winners")
-    customers_root = join_path(root, "customers")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = change_plans.validate_customer_changes(batch, known)
+        checked = read_path(spark, write_batch(spark, change_plans.validate_customer_changes(batch, known),
+                                               join_path(root, "checked"), batch_id))
         write_batch(spark, checked.where(F.col("reject_reason").isNotNull()).drop("submitted_at"),
                     join_path(root, "rejected"), batch_id)
         accepted = checked.where(F.col("reject_reason").isNull()) \
@@ -269,9 +275,8 @@ def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFra
         write_batch(spark, _fold_winners(accepted), join_path(root, "accepted"), batch_id)
         if compaction_due(spark, winners_root, join_path(root, "accepted"), batch_id, compact_every,
                           compact_ratio):
-            current = read_path(spark, _commit_version(spark, edit_winners_view(spark, root, batch_id),
-                                                       winners_root, batch_id))
-            _commit_version(spark, change_plans.apply_changes(customers, current), customers_root, batch_id)
+            _commit_version(spark, edit_winners_view(spark, root, batch_id), winners_root, batch_id)
 
     _run(edits.writeStream.foreachBatch(process), checkpoint)
-    return change_plans.apply_changes(customers, edit_winners_view(spark, root))
+    current = change_plans.apply_changes(customers, edit_winners_view(spark, root))
+    return read_path(spark, store_table(spark, current, join_path(root, "customers")))

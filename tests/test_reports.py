@@ -178,13 +178,10 @@ def test_keys_exist_and_lookup_replacement(spark):
     assert sorted(out, key=str) == sorted(["Plandia", "ZZ", None], key=str)
 
 
-def test_example_customer_stand_in(spark):
-    rows = [raw_customer(5, middle_name=None), raw_customer(7, cust_zip="1234"), raw_customer(3, cust_zip=None),
-            raw_customer(9, first_name="zed")]
+def test_example_customer_is_never_swapped(spark):
+    rows = [raw_customer(5, middle_name=None), raw_customer(7, cust_zip="1234"), raw_customer(3, cust_zip=None)]
     cust = cleaning.clean_customers(customers_df(spark, rows), area_codes_df(spark))
-    # The requested customer is complete: used as it is.
-    assert requests.example_customer(cust, 9)["name"] == ("Zed", "lee", "Ames")
-    # Missing, or lacking a ZIP or a full name: the smallest complete ssn (7) stands in.
-    for ssn in (1, 3, 5):
-        assert requests.example_customer(cust, ssn) == {"zip": 1234, "card": "4000000000000001",
-                                                        "name": ("Ada", "lee", "Ames")}
+    assert requests.example_customer(cust, 7) == {"zip": 1234, "card": "4000000000000001", "name": ("Ada", "lee", "Ames")}
+    for ssn in (1, 3, 5):  # not on file, without a ZIP, without a full name
+        with pytest.raises(ValueError):
+            requests.example_customer(cust, ssn)

@@ -1,5 +1,6 @@
 """Streams: results equal the batch answer however the input is split and restarted."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.plans import changes, quality, requests
-from cardflow.plans.cleaning import clean_transactions
+from cardflow.plans.cleaning import clean_customers, clean_transactions
 from cardflow.plans.inputs import Inputs
+from cardflow.sources.warehouse import read_latest_version
 from cardflow.streaming import jobs as streams
 from conftest import data_dir
-from helpers import same_rows
+from helpers import area_codes_df, customers_df, raw_customer, same_rows
 
 
 def land_in_parts(spark, df, order_col, folder, parts):
@@ -103,6 +105,21 @@ def test_edit_stream_matches_bulk(spark, tmp_path, compact_every):
     assert same_rows(rejected, checked.where("reject_reason IS NOT NULL").drop("submitted_at"))
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_every_run_stores_the_customers_table(spark, tmp_path, files):
+    people = clean_customers(customers_df(spark, [raw_customer(1), raw_customer(2)]), area_codes_df(spark))
+    at = dt.datetime(2022, 1, 2)
+    edits = spark.createDataFrame(
+        [(1, 1, "cust_city", "Ghent", at), (2, 1, "cust_city", "Bruges", at), (3, 2, "cust_zip", "bad", at),
+         (4, 9, "cust_city", "Ghent", at)], "seq long, ssn long, field string, new_value string, submitted_at timestamp")
+    staging, _ = land_in_parts(spark, edits, "seq", str(tmp_path), files)
+    root = str(tmp_path / "state")
+    returned = streams.apply_edit_stream(spark, staging, people, root, str(tmp_path / "ck"), 1)
+    stored = read_latest_version(spark, os.path.join(root, "customers"))
+    assert {r.ssn: r.city for r in stored.collect()} == {1: "Bruges", 2: "Town"}
+    assert same_rows(returned, stored)
+
+
 def test_compaction_is_size_based(spark, tmp_path):
     from cardflow.sources.warehouse import store_version, write_batch
     base_root, log_root = str(tmp_path / "base"), str(tmp_path / "log")
