@@ -36,3 +36,19 @@ def format_percent(c) -> Column:
     """'12.34%' style text; null stays null."""
     c = _col(c)
     return F.when(c.isNotNull(), F.format_string("%.2f%%", c.cast("double")))
+
+
+def share_text(part, whole) -> Column:
+    """``part`` as a share of ``whole``, like '12.50%': the exact quotient, rounded half away from zero.
+
+    Both are decimals with two places. Null where either is null or ``whole`` is zero.
+    """
+    part, whole = _col(part), _col(whole)
+    cents = lambda c: (F.abs(c) * 100).cast("decimal(30,0)")
+    double = cents(whole) * 2
+    raised = cents(part) * 20000 + cents(whole)
+    hundredths = ((raised - raised % double) / double).cast("decimal(30,0)")
+    sign = F.when((hundredths > 0) & ((part < 0) != (whole < 0)), "-").otherwise("")
+    digits = F.lpad(hundredths.cast("string"), F.greatest(F.length(hundredths.cast("string")), F.lit(3)), F.lit("0"))
+    text = F.concat(sign, F.substring(digits, F.lit(1), F.length(digits) - 2), F.lit("."), F.right(digits, F.lit(2)), F.lit("%"))
+    return F.when(whole != 0, text)

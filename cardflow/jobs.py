@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardflow.plans import (analytics, approximate, changes, cleaning, model, quality, reports,
+from cardflow.plans import (analytics, approximate, changes, cleaning, identities, model, quality, reports,
                             requests, warehouse)
 from cardflow.plans.inputs import Inputs
 from cardflow.session import join_path, warehouse_dir
 from cardflow.sources.http_json import read_http_json
 from cardflow.sources.tables import table_path
+from cardflow.sources.views import STATE_SPENDING_SQL, register_views, run_sql
 from cardflow.sources.warehouse import read_path, store_table
 from cardflow.streaming import jobs as streams
 from cardflow.streaming.sources import stream_home
@@ -464,3 +467,58 @@ def branch_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_cohorts(Inputs(spark, source_dir).transactions)
+
+
+def card_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.card_statements(Inputs(spark, source_dir).transactions)
+
+
+def loan_approval_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Inputs(spark, source_dir)
+    return analytics.loan_approval_by_state(t.loans, t.loan_applicants, t.customers)
+
+
+def daily_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Inputs(spark, source_dir)
+    return quality.daily_landing_report(t.raw_transactions, t.transactions_with_arrival)
+
+
+def linked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identities.linked_customers(Inputs(spark, source_dir).customers)
+
+
+def masked_warehouse(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Store customers and transactions with tokens for people and cards; returns the transactions.
+
+    Runs with the same secret give the same tokens. Without one, a random secret serves this
+    run alone. The secret is never stored with the copy.
+    """
+    t = Inputs(spark, source_dir)
+    secret = secrets.token_hex(32) if secret is None else secret
+    root = join_path(target_for(spark, source_dir), "masked")
+    store_table(spark, identities.masked_customers(t.customers, secret), join_path(root, "customers"))
+    return read_path(spark, store_table(spark, identities.masked_transactions(t.transactions, secret),
+                                        join_path(root, "transactions")))
+
+
+def sql_over_warehouse(spark: SparkSession, source_dir: str, text: str | None = None, **values) -> DataFrame:
+    """Answer a SQL question over ``customers``, ``branches`` and ``transactions`` with bound ``:name`` values.
+
+    Without a question: spending by customer home state and branch state in 2022.
+    """
+    t = Inputs(spark, source_dir)
+    register_views({"customers": t.customers, "branches": t.branches, "transactions": t.transactions})
+    if text is None:
+        text, values = STATE_SPENDING_SQL, {"start": dt.date(2022, 1, 1), "end": dt.date(2022, 12, 31), **values}
+    return run_sql(spark, text, **values)
+
+
+def customer_history_update(spark: SparkSession, source_dir: str,
+                            cut=dt.datetime(2022, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Store the customer history up to ``cut``, then bring it up to date with all later edits."""
+    t = Inputs(spark, source_dir)
+    root = join_path(target_for(spark, source_dir), "updated_customer_history")
+    earlier = F.col("submitted_at") <= F.lit(cut)
+    stored = read_path(spark, store_table(spark, changes.customer_history(t.customers, t.account_edits.where(earlier)), root))
+    updated = changes.extend_customer_history(stored, t.customers, t.account_edits, t.account_edits.where(~earlier))
+    return read_path(spark, store_table(spark, updated, root))

@@ -8,10 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import exact_sum, to_date_param, utc_date
+from cardflow.functions import day_key, exact_sum, round_total, share_text, to_date_param, utc_date
 from cardflow.operators.aggregates import value_of_latest
 from cardflow.operators.joins import sized_broadcast
 from cardflow.operators.ranking import top_k, top_k_per_group
+from cardflow.operators.relational import month_key
 from cardflow.schemas import TOTAL_TYPE
 
 # Attributes whose approval rates are reported, in report order.
@@ -249,3 +250,38 @@ def customer_cohorts(transactions: DataFrame) -> DataFrame:
                           F.year("m").alias("year"), F.month("m").alias("month")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum("c").cast("bigint").alias("n"),
         exact_sum("s").alias("total"))
+
+
+def card_statements(transactions: DataFrame) -> DataFrame:
+    """Every card's monthly statement, line by line, with each line's share of the bill.
+
+    A statement is numbered in pieces, a day's range of transaction ids each. Small sums per
+    piece give its first number and the bill, so a busy card's month is spread over many tasks.
+    """
+    rows = (transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull())
+            .withColumns({"month_key": month_key(F.year("txn_date"), F.month("txn_date")),
+                          "__ids": F.floor(F.col("txn_id") / F.lit(RUNNING_CHUNK_IDS))}))
+    piece = ["card_no", "month_key", "txn_date", "__ids"]
+    statement = Window.partitionBy("card_no", "month_key")
+    earlier = statement.orderBy("txn_date", "__ids").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*piece).agg(F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__sum"))
+    sums = sums.select(*piece, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+                       round_total(F.sum("__sum").over(statement)).alias("monthly_bill"))
+    within = Window.partitionBy(*piece).orderBy(*[F.col(c).asc_nulls_first() for c in ("txn_id", "amount", "txn_type")])
+    numbered = rows.withColumn("__line", F.row_number().over(within)).join(sums, piece)
+    return numbered.select("card_no", "month_key", (F.col("__before") + F.col("__line")).alias("line_no"),
+                           day_key("txn_date").alias("day_key"), "txn_id", "txn_type", "amount", "monthly_bill",
+                           share_text("amount", "monthly_bill").alias("share_text"))
+
+
+def loan_approval_by_state(loans: DataFrame, applicants: DataFrame, customers: DataFrame) -> DataFrame:
+    """Loan approval rate per home state of the applicant; loans of unknown applicants form the null state.
+
+    Loans are summed per applicant first, so someone with very many loans costs one row in the join.
+    """
+    who = applicants.groupBy("application_id").agg(F.max("ssn").alias("ssn"))
+    per_ssn = (loans.join(who, "application_id", "left").groupBy("ssn")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Y").alias("n_approved")))
+    per_state = (per_ssn.join(home_state(customers), "ssn", "left").groupBy(F.col("state").alias("home_state"))
+                 .agg(F.sum("n").alias("n"), F.sum("n_approved").alias("n_approved")))
+    return per_state.withColumn("approval_pct", F.lit(100.0) * F.col("n_approved") / F.col("n"))

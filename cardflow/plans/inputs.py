@@ -37,6 +37,10 @@ class Inputs:
     def raw_loans(self) -> DataFrame:
         return tables.raw_loans(self.spark, self.source_dir)
 
+    @cached_property
+    def loan_applicants(self) -> DataFrame:
+        return tables.loan_applicants(self.spark, self.source_dir)
+
     @cached_property
     def area_codes(self) -> DataFrame:
         return tables.area_codes(self.spark, self.source_dir)

@@ -3,10 +3,10 @@ re-sent transaction ids and corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import is_card_number, is_email_shaped, is_formatted_phone
+from cardflow.functions import exact_sum, is_card_number, is_email_shaped, is_formatted_phone, utc_date
 from cardflow.operators.aggregates import duplicate_keys, latest_per_key
 from cardflow.operators.joins import sized_broadcast
 from cardflow.schemas import CUSTOMER_COLUMNS
@@ -105,3 +105,30 @@ def transaction_corrections(transactions_with_arrival: DataFrame) -> DataFrame:
     return per_id.where(changed).select(
         "txn_id", F.col("__first.amount").alias("first_amount"), F.col("__latest.amount").alias("latest_amount"),
         "first_ingested_at", "latest_ingested_at", "n")
+
+
+def daily_landing_report(raw_transactions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """What landed on each day: rows, ids, re-sent ids, and rows without id, date or amount.
+
+    ``transactions`` are the cleaned rows with their arrival. Days on which nothing landed
+    appear with zeros. One shuffle by id serves both the distinct ids and their first days.
+    """
+    landed = raw_transactions.groupBy(utc_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
+    ids = (transactions.repartition("txn_id").groupBy("txn_id", utc_date("ingested_at").alias("day"))
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("txn_date").isNull()).alias("no_date"),
+                F.count_if(F.col("amount").isNull()).alias("no_amount"), F.sum("amount").alias("sum"))
+           .withColumn("first_day", F.min("day").over(Window.partitionBy("txn_id"))))
+    found = ids.groupBy("day").agg(
+        F.sum("n").alias("n_with_id"), F.count(F.lit(1)).alias("n_ids"),
+        F.count_if(F.col("day") > F.col("first_day")).alias("n_resent"), F.sum("no_date").alias("n_no_date"),
+        F.sum("no_amount").alias("n_no_amount"), exact_sum("sum").alias("total"))
+    # One row per day is left here; each day also stands for the empty days up to the next one.
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.col("day"))
+    days = (landed.join(found, "day", "left").withColumn("until", until)
+            .withColumn("landed_on", F.explode(F.sequence("day", "until"))))
+    here = F.col("landed_on") == F.col("day")
+    count = lambda c: F.when(here, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast("long")
+    return days.select("landed_on", count(F.col("n_rows")).alias("n_rows"),
+                       count(F.col("n_rows") - F.coalesce("n_with_id", F.lit(0))).alias("n_no_id"),
+                       *[count(F.col(c)).alias(c) for c in ("n_ids", "n_resent", "n_no_date", "n_no_amount")],
+                       F.when(here, F.col("total")).alias("total"))

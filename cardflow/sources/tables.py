@@ -46,6 +46,11 @@ def raw_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(spark, source_dir, "loan_applications")
 
 
+def loan_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who made each loan application."""
+    return read_parquet(spark, source_dir, "loan_applicants")
+
+
 def account_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(spark, source_dir, "account_edits", schemas.ACCOUNT_EDITS)
 

@@ -30,3 +30,21 @@ WHERE card_no = :card AND txn_date >= make_date(:year, :month, 1)
   AND txn_date < add_months(make_date(:year, :month, 1), 1)
 GROUP BY card_no
 """
+
+# Spending by customer home state and branch state between two dates, over registered ``customers``,
+# ``branches`` and ``transactions``. A customer's or branch's state is that of its newest record.
+STATE_SPENDING_SQL = """
+WITH homes AS (
+  SELECT ssn, min(struct(coalesce(-unix_micros(last_updated), 9223372036854775807) AS age, state)).state AS home_state
+  FROM customers GROUP BY ssn
+), sites AS (
+  SELECT branch_code, min(struct(coalesce(-unix_micros(last_updated), 9223372036854775807) AS age, state)).state AS branch_state
+  FROM branches GROUP BY branch_code
+), spent AS (
+  SELECT ssn, branch_code, count(*) AS n, sum(amount) AS total
+  FROM transactions WHERE txn_date BETWEEN :start AND :end GROUP BY ssn, branch_code
+)
+SELECT home_state, branch_state, sum(n) AS n, CAST(sum(total) AS DECIMAL(28,2)) AS total
+FROM spent JOIN homes USING (ssn) JOIN sites USING (branch_code)
+GROUP BY home_state, branch_state
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-RAW_TABLES = ["cardholder_records", "card_transactions", "branch_records", "loan_applications",
+RAW_TABLES = ["cardholder_records", "card_transactions", "branch_records", "loan_applications", "loan_applicants",
               "account_edits", "area_codes", "state_names"]
 
 
