@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.operators.joins import sized_broadcast
 from cardflow.operators.lineage import cut
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -78,6 +79,6 @@ def mixed(documents: DataFrame, targets: dict[str, DataFrame] | None = None, bud
     rates = fitted.select(*[F.col(n).alias(f"in_{n}") for n in DIMENSIONS],
                           (F.col("weight") * F.lit(budget * total) / F.col("tokens")).alias("rate"))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return (docs.drop("rate", "copies").withColumns(key).join(rates, list(key)).drop(*key)
+    return (docs.drop("rate", "copies").withColumns(key).join(sized_broadcast(rates), list(key)).drop(*key)
             .withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
             .where("copies > 0"))
