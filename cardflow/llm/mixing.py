@@ -8,25 +8,55 @@ above one a document is repeated.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.llm.shingles import text_buffer
 from cardflow.operators.joins import sized_broadcast
 from cardflow.operators.lineage import cut
 
 DIMENSIONS = ("source", "lang", "topic")
 ROUNDS = 8
 FLATTENING = 0.5  # exponent that lifts small sources, languages and topics
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BUDGET = 0.5  # tokens to draw, as a share of all tokens
 
 
-def text_form(text: Column) -> Column:
-    """A text's form, used as its topic where a table names none: table, noise, capitals, short or prose."""
-    size = F.char_length(text)
-    without = lambda chars: size - F.char_length(F.translate(text, chars, ""))
-    return (F.when(text.isNull() | (size < 200), "short").when(without("|") * 40 > size, "table")
-            .when(without("#$%&*@") * 20 > size, "noise")
-            .when(without("ABCDEFGHIJKLMNOPQRSTUVWXYZ") * 3 > size, "capitals").otherwise("prose"))
+def _count(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many bytes of each text are in ``wanted``, a table of 256 flags."""
+    found = np.zeros(len(offsets) - 1, dtype=np.int64)
+    filled = offsets[1:] > offsets[:-1]
+    if filled.any():
+        found[filled] = np.add.reduceat(wanted[data], offsets[:-1][filled], dtype=np.int64)
+    return found
+
+
+def _flags(chars: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(chars)).astype(np.uint8)
+
+
+def _measured(texts: pa.Array) -> pa.Array:
+    data, offsets = text_buffer(texts)
+    count = lambda chars: _count(data, offsets, _flags(chars))
+    size = count(bytes(range(0x80)) + bytes(range(0xC0, 0x100)))  # every character has one such byte
+    form = np.select([size < 200, count(b"|") * 40 > size, count(b"#$%&*@") * 20 > size, count(CAPITALS) * 3 > size],
+                     ["short", "table", "noise", "capitals"], "prose")
+    return pa.StructArray.from_arrays([pa.array(count(b" \n\t") + 1), pa.array(form.tolist(), pa.string())],
+                                      names=["tokens", "form"])
+
+
+def text_measures(text: Column) -> Column:
+    """``tokens``, a text's words, at least one, and its ``form``: table, noise, capitals, short or prose.
+
+    The form serves as the topic where a table names none.
+    """
+    @F.arrow_udf("struct<tokens: long, form: string>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return _measured(texts)
+
+    return measure(text.cast("string"))
 
 
 def flattened_targets(cells: DataFrame, exponent: float = FLATTENING) -> dict[str, DataFrame]:
@@ -67,10 +97,9 @@ def mixed(documents: DataFrame, targets: dict[str, DataFrame] | None = None, bud
     Tokens are a text's words, at least one. Null sources, languages and topics form groups of their
     own. Input columns named like the added ones are replaced, except a given ``topic``, which is used.
     """
-    docs = documents if "topic" in documents.columns else documents.withColumn("topic", text_form(F.col("text")))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.char_length(text) - F.char_length(F.translate(text, " \n\t", "")) + 1
-    docs = docs.withColumns({"tokens": words.cast("long"), **{n: F.coalesce(F.col(n).cast("string"), F.lit("")) for n in ("topic",)}})
+    measures = text_measures(F.col("text"))
+    topic = F.coalesce(F.col("topic").cast("string"), F.lit("")) if "topic" in documents.columns else measures["form"]
+    docs = documents.withColumns({"tokens": measures["tokens"], "topic": topic})
     key = {f"in_{n}": F.coalesce(F.col(n).cast("string"), F.lit("")) for n in DIMENSIONS}
     cells = cut(docs.groupBy(*[c.alias(n) for n, c in key.items()]).agg(F.sum("tokens").alias("tokens"))
                 .withColumnsRenamed({f"in_{n}": n for n in DIMENSIONS}))
