@@ -10,6 +10,8 @@ import numpy as np
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 SILENT = {"script", "style", "template", "title", "noscript", "iframe", "svg", "textarea", "select", "object"}
+# What these hold is text up to their own end tag, so a "<" inside opens no tag.
+RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I) for name in ("script", "style", "title", "noscript", "iframe", "textarea")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"html", "head", "body", "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "li", "main", "menu", "nav",
@@ -70,11 +72,14 @@ def parse(html: str) -> list[Node]:
             place += 1
             node.linked += len(text) if link else 0
 
-    for tag in TAG.finditer(html):
+    while tag := TAG.search(html, at):
         say(html[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if silent:
+        if name in RAW_END and not tag[1] and not tag[3].endswith("/"):
+            end = RAW_END[name].search(html, at)
+            at = end.end() if end else len(html)
+        elif silent:
             silent = "" if tag[1] and name == silent else silent
         elif not name:
             continue
