@@ -17,24 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.boosting import BoostedTrees
-from cardflow.llm.page_layouts import page
-from cardflow.llm.page_nodes import Node, describe, parse
+from cardflow.llm.page_layouts import loose_page, page
+from cardflow.llm.page_nodes import ROOTS, Node, describe, parse
 
-TRAINING_PAGES = 500
-ROOTS = {"", "html", "head", "body"}
+TRAINING_PAGES, LOOSE_PAGES = 500, 150
 
 
-def train(pages: int = TRAINING_PAGES, seed: int = 3) -> BoostedTrees:
+def train(pages: int = TRAINING_PAGES, loose_pages: int = LOOSE_PAGES, seed: int = 3) -> BoostedTrees:
     """Learn from made-up pages whose main text is known."""
     dice = random.Random(seed)
     rows, target = [], []
-    for _ in range(pages):
-        nodes = parse(page(dice))
+    for layout in [page] * pages + [loose_page] * loose_pages:
+        nodes = parse(layout(dice))
         keep: list[int] = []
         for node in nodes:
             mark = re.search(r"keep=([01])", node.attributes)
             keep.append(int(mark[1]) if mark else keep[node.parent] if node.parent >= 0 else -1)
-        known = [i for i, value in enumerate(keep) if value >= 0]
+        known = [i for i, value in enumerate(keep) if value >= 0 and nodes[i].tag not in ROOTS]
         rows.append(describe(nodes)[0][known])
         target += [keep[i] for i in known]
     return BoostedTrees(np.vstack(rows), np.array(target, dtype=float))
@@ -53,8 +52,9 @@ def kept_blocks(nodes: list[Node], log_odds: np.ndarray, size: np.ndarray) -> li
     return keep
 
 
-def _text(nodes: list[Node], keep: list[bool]) -> str:
-    """Kept text in page order. Text after an inner block starts a new line."""
+def page_text(nodes: list[Node], log_odds: np.ndarray, size: np.ndarray) -> str:
+    """The kept blocks' text in page order. Text after an inner block starts a new line."""
+    keep = kept_blocks(nodes, log_odds, size)
     runs = sorted((place, at, text) for at, node in enumerate(nodes) if keep[at] and node.tag not in ROOTS for place, text in node.runs)
     lines, last = [], None
     for _, at, text in runs:
@@ -76,7 +76,7 @@ def main_text(html: Column, model: BoostedTrees) -> Column:
             odds = model.log_odds(np.vstack([rows for rows, _ in described]))
             at = 0
             for nodes, (_, size) in zip(parsed, described):
-                found.append(_text(nodes, kept_blocks(nodes, odds[at:at + len(nodes)], size)))
+                found.append(page_text(nodes, odds[at:at + len(nodes)], size))
                 at += len(nodes)
         return pa.array(found, pa.string())
 

@@ -58,6 +58,26 @@ def _article(dice: random.Random) -> str:
     return _closed(dice.choice(CONTENT), "".join(blocks), 1)
 
 
+def _loose_article(dice: random.Random) -> str:
+    """An article without a block around it: lines of text between which headings, lists and adverts may stand."""
+    pieces = [f"<h1 keep=1>{_words(dice, 1, 14)}</h1>"] if dice.random() < 0.6 else []
+    for at in range(dice.choice((1, 1, 2, 4))):
+        if at:
+            form = dice.random()
+            pieces.append(f"<p keep=1>{_words(dice, 1, 80)}</p>" if form < 0.5 else f"<ul keep=1><li>{_words(dice, 1, 12)}</ul>" if form < 0.65
+                          else f"<h2 keep=1>{_words(dice, 1, 6)}</h2>" if form < 0.8 else _part(dice, "advert"))
+        tag = dice.choice(("", "", "span", "b", "font", "story-text"))
+        lines = [_words(dice, 1, dice.choice((20, 80, 200))) for _ in range(dice.choice((1, 2, 5, 12)))]
+        pieces.append(dice.choice(("<br>", "<br><br>")).join(f"<{tag} keep=1>{line}</{tag}>" if tag else line for line in lines))
+    return "".join(pieces)
+
+
+def _loose_filler(dice: random.Random) -> str:
+    """A line of links or a short notice directly in the page, set off by rules."""
+    links = " | ".join(f'<a keep=0 href="/x">{_words(dice, 1, 4)}</a>' for _ in range(dice.randint(2, 9)))
+    return f"<hr>{dice.choice((links, f'<small keep=0>&copy; {_words(dice, 1, 8)}</small>'))}<hr>"
+
+
 def page(dice: random.Random) -> str:
     """A page whose blocks carry the attribute ``keep``: 1 for the main text, 0 for the rest."""
     before = [_part(dice, n) for n in ("notice", "header", "menu", "advert", "side", "form") if dice.random() < 0.45]
@@ -66,3 +86,11 @@ def page(dice: random.Random) -> str:
     for _ in range(dice.choice((0, 0, 1, 2))):
         inner = f'<div class="{dice.choice(("wrapper", "container", "page", "row"))}">{inner}</div>'
     return f"<html><head><title>{_words(dice, 1, 5)}</title></head><body>{inner}</body></html>"
+
+
+def loose_page(dice: random.Random) -> str:
+    """A page whose main text lies directly in the body. Text without a mark of its own has the body's."""
+    share = dice.choice((0, 0.4, 0.4, 0.7))
+    before, after = ["".join(_loose_filler(dice) if dice.random() < 0.3 else _part(dice, n) for n in names if dice.random() < share)
+                     for names in (("notice", "header", "menu", "advert", "side"), ("share", "comments", "form", "footer"))]
+    return f"<html><body keep=1>{before}{_loose_article(dice)}{after}</body></html>"

@@ -16,6 +16,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 BLOCKS = {"html", "head", "body", "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "li", "main", "menu", "nav",
           "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+ROOTS = {"", "html", "head", "body"}
+LOOSE = "#text"  # tag of the blocks made for text that lies directly in a root
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Tag and attribute words that pages use for each kind of part.
@@ -34,6 +36,7 @@ PARTS = {
     "heading": {"h1", "h2", "h3", "h4", "h5", "h6"},
     "list": {"ul", "ol", "li", "dl", "dt", "dd"},
     "table": {"table", "tbody", "thead", "tr", "td", "th"},
+    "loose": {LOOSE},
 }
 GROUP_OF = {word: index for index, words in enumerate(PARTS.values()) for word in words}
 ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -59,16 +62,31 @@ def _groups(tag: str, attributes: str) -> frozenset:
 
 
 def parse(html: str) -> list[Node]:
-    """Block nodes in page order; the first is the page. Unclosed and stray tags are borne as browsers bear them."""
+    """Block nodes in page order; the first is the page. Unclosed and stray tags are borne as browsers bear them.
+
+    Text directly in a root forms blocks of its own, each up to the next block tag or rule. Such a
+    block has the attributes of the inline element in which it starts.
+    """
     nodes, stack, at, place, link = [Node("", -1, 0, "", frozenset())], [0], 0, 0, 0
-    silent = ""
+    silent, loose, inline = "", 0, ""
     known: dict[tuple[str, str], frozenset] = {}
 
+    def groups_of(*key: str) -> frozenset:
+        if key not in known:
+            known[key] = _groups(*key)
+        return known[key]
+
     def say(text: str) -> None:
-        nonlocal place
+        nonlocal place, loose
         if not silent and text:
-            node = nodes[stack[-1]]
-            node.runs.append((place, unescape(text)))
+            node, said = nodes[loose or stack[-1]], unescape(text)
+            if node.tag in ROOTS:
+                if not said.strip():
+                    return
+                node = Node(LOOSE, stack[-1], len(stack), inline, groups_of(LOOSE, inline))
+                loose = len(nodes)
+                nodes.append(node)
+            node.runs.append((place, said))
             place += 1
             node.linked += len(text) if link else 0
 
@@ -89,23 +107,25 @@ def parse(html: str) -> list[Node]:
             say(" ")
         elif name not in BLOCKS:
             link = (0 if tag[1] else 1) if name == "a" else link
-            nodes[stack[-1]].marks += name not in VOID
+            loose = 0 if name == "hr" else loose
+            if name not in VOID:
+                inline = "" if tag[1] else tag[3]
+                nodes[loose or stack[-1]].marks += 1
         elif tag[1]:
+            loose, inline = 0, ""
             for height in range(len(stack) - 1, 0, -1):
                 if nodes[stack[height]].tag == name:
                     del stack[height:]
                     break
             link = 0
         else:
+            loose, inline = 0, ""
             closes = CLOSES.get(name, {"p"} if name not in ("html", "head", "body") else set())
             if nodes[stack[-1]].tag in closes | {"p"}:
                 stack.pop()
             elif name == "body" and nodes[stack[-1]].tag == "head":
                 stack.pop()
-            key = (name, tag[3])
-            if key not in known:
-                known[key] = _groups(*key)
-            nodes.append(Node(name, stack[-1], len(stack), tag[3], known[key]))
+            nodes.append(Node(name, stack[-1], len(stack), tag[3], groups_of(name, tag[3])))
             stack.append(len(nodes) - 1)
     say(html[at:])
     return nodes

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardflow.llm import (chat, decontamination, extraction, fingerprints, hosts, mixing, personal_data, similarity_join,
                           toxicity, warc)
 from cardflow.llm.chat_template import TemplateError, compile_template
-from cardflow.llm.page_nodes import parse
+from cardflow.llm.page_nodes import describe, parse
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -165,6 +165,21 @@ def test_main_text_of_unseen_layouts(spark):
     assert found[1] == "A title\nFirst & long part, with words and more words.\nNo." and found[2] == found[3] == ""
 
 
+def test_main_text_directly_in_the_page():
+    long = "A long line of the story, with words and more words, and then a few more of them."
+    menu, foot = '<div class="menu"><a href="/">Home</a> <a href="/n">News</a></div>', '<div class="footer">&copy; us</div>'
+    pages = {f"<html><body>{menu}{long}<br>{long}<br><br>{long}{foot}</body></html>": f"{long} {long} {long}",
+             f"<body>{menu}<span>{long}</span> <b>{long}</b>{foot}": f"{long} {long}",
+             f"<story-text>{long}</story-text>": long,
+             f'<body><a href="/">Home</a> | <a href="/n">News</a> | <a href="/m">More</a><hr><font size=2>{long}<br>{long}</font>{foot}': f"{long} {long}",
+             f"<body>{menu}{long}<p>{long}</p>{long} {long}{foot}": f"{long}\n{long}\n{long} {long}"}
+    model = extraction.train()
+    for html, text in pages.items():
+        nodes = parse(html)
+        rows, size = describe(nodes)
+        assert extraction.page_text(nodes, model.log_odds(rows), size) == text
+
+
 def test_a_less_than_sign_in_a_script_opens_no_tag():
     html = "<body><script>for(i=0;i<n;i++){f()}</script><style>a<b{}</STYLE ><article><p>All of it.</p></article><script>g()</script>"
     assert [text for node in parse(html) for _, text in node.runs] == ["All of it."]
