@@ -8,6 +8,8 @@ above one a document is repeated.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +20,8 @@ from cardflow.operators.joins import sized_broadcast
 from cardflow.operators.lineage import cut
 
 DIMENSIONS = ("source", "lang", "topic")
-ROUNDS = 8
+TOLERANCE = 1e-6  # largest deviation from any target, as a share of the target
+STALLED = 0.999  # targets contradict each other when four rounds leave more than this of the summed deviation
 FLATTENING = 0.5  # exponent that lifts small sources, languages and topics
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BUDGET = 0.5  # tokens to draw, as a share of all tokens
@@ -68,11 +71,22 @@ def flattened_targets(cells: DataFrame, exponent: float = FLATTENING) -> dict[st
     return targets
 
 
-def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS) -> DataFrame:
-    """``cells`` with ``weight``, fitted to every target; weights sum to one.
+def _deviation(fitted: DataFrame, names: list[str]) -> tuple[float, float]:
+    """(largest deviation from a target as a share of it, sum of all deviations)."""
+    targets = F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(n).cast("string").alias("value"), F.col(f"of_{n}").alias("target"))
+                        for n in names])
+    sums = fitted.select("weight", F.explode(targets).alias("of")).groupBy("of").agg(F.sum("weight").alias("now"))
+    off = F.abs(F.col("now") - F.col("of.target"))
+    largest, total = sums.agg(F.max(F.when(F.col("of.target") > 0, off / F.col("of.target"))), F.sum(off)).first()
+    return largest or 0.0, total or 0.0
+
+
+def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int | None = None) -> DataFrame:
+    """``cells`` with ``weight``, fitted until every target holds within ``TOLERANCE``; weights sum to one.
 
     Values without a target, or with a target of zero, get no weight. Where targets contradict
-    each other, the last one holds exactly.
+    each other, the last one holds exactly, and a warning tells how far the others are missed.
+    ``rounds`` ends the fitting earlier, after so many rounds.
     """
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for name, target in targets.items():
@@ -80,12 +94,19 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS)
         share = target.select(F.col("value").alias(name), (F.col("target") / total).alias(f"of_{name}"))
         fitted = fitted.join(share, name)
     fitted = cut(fitted)
-    for done in range(1, rounds + 1):
-        for name in targets:
-            now = F.sum("weight").over(Window.partitionBy(name))
-            fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"of_{name}") / now).otherwise(0.0))
-        if done % 4 == 0:
-            fitted = cut(fitted)  # keeps the plan short
+    done, largest, left = 0, float("inf"), float("inf")
+    while largest > TOLERANCE and (rounds is None or done < rounds):
+        for _ in range(4 if rounds is None else min(4, rounds - done)):
+            for name in targets:
+                now = F.sum("weight").over(Window.partitionBy(name))
+                fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"of_{name}") / now).otherwise(0.0))
+            done += 1
+        fitted = cut(fitted)  # keeps the plan short
+        before, (largest, left) = left, _deviation(fitted, list(targets))
+        if largest > TOLERANCE and left > STALLED * before:
+            break
+    if largest > TOLERANCE:
+        warnings.warn(f"mix targets are missed by up to {largest:.2%} after {done} rounds", RuntimeWarning, stacklevel=2)
     return fitted.drop(*[f"of_{name}" for name in targets])
 
 

@@ -135,6 +135,20 @@ def test_mix_reaches_its_targets(spark):
     assert drawn.where("copies < 1").count() == 0 and mixing.mixed(docs_frame(spark, ["x"]).where("false")).count() == 0
 
 
+def test_mix_goes_on_until_skewed_targets_hold_and_reports_contradictory_ones(spark):
+    rows = [(f"s{i}", lang, "x", (i + 1) * (99900 if lang == ("en", "de")[i % 2] else 100)) for i in range(20) for lang in ("en", "de")]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    target = lambda rows: spark.createDataFrame(rows, "value string, target double")
+    aims = {"source": target([(f"s{i}", 1.0) for i in range(20)]), "lang": target([("en", 4.0), ("de", 1.0)])}
+    fitted = mixing.raked(cells, aims).collect()
+    for i in range(20):
+        assert sum(r.weight for r in fitted if r.source == f"s{i}") == pytest.approx(0.05, rel=1e-5)
+    assert sum(r.weight for r in fitted if r.lang == "en") == pytest.approx(0.8, rel=1e-5)
+    with pytest.warns(RuntimeWarning, match="missed by up to"):
+        apart = mixing.raked(cells.where("tokens % 99900 = 0"), aims).collect()
+    assert sum(r.weight for r in apart if r.lang == "en") == pytest.approx(0.8)
+
+
 def test_archives_round_trip_even_with_archive_text_inside(spark, scratch_dir):
     forged = "x" * 1500 + "\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc"
     pages = [(1, "http://a", forged), (2, None, forged), (3, "http://é", None), (4, "u", "WARC/1.0\r\n€")]
