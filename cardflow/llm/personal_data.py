@@ -77,7 +77,7 @@ def disclosing_words(found: DataFrame, corpus: DataFrame, disclosure: float = DI
     """(value, word) pairs where the word gives the value away.
 
     ``found`` has the texts with personal data and their spans; ``corpus`` all texts. Copies
-    of a context count once, so a copied document is no evidence.
+    of a text count once everywhere, so a copied document is no evidence and hides none.
     """
     near = (found.select("text", F.explode_outer("base").alias("span")).where("span is not null")
             .select(F.xxhash64("text").alias("text_key"), F.lower("span.value").alias("value"),
@@ -88,22 +88,26 @@ def disclosing_words(found: DataFrame, corpus: DataFrame, disclosure: float = DI
         r"concat(slice(split(lower(before), '\\s+'), 2, 1000), reverse(slice(reverse(split(lower(after), '\\s+')), 2, 1000)))").alias("words"))
         .select("text_key", "value", "context", F.explode_outer(F.array_distinct("words")).alias("word")).where("word <> ''"))
     words = cut(words)
-    total = F.lit(corpus.count())
+    copies = cut(corpus.groupBy(F.xxhash64("text").alias("copied")).agg(F.count("*").alias("copies")))
+    total = F.lit(copies.count())
 
     def tells(uses: Column) -> Column:
         shared = F.log(F.col("together") * total / (F.col("with_value") * F.greatest(uses, "together")))
         own = F.log(total / F.least("with_value", total - 1))
         return (own > 0) & (shared >= disclosure * own)
 
-    together = (words.select("value", "word", "context").distinct().groupBy("value", "word")
-                .agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts))
-    contexts = near.select("value", "before", "after").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    together = (words.groupBy("value", "word").agg(F.countDistinct("text_key").alias("together"), F.countDistinct("context").alias("contexts"))
+                .where(F.col("contexts") >= min_contexts).drop("contexts"))
+    contexts = near.select("value", "text_key").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     # A word is used at least as often as it stands next to values, which rules out common words at once.
     seen = words.select("word", "text_key").distinct().groupBy("word").agg(F.count("*").alias("seen"))
     possible = cut(together.join(contexts, "value").join(seen, "word").where(tells(F.col("seen"))))
     candidates = sized_broadcast(possible.select("word").distinct())
-    uses = (corpus.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
-            .join(candidates, "word").groupBy("word").agg(F.count("*").alias("with_word")))
+    # Each of n copies counts one n-th, which spares shuffling the texts.
+    shares = corpus.join(sized_broadcast(copies.where("copies > 1")), F.xxhash64("text") == F.col("copied"), "left")
+    uses = (shares.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"),
+                          (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+            .join(candidates, "word").groupBy("word").agg(F.round(F.sum("share")).alias("with_word")))
     return possible.join(uses, "word").where(tells(F.col("with_word"))).select("value", "word")
 
 

@@ -112,6 +112,13 @@ def test_personal_data_spans_and_disclosing_words(spark):
     assert [clean[i + 5] for i in range(50)] == other
 
 
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    telling = [f"w{i} w{i * 7} the boss of zanzibar writes to joe@acme.com about item w{i * 3} w{i}" for i in range(3)]
+    other = [f"the boss of w{i} writes about item to w{i * 9}" for i in range(50)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(docs_frame(spark, telling + other + telling[:1] * 40)).collect()}
+    assert clean[1] == "w1 w7 the boss of [REMOVED] writes to [EMAIL] about item w3 w1"
+
+
 def test_toxicity_learns_words_and_their_misspellings():
     dice = random.Random(4)
     texts = [" ".join(words(dice, 80)) for _ in range(300)]
