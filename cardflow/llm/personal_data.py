@@ -1,8 +1,8 @@
 """Find and generalise personal data, and the words that give it away.
 
 Base patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers. On top,
-the corpus itself tells which words reveal a protected value: a word that keeps standing next
-to a value carries information about it even when the value is removed. The pointwise mutual
+the corpus itself tells which words reveal a protected value: a word that keeps standing in the
+same texts as a value carries information about it even when the value is removed. The pointwise mutual
 information of word and value, as a share of the value's own information, measures how much
 of it the word discloses. Words above a threshold are removed where the value occurs.
 """
@@ -25,8 +25,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 GENERAL = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[REMOVED]"}
 
-CONTEXT = 60  # characters on either side of a value in which words count as standing next to it
-MIN_CONTEXTS = 3  # different contexts a word must share with a value before it counts as evidence
+MIN_CONTEXTS = 3  # different texts a word must share with a value before it counts as evidence
 DISCLOSURE = 0.8  # share of a value's information that a word may disclose
 
 
@@ -72,43 +71,51 @@ def base_spans(text: Column) -> dict[str, Column]:
             for kind, (pattern, can, keep) in rules.items()}
 
 
+def _words_outside(text: str, base: str) -> Column:
+    """The distinct lower-case words of a text that no span of ``base``, sorted by start, touches."""
+    after = f"coalesce(get({base}, i - 1).end, 0)"
+    gaps = (f"transform(sequence(0, size({base})), i -> substring({text}, {after} + 1, "
+            f"greatest(coalesce(get({base}, i).start, char_length({text})) - {after}, 0)))")
+    words = F.split(F.lower(F.array_join(F.expr(gaps), "\0")), r"\s+")
+    return F.array_distinct(F.filter(words, lambda w: (w != "") & ~F.contains(w, F.lit("\0"))))
+
+
 def disclosing_words(found: DataFrame, corpus: DataFrame, disclosure: float = DISCLOSURE,
                      min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """(value, word) pairs where the word gives the value away.
+    """(value, word) pairs where the word, anywhere in a text with the value, gives the value away.
 
     ``found`` has the texts with personal data and their spans; ``corpus`` all texts. Copies
     of a text count once everywhere, so a copied document is no evidence and hides none.
     """
-    near = (found.select("text", F.explode_outer("base").alias("span")).where("span is not null")
-            .select(F.xxhash64("text").alias("text_key"), F.lower("span.value").alias("value"),
-                    F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))").alias("before"),
-                    F.expr(f"substring(text, span.end + 1, {CONTEXT})").alias("after")))
-    # The outermost word on either side may be cut off and doesn't count.
-    words = (near.select("text_key", "value", F.xxhash64("before", "after").alias("context"), F.expr(
-        r"concat(slice(split(lower(before), '\\s+'), 2, 1000), reverse(slice(reverse(split(lower(after), '\\s+')), 2, 1000)))").alias("words"))
-        .select("text_key", "value", "context", F.explode_outer(F.array_distinct("words")).alias("word")).where("word <> ''"))
-    words = cut(words)
     copies = cut(corpus.groupBy(F.xxhash64("text").alias("copied")).agg(F.count("*").alias("copies")))
     total = F.lit(copies.count())
 
-    def tells(uses: Column) -> Column:
-        shared = F.log(F.col("together") * total / (F.col("with_value") * F.greatest(uses, "together")))
-        own = F.log(total / F.least("with_value", total - 1))
+    def tells(together: Column, with_value: Column, with_word: Column) -> Column:
+        shared = F.log(together * total / (with_value * F.greatest(with_word, together)))
+        own = F.log(total / F.least(with_value, total - 1))
         return (own > 0) & (shared >= disclosure * own)
 
-    together = (words.groupBy("value", "word").agg(F.countDistinct("text_key").alias("together"), F.countDistinct("context").alias("contexts"))
-                .where(F.col("contexts") >= min_contexts).drop("contexts"))
-    contexts = near.select("value", "text_key").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    # A word is used at least as often as it stands next to values, which rules out common words at once.
-    seen = words.select("word", "text_key").distinct().groupBy("word").agg(F.count("*").alias("seen"))
-    possible = cut(together.join(contexts, "value").join(seen, "word").where(tells(F.col("seen"))))
-    candidates = sized_broadcast(possible.select("word").distinct())
+    held = cut(found.select(F.xxhash64("text").alias("text_key"), F.explode_outer(
+        F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("value")))
+    values = held.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value").between(min_contexts, total - 1))
+    held = cut(held.join(sized_broadcast(values), "value"))
+    # A word can share no more texts with a value than the value has, so a text's most frequent value bounds its words' uses.
+    bearing = held.groupBy("text_key").agg(F.max("with_value").alias("most"))
+    words = cut(found.withColumns({"text_key": F.xxhash64("text"), "base": F.array_sort("base")})
+                .join(sized_broadcast(bearing), "text_key")
+                .select("text_key", "most", F.explode_outer(_words_outside("text", "base")).alias("word")).where("word is not null"))
+    seen = words.groupBy("word").agg(F.count("*").alias("seen"), F.max("most").alias("most")).where(F.col("seen") >= min_contexts)
+    candidates = cut(seen.where(tells(F.col("most"), F.col("most"), F.col("seen"))).select("word"))
     # Each of n copies counts one n-th, which spares shuffling the texts.
     shares = corpus.join(sized_broadcast(copies.where("copies > 1")), F.xxhash64("text") == F.col("copied"), "left")
     uses = (shares.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"),
                           (1 / F.coalesce("copies", F.lit(1))).alias("share"))
-            .join(candidates, "word").groupBy("word").agg(F.round(F.sum("share")).alias("with_word")))
-    return possible.join(uses, "word").where(tells(F.col("with_word"))).select("value", "word")
+            .join(sized_broadcast(candidates), "word").groupBy("word").agg(F.round(F.sum("share")).alias("with_word")))
+    rare = cut(words.join(sized_broadcast(cut(uses)), "word").where(tells(F.col("most"), F.col("most"), F.col("with_word"))).drop("most"))
+    together = (rare.join(held, "text_key").where(tells(F.col("with_value"), F.col("with_value"), F.col("with_word")))
+                .groupBy("value", "word", "with_value", "with_word").agg(F.count("*").alias("together")))
+    return (together.where((F.col("together") >= min_contexts) & tells(F.col("together"), F.col("with_value"), F.col("with_word")))
+            .select("value", "word"))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:

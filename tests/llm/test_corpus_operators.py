@@ -119,6 +119,15 @@ def test_copies_do_not_hide_a_disclosing_word(spark):
     assert clean[1] == "w1 w7 the boss of [REMOVED] writes to [EMAIL] about item w3 w1"
 
 
+def test_a_word_far_from_the_value_can_give_it_away(spark):
+    filler = "the boss writes about every item of the long list that we keep here and asks you to call "
+    letters = [f"Zebulon greets w{i} {filler * 2}w{i * 7} +1 (514) 555-8389, or mail." for i in range(5)]
+    other = [f"w{i} greets {filler}w{i * 9} or mail." for i in range(50)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(docs_frame(spark, letters + other)).collect()}
+    assert clean[1] == f"[REMOVED] greets w1 {filler * 2}w7 [PHONE], or mail."
+    assert [clean[i + 5] for i in range(50)] == other
+
+
 def test_toxicity_learns_words_and_their_misspellings():
     dice = random.Random(4)
     texts = [" ".join(words(dice, 80)) for _ in range(300)]
