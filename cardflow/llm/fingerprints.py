@@ -9,11 +9,17 @@ between two fingerprints falls with the angle between the texts' term vectors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.operators.components import components
+from cardflow.operators.lineage import cut
+
 BITS = 128
-BLOCKS = 4  # tables of the search; finds every pair that differs in fewer bits than this
+AGREEING = 2  # blocks by which each table of the search is keyed
+NEAR = 10  # bits in which near copies may differ
 LANES = 0x0000000100000001  # two counters share a 64-bit sum, each good for 4 billion terms
 
 
@@ -43,7 +49,11 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
         return value
 
     found = votes.select(*keys, half("term").alias("high"), half("other").alias("low"))
-    return found.withColumn("fingerprint", F.lower(F.concat(F.lpad(F.hex("high"), 16, "0"), F.lpad(F.hex("low"), 16, "0"))))
+    return found.withColumn("fingerprint", _written(F.col("high"), F.col("low")))
+
+
+def _written(high: Column, low: Column) -> Column:
+    return F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
 
 
 def _signed(value: int) -> int:
@@ -52,28 +62,59 @@ def _signed(value: int) -> int:
 
 def likeness(high: Column, low: Column, other_high: Column, other_low: Column) -> Column:
     """Share of equal bits, 0 to 1."""
-    return 1 - (F.bit_count(high.bitwiseXOR(other_high)) + F.bit_count(low.bitwiseXOR(other_low))) / F.lit(BITS)
+    return 1 - _distance(high, low, other_high, other_low) / F.lit(BITS)
+
+
+def _distance(high: Column, low: Column, other_high: Column, other_low: Column) -> Column:
+    return F.bit_count(high.bitwiseXOR(other_high)) + F.bit_count(low.bitwiseXOR(other_low))
 
 
-def within_radius(found: DataFrame, radius: int = BLOCKS - 1) -> DataFrame:
+def _tables(found: DataFrame, radius: int) -> DataFrame:
+    """``found`` once for each table, with ``key``. Any two that differ in at most ``radius`` bits share a key.
+
+    Fingerprints are cut into ``radius`` + ``AGREEING`` blocks. So few differing bits leave at
+    least ``AGREEING`` blocks equal, and there is a table for each combination of that many blocks.
+    """
+    if not 0 <= radius <= BITS - AGREEING:
+        raise ValueError(f"radius must be from 0 to {BITS - AGREEING}")
+    edges = [BITS * i // (radius + AGREEING) for i in range(radius + AGREEING + 1)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    keys = [F.xxhash64(F.lit(number), F.col("high").bitwiseAND(F.lit(_signed(sum(chosen) >> 64))),
+                       F.col("low").bitwiseAND(F.lit(_signed(sum(chosen) & ((1 << 64) - 1)))))
+            for number, chosen in enumerate(combinations(blocks, AGREEING))]
+    return found.withColumn("key", F.explode(F.array(*keys)))
+
+
+def _near_pairs(found: DataFrame, name: str, radius: int) -> DataFrame:
+    """Pairs (a, b, distance) of different values of ``name`` whose fingerprints differ in at most ``radius`` bits."""
+    table = _tables(found.select(name, "high", "low"), radius)
+    other = table.select("key", F.col(name).alias("b"), F.col("high").alias("other_high"), F.col("low").alias("other_low"))
+    distance = _distance(F.col("high"), F.col("low"), F.col("other_high"), F.col("other_low"))
+    return (table.withColumnRenamed(name, "a").join(other, "key").where((F.col("a") < F.col("b")) & (distance <= radius))
+            .select("a", "b", distance.alias("distance")).distinct())
+
+
+def within_radius(found: DataFrame, radius: int = 3) -> DataFrame:
     """All pairs of different fingerprints (a, b, distance) that differ in at most ``radius`` bits.
 
-    Fingerprints are cut into four blocks of 32 bits. Two that differ in at most three bits
-    agree in a whole block, so a table for each block, keyed by that block's value, holds
-    them side by side. Equal fingerprints are looked up once; join the result back to the
-    texts by fingerprint.
+    Equal fingerprints are looked up once; join the result back to the texts by fingerprint.
+    """
+    return _near_pairs(found.select("fingerprint", "high", "low").distinct(), "fingerprint", radius)
+
+
+def near_classes(found: DataFrame, radius: int = NEAR) -> DataFrame:
+    """Each different fingerprint with its ``near_class``: the smallest one reached by steps of at most ``radius`` bits.
+
+    First each fingerprint is compared with one other per table, which joins most of a large
+    group. Only fingerprints of groups that are still apart are then compared in pairs.
     """
-    if not 0 <= radius < BLOCKS:
-        raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
-    low_bits = F.lit(0xFFFFFFFF)
-    distinct = found.select("fingerprint", "high", "low").distinct()
-    blocks = F.array(*[F.struct(F.lit(i).alias("table"), value.alias("value")) for i, value in enumerate([
-        F.shiftrightunsigned("high", 32), F.col("high").bitwiseAND(low_bits),
-        F.shiftrightunsigned("low", 32), F.col("low").bitwiseAND(low_bits)])])
-    table = distinct.select("*", F.explode(blocks).alias("block"))
-    other = table.select("block", *[F.col(c).alias(f"other_{c}") for c in ("fingerprint", "high", "low")])
-    distance = (F.bit_count(F.col("high").bitwiseXOR(F.col("other_high")))
-                + F.bit_count(F.col("low").bitwiseXOR(F.col("other_low"))))
-    return (table.join(other, "block").where("fingerprint < other_fingerprint")
-            .select(F.col("fingerprint").alias("a"), F.col("other_fingerprint").alias("b"), distance.alias("distance"))
-            .where(F.col("distance") <= radius).distinct())
+    points = cut(found.select("high", "low").distinct())
+    head = F.min(F.struct("high", "low")).over(Window.partitionBy("key"))
+    steps = (_tables(points, radius).withColumn("head", head)
+             .where(_distance(F.col("high"), F.col("low"), F.col("head.high"), F.col("head.low")).between(1, radius))
+             .select("high", "low", "head").distinct())
+    groups = components(steps.select(_written(F.col("high"), F.col("low")).alias("a"), _written(F.col("head.high"), F.col("head.low")).alias("b")))
+    grouped = cut(points.withColumn("node", _written(F.col("high"), F.col("low"))).join(groups, "node", "left")
+                  .select(F.col("node").alias("fingerprint"), "high", "low", F.coalesce("label", "node").alias("group")))
+    merged = components(_near_pairs(grouped, "group", radius)).withColumnsRenamed({"node": "group"})
+    return grouped.join(merged, "group", "left").select("fingerprint", F.coalesce("label", "group").alias("near_class"))

@@ -100,6 +100,25 @@ def test_fingerprints_are_equal_for_equal_texts_and_found_within_the_radius(spar
                    for a in made for b in made if a < b and (a ^ b).bit_count() <= 3}
 
 
+def test_near_classes_and_pairs_match_comparing_all_fingerprints(spark):
+    dice = random.Random(5)
+    made = {dice.getrandbits(128) for _ in range(30)}
+    for value in list(made)[:10]:
+        for _ in range(12):
+            value ^= sum(1 << bit for bit in dice.sample(range(128), dice.randint(4, 13)))
+            made.add(value)
+    made = sorted(made)
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    frame = spark.createDataFrame([(f"{v:032x}", signed(v >> 64), signed(v & ((1 << 64) - 1))) for v in made], "fingerprint string, high long, low long")
+    pairs = {(a, b) for a in made for b in made if a < b and (a ^ b).bit_count() <= 10}
+    assert {(int(r.a, 16), int(r.b, 16)) for r in fingerprints.within_radius(frame, 10).collect()} == pairs
+    label = {v: v for v in made}
+    for _ in made:
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    assert {int(r.fingerprint, 16): int(r.near_class, 16) for r in fingerprints.near_classes(frame).collect()} == label
+
+
 def test_personal_data_spans_and_disclosing_words(spark):
     texts = ["mail a.b@c.de or +1 (514) 555-8389, 10.0.0.256 and 10.0.0.25", "card 4111 1111-1111 1111 not 4111111111111112", None, "",
              "x" * 30000 + "@", "\U0001f600 q@r.st"]
