@@ -11,21 +11,30 @@ from cardflow.operators.lineage import cut
 def components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (a, b) with the smallest node it can reach: (node, label).
 
-    Each pass gives a node the smallest label among its neighbours, then follows labels
-    once more, so the number of passes grows with the logarithm of the longest chain. No
-    node's neighbours are ever gathered: a pass is one aggregate and two joins.
+    Links are kept as (node, label) with the larger end first. Each pass rewires them twice:
+    a node moves on to the smallest label of its label, then all labels of a node are tied
+    to the smallest of them. Every component ends as a star around its smallest node. The number
+    of passes grows with the logarithm of a component's size (a chain of 10,000 in any order takes
+    about 15), links never multiply, and no node's neighbours are ever gathered.
     """
-    both = cut(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = cut(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                 .select("node", F.least("node", "near").alias("label")))
+    wired = cut(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label"))
+                .where("a <> b").distinct())
+    state = _digest(wired)
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
-        nearer = (labels.join(near, "node")
-                  .select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
-        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        moved = cut(nearer.join(ahead, "label", "left")
-                    .select("node", "old", F.least("label", "next").alias("label")))
-        labels = moved.select("node", "label")
-        if moved.where("label < old").isEmpty():
-            return labels
+        ahead = _lowest(wired).select(F.col("node").alias("label"), "low")
+        moved = wired.join(ahead, "label", "left").select("node", F.coalesce("low", "label").alias("label")).distinct()
+        tied = moved.join(_lowest(moved), "node")
+        wired = cut(tied.select("node", F.col("low").alias("label"))
+                    .union(tied.where("label <> low").select("label", "low")).distinct())
+        before, state = state, _digest(wired)
+        if state == before:
+            return wired.union(wired.select("label", "label").distinct())
+
+
+def _lowest(wired: DataFrame) -> DataFrame:
+    return wired.groupBy("node").agg(F.min("label").alias("low"))
+
+
+def _digest(wired: DataFrame) -> tuple:
+    """Equal for equal link tables, whatever the order of their rows."""
+    return tuple(wired.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "label")), F.bit_xor(F.xxhash64("label", "node"))).first())
