@@ -1,13 +1,14 @@
 """Runnable corpus jobs: each takes a Spark session and a source folder and returns a DataFrame.
 
-A source folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as Parquet.
+A source folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.llm import decontamination, extraction, mixing, personal_data, similarity_join, toxicity
+from cardflow.llm import (decontamination, extraction, mixing, personal_data, similarity_join, toxicity,
+                          vector_groups)
 from cardflow.sources.tables import read_parquet
 
 
@@ -40,3 +41,8 @@ def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return extraction.extracted_pages(read_parquet(spark, source_dir, "pages"))
+
+
+def near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is 0.9 or more."""
+    return vector_groups.near_vectors(read_parquet(spark, source_dir, "embeddings"))
