@@ -9,17 +9,20 @@ between two fingerprints falls with the angle between the texts' term vectors.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.components import components
 from cardflow.operators.lineage import cut
 
 BITS = 128
-AGREEING = 2  # blocks by which each table of the search is keyed
 NEAR = 10  # bits in which near copies may differ
+STRANGERS = 200  # comparisons that cost as much as one more row in a table
+FIRST_TABLES = 6  # tables that are enough to join most of a large group
+LARGE = 1000  # members of a group that is no longer compared with itself
 LANES = 0x0000000100000001  # two counters share a 64-bit sum, each good for 4 billion terms
 
 
@@ -69,29 +72,46 @@ def _distance(high: Column, low: Column, other_high: Column, other_low: Column)
     return F.bit_count(high.bitwiseXOR(other_high)) + F.bit_count(low.bitwiseXOR(other_low))
 
 
-def _tables(found: DataFrame, radius: int) -> DataFrame:
-    """``found`` once for each table, with ``key``. Any two that differ in at most ``radius`` bits share a key.
+def block_tables(radius: int, rows: int) -> list[int]:
+    """Bit masks of the tables that a search among ``rows`` fingerprints needs to be complete.
 
-    Fingerprints are cut into ``radius`` + ``AGREEING`` blocks. So few differing bits leave at
-    least ``AGREEING`` blocks equal, and there is a table for each combination of that many blocks.
+    The bits are cut into blocks, and the blocks dealt into groups. Up to ``radius`` differing bits touch at most so many
+    blocks. The others outnumber the groups by so much that some group keeps ``agreeing`` blocks untouched, and there is
+    a table for each such choice within a group. More tables allow longer keys, which fewer unrelated
+    fingerprints share, so the cheapest cut depends on the number of rows.
     """
-    if not 0 <= radius <= BITS - AGREEING:
-        raise ValueError(f"radius must be from 0 to {BITS - AGREEING}")
-    edges = [BITS * i // (radius + AGREEING) for i in range(radius + AGREEING + 1)]
+    if not 0 <= radius < BITS:
+        raise ValueError(f"radius must be from 0 to {BITS - 1}")
+    cuts = []
+    for agreeing in range(1, 5):
+        for count in range(radius + agreeing, BITS + 1):
+            groups = (count - radius - 1) // (agreeing - 1) if agreeing > 1 else count
+            if agreeing == 1 and count > radius + 1:
+                break
+            sizes = [len(range(first, count, groups)) for first in range(groups)]
+            tables = sum(math.comb(size, agreeing) for size in sizes)
+            cuts.append((tables * (STRANGERS + rows / 2 ** (BITS * agreeing // count)), agreeing, count, groups))
+    _, agreeing, count, groups = min(cuts)
+    edges = [BITS * i // count for i in range(count + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    keys = [F.xxhash64(F.lit(number), F.col("high").bitwiseAND(F.lit(_signed(sum(chosen) >> 64))),
-                       F.col("low").bitwiseAND(F.lit(_signed(sum(chosen) & ((1 << 64) - 1)))))
-            for number, chosen in enumerate(combinations(blocks, AGREEING))]
+    return [sum(chosen) for first in range(groups) for chosen in combinations(blocks[first::groups], agreeing)]
+
+
+def _keyed(found: DataFrame, masks: list[int]) -> DataFrame:
+    """``found`` once for each table, with ``key``, equal for fingerprints that agree in the table's bits."""
+    keys = [F.xxhash64(F.lit(number), F.col("high").bitwiseAND(F.lit(_signed(mask >> 64))),
+                       F.col("low").bitwiseAND(F.lit(_signed(mask & ((1 << 64) - 1)))))
+            for number, mask in enumerate(masks)]
     return found.withColumn("key", F.explode(F.array(*keys)))
 
 
-def _near_pairs(found: DataFrame, name: str, radius: int) -> DataFrame:
-    """Pairs (a, b, distance) of different values of ``name`` whose fingerprints differ in at most ``radius`` bits."""
-    table = _tables(found.select(name, "high", "low"), radius)
-    other = table.select("key", F.col(name).alias("b"), F.col("high").alias("other_high"), F.col("low").alias("other_low"))
+def _near_pairs(left: DataFrame, right: DataFrame, name: str, radius: int) -> DataFrame:
+    """Pairs (a, b, distance) of different values of ``name`` that share a key and differ in at most ``radius`` bits."""
+    other = right.select("key", F.col(name).alias("b"), F.col("high").alias("other_high"), F.col("low").alias("other_low"))
     distance = _distance(F.col("high"), F.col("low"), F.col("other_high"), F.col("other_low"))
-    return (table.withColumnRenamed(name, "a").join(other, "key").where((F.col("a") < F.col("b")) & (distance <= radius))
-            .select("a", "b", distance.alias("distance")).distinct())
+    return (left.select("key", F.col(name).alias("a"), "high", "low").join(other, "key")
+            .where((F.col("a") != F.col("b")) & (distance <= radius))
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min(distance).alias("distance")))
 
 
 def within_radius(found: DataFrame, radius: int = 3) -> DataFrame:
@@ -99,22 +119,38 @@ def within_radius(found: DataFrame, radius: int = 3) -> DataFrame:
 
     Equal fingerprints are looked up once; join the result back to the texts by fingerprint.
     """
-    return _near_pairs(found.select("fingerprint", "high", "low").distinct(), "fingerprint", radius)
+    points = cut(found.select("fingerprint", "high", "low").distinct())
+    table = _keyed(points, block_tables(radius, points.count()))
+    return _near_pairs(table, table, "fingerprint", radius)
 
 
 def near_classes(found: DataFrame, radius: int = NEAR) -> DataFrame:
     """Each different fingerprint with its ``near_class``: the smallest one reached by steps of at most ``radius`` bits.
 
-    First each fingerprint is compared with one other per table, which joins most of a large
-    group. Only fingerprints of groups that are still apart are then compared in pairs.
+    First each fingerprint is compared with one other per key in a few tables, which joins most of a large group.
+    Then all tables are searched for links between different groups. Members of large groups are compared with
+    everything but large groups, and with other large groups only where both have a key in common.
     """
     points = cut(found.select("high", "low").distinct())
-    head = F.min(F.struct("high", "low")).over(Window.partitionBy("key"))
-    steps = (_tables(points, radius).withColumn("head", head)
+    masks = block_tables(radius, points.count())
+    few = _keyed(points, masks[::max(1, len(masks) // FIRST_TABLES)])
+    heads = few.groupBy("key").agg(F.min(F.struct("high", "low")).alias("head"), F.count("*").alias("rows")).where("rows > 1")
+    steps = (few.join(heads, "key")
              .where(_distance(F.col("high"), F.col("low"), F.col("head.high"), F.col("head.low")).between(1, radius))
-             .select("high", "low", "head").distinct())
-    groups = components(steps.select(_written(F.col("high"), F.col("low")).alias("a"), _written(F.col("head.high"), F.col("head.low")).alias("b")))
-    grouped = cut(points.withColumn("node", _written(F.col("high"), F.col("low"))).join(groups, "node", "left")
-                  .select(F.col("node").alias("fingerprint"), "high", "low", F.coalesce("label", "node").alias("group")))
-    merged = components(_near_pairs(grouped, "group", radius)).withColumnsRenamed({"node": "group"})
-    return grouped.join(merged, "group", "left").select("fingerprint", F.coalesce("label", "group").alias("near_class"))
+             .select(F.struct("high", "low").alias("a"), F.col("head").alias("b")).distinct())
+    groups = components(steps)
+    sizes = groups.groupBy("label").agg((F.count("*") > LARGE).alias("large"))
+    known = groups.join(sizes, "label").select(F.col("node.high").alias("high"), F.col("node.low").alias("low"), "label", "large")
+    grouped = cut(points.join(known, ["high", "low"], "left")
+                  .select("high", "low", F.coalesce("label", F.struct("high", "low")).alias("label"), F.coalesce("large", F.lit(False)).alias("large"))
+                  .withColumn("group", F.xxhash64("label.high", "label.low")))
+    table = _keyed(grouped.select("high", "low", "group", "large"), masks)
+    large = table.where("large")
+    shared = large.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("key")
+    disputed = cut(large.join(shared, "key"))
+    links = _near_pairs(table.where("not large"), table, "group", radius).union(_near_pairs(disputed, disputed, "group", radius))
+    merged = components(links.select("a", "b")).withColumnsRenamed({"node": "group", "label": "joined"})
+    classes = grouped.join(merged, "group", "left").withColumn("joined", F.coalesce("joined", "group"))
+    names = classes.groupBy("joined").agg(F.min(_written(F.col("high"), F.col("low"))).alias("near_class"))
+    return (classes.join(names, "joined")
+            .select(_written(F.col("high"), F.col("low")).alias("fingerprint"), "near_class"))

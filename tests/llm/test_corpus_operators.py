@@ -119,6 +119,40 @@ def test_near_classes_and_pairs_match_comparing_all_fingerprints(spark):
     assert {int(r.fingerprint, 16): int(r.near_class, 16) for r in fingerprints.near_classes(frame).collect()} == label
 
 
+@pytest.mark.parametrize("radius", [0, 3, 10, 40, 127])
+@pytest.mark.parametrize("rows", [0, 10_000, 10**8, 10**11])
+def test_tables_miss_no_fingerprint_within_the_radius(radius, rows):
+    dice = random.Random(6)
+    masks = fingerprints.block_tables(radius, rows)
+    for _ in range(200):
+        flipped = sum(1 << bit for bit in dice.sample(range(128), radius))
+        assert any(not flipped & mask for mask in masks)
+
+
+def test_large_groups_of_near_copies_are_joined_and_linked(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "LARGE", 20)
+    dice = random.Random(7)
+    near = lambda value, most: value ^ sum(1 << bit for bit in dice.sample(range(128), dice.randint(1, most)))
+    first, second, third = (dice.getrandbits(127) for _ in range(3))
+    chain = [second]
+    for _ in range(6):
+        chain.append(near(chain[-1], 9))
+    made = {near(first, 4) for _ in range(2500)} | {near(second, 4) for _ in range(300)} | {near(chain[-1], 4) for _ in range(300)}
+    made = sorted(made | set(chain) | {third, near(third, 9)})
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    frame = spark.createDataFrame([(signed(v >> 64), signed(v & ((1 << 64) - 1))) for v in made], "high long, low long")
+    label = {}
+    for value in made:  # smallest first, so each search labels a whole class
+        open_ends = [] if value in label else [value]
+        while open_ends:
+            at = open_ends.pop()
+            label[at] = value
+            open_ends += [v for v in made if v not in label and (v ^ at).bit_count() <= 10]
+            label.update(dict.fromkeys(open_ends, value))
+    found = {int(r.fingerprint, 16): int(r.near_class, 16) for r in fingerprints.near_classes(frame).collect()}
+    assert found == label
+
+
 def test_personal_data_spans_and_disclosing_words(spark):
     texts = ["mail a.b@c.de or +1 (514) 555-8389, 10.0.0.256 and 10.0.0.25", "card 4111 1111-1111 1111 not 4111111111111112", None, "",
              "x" * 30000 + "@", "\U0001f600 q@r.st"]
