@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-SILENT = {"script", "style", "template", "title", "noscript", "iframe", "svg", "textarea", "select", "object"}
+# A quote that nothing closes ends with the tag. So every tag before the page's last ">" matches, and none is read twice.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?:[\"'][^>]*)?+)>", re.S)
+SILENT = {"script", "style", "template", "title", "noscript", "iframe", "svg", "textarea", "select", "object", "button"}
 # What these hold is text up to their own end tag, so a "<" inside opens no tag.
 RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I) for name in ("script", "style", "title", "noscript", "iframe", "textarea")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -90,10 +92,14 @@ def parse(html: str) -> list[Node]:
             place += 1
             node.linked += len(text) if link else 0
 
-    while tag := TAG.search(html, at):
+    last = html.rfind(">") + 1
+    opened: Counter = Counter()
+    while tag := TAG.search(html, at, last):
         say(html[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(html)
         if name in RAW_END and not tag[1] and not tag[3].endswith("/"):
             end = RAW_END[name].search(html, at)
             at = end.end() if end else len(html)
@@ -113,20 +119,20 @@ def parse(html: str) -> list[Node]:
                 nodes[loose or stack[-1]].marks += 1
         elif tag[1]:
             loose, inline = 0, ""
-            for height in range(len(stack) - 1, 0, -1):
-                if nodes[stack[height]].tag == name:
-                    del stack[height:]
+            while opened[name]:
+                closed = nodes[stack.pop()].tag
+                opened[closed] -= 1
+                if closed == name:
                     break
             link = 0
         else:
             loose, inline = 0, ""
             closes = CLOSES.get(name, {"p"} if name not in ("html", "head", "body") else set())
-            if nodes[stack[-1]].tag in closes | {"p"}:
-                stack.pop()
-            elif name == "body" and nodes[stack[-1]].tag == "head":
-                stack.pop()
+            if nodes[stack[-1]].tag in closes | {"p"} or (name == "body" and nodes[stack[-1]].tag == "head"):
+                opened[nodes[stack.pop()].tag] -= 1
             nodes.append(Node(name, stack[-1], len(stack), tag[3], groups_of(name, tag[3])))
             stack.append(len(nodes) - 1)
+            opened[name] += 1
     say(html[at:])
     return nodes
 
