@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cardflow.operators.lineage import cut
 
 DAMPING = 0.85
-PASSES = 10
+SETTLED = 1e-4  # share of all rank that may still be on its way when the search stops
+PASSES_PER_CUT = 5
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,20 +46,25 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def _propagated(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank: (kind, host, rank), for each kind of seed over its own links (kind, host, to)."""
+    """Personalised PageRank: (kind, host, rank), for each kind of seed over its own links (kind, host, to).
+
+    Each pass sends on only the rank that arrived in the pass before, until all but ``SETTLED`` of it is placed.
+    """
     degree = links.groupBy("kind", "host").agg(F.count("*").alias("degree"))
     edges = cut(links.join(degree, ["kind", "host"]))
     start = cut(seeds.join(seeds.groupBy("kind").agg(F.sum("weight").alias("total")), "kind")
                 .select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")))
-    base = start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
-    ranks = start
-    for done in range(1, PASSES + 1):
-        passed = (edges.join(ranks, ["kind", "host"])
-                  .select("kind", F.col("to").alias("host"), (F.col("rank") * DAMPING / F.col("degree")).alias("rank")))
-        ranks = base.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if done % 5 == 0:
-            ranks = cut(ranks)
-    return ranks
+    ranks = start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank")).withColumn("fresh", F.col("rank"))
+    while True:
+        for _ in range(PASSES_PER_CUT):
+            passed = (edges.join(ranks.where("fresh > 0"), ["kind", "host"])
+                      .select("kind", F.col("to").alias("host"), (F.col("fresh") * DAMPING / F.col("degree")).alias("rank")))
+            ranks = (ranks.withColumn("fresh", F.lit(0.0)).union(passed.withColumn("fresh", F.col("rank")))
+                     .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh")))
+        ranks = cut(ranks)
+        moving = ranks.groupBy("kind").agg(F.sum("fresh").alias("fresh")).agg(F.max("fresh")).first()[0] or 0.0
+        if moving * DAMPING / (1 - DAMPING) < SETTLED:
+            return ranks.drop("fresh")
 
 
 def judged_pages(pages: DataFrame, rules: dict[str, str], threshold: float = 1.0) -> DataFrame:
