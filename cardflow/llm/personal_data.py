@@ -27,6 +27,7 @@ GENERAL = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]
 
 MIN_CONTEXTS = 3  # different texts a word must share with a value before it counts as evidence
 DISCLOSURE = 0.8  # share of a value's information that a word may disclose
+REVEALED, REVEALS = "text that reveals", "revealing words"  # columns of one join
 
 
 def _digits(value: Column) -> Column:
@@ -132,19 +133,24 @@ def personal_data(documents: DataFrame) -> DataFrame:
     pairs = cut(disclosing_words(found, documents.select("text")))  # counted and joined below
     revealed = (found.select(F.xxhash64("text").alias("text_key"), F.explode_outer("base.value").alias("value"))
                 .withColumn("value", F.lower("value")).join(sized_broadcast(pairs), "value")
-                .groupBy("text_key").agg(F.sort_array(F.collect_set("word")).alias("words")))
+                .groupBy("text_key").agg(F.sort_array(F.collect_set("word")).alias("words"))
+                .withColumnRenamed("text_key", REVEALED))
     literal = F.transform("words", lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     pattern = F.concat(F.lit(r"(?iu)(?<!\S)(?:"), F.array_join(literal, "|"), F.lit(r")(?!\S)"))
-    joined = located.join(sized_broadcast(revealed.select("text_key", pattern.alias("reveals"))),
-                          F.xxhash64(located["text"]) == F.col("text_key"), "left")
-    terms = F.when(F.col("reveals").isNotNull(), spans("term", text, F.col("reveals"), lambda v: F.lit(True)))
+    joined = located.join(sized_broadcast(revealed.select(REVEALED, pattern.alias(REVEALS))),
+                          F.xxhash64(located["text"]) == F.col(REVEALED), "left")
+    terms = F.when(F.col(REVEALS).isNotNull(), spans("term", text, F.col(REVEALS), lambda v: F.lit(True)))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    return joined.withColumn("term", F.coalesce(terms, none)).drop("text_key", "reveals")
+    return joined.withColumn("term", F.coalesce(terms, none)).drop(REVEALED, REVEALS)
 
 
 def sanitised(documents: DataFrame) -> DataFrame:
-    """The documents with every span replaced by a general label, longest first where spans overlap."""
-    located = personal_data(documents)
+    """The documents with every span replaced by a general label, longest first where spans overlap.
+
+    All columns but ``text`` are returned as they are, whatever their names.
+    """
+    others = [c for c in documents.columns if c != "text"]
+    located = personal_data(documents.select("text", *[documents[c].alias(f"given {i}") for i, c in enumerate(others)]))
     every = F.array_sort(F.concat("email", "ip", "card", "phone", "term"))
     labels = F.create_map(*[F.lit(x) for pair in GENERAL.items() for x in pair])
 
@@ -157,8 +163,8 @@ def sanitised(documents: DataFrame) -> DataFrame:
 
     clean = F.aggregate(every, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
-    return (located.withColumn("text", F.when(F.size(every) > 0, clean).otherwise(F.col("text")))
-            .select(*documents.columns))
+    text = F.when(F.size(every) > 0, clean).otherwise(F.col("text")).alias("text")
+    return located.select(*[text if c == "text" else F.col(f"`given {others.index(c)}`").alias(c) for c in documents.columns])
 
 
 def spans_text(*kinds: str) -> Column:

@@ -286,3 +286,35 @@ def test_templates_fold_constants_and_reject_anything_else():
     for source in ("{{ x.__class__() }}", "{% import os %}", "{% for a in b %}", "{{ x | unknown }}"):
         with pytest.raises(TemplateError):
             compile_template(source, {})
+
+
+@pytest.mark.parametrize("damage", ["<a ", "<!", "<!--", "<a '", "<a \"'", "<p title=\"", "</p ", "<script ", "<div></p>"])
+def test_damaged_pages_are_read_once(damage):
+    import time
+    started = time.time()
+    nodes = parse("<p>before</p>" + damage * (1_000_000 // len(damage)) + "<p>after</p>")
+    assert time.time() - started < 20
+    assert any("before" in text for node in nodes for _, text in node.runs)
+
+
+def test_text_of_buttons_and_open_comments_is_silent():
+    said = lambda html: [text for node in parse(html) for _, text in node.runs]
+    assert said("<p>one<button class=x>press <b>me</b></button> two</p>") == ["one", " two"]
+    assert said("<p>one</p><!-- two <b> three") == ["one"]
+    assert said("<p>one</p> 1 < 2 <a href='x") == ["one", " 1 < 2 <a href='x"]
+
+
+def test_sanitised_keeps_columns_of_any_name(spark):
+    rows = [("write to joe@acme.com", "joe@acme.com", "k", 5)]
+    docs = spark.createDataFrame(rows, "text string, email string, text_key string, term int")
+    assert [tuple(r) for r in personal_data.sanitised(docs).collect()] == [("write to [EMAIL]", "joe@acme.com", "k", 5)]
+    assert personal_data.personal_data(docs.select("text", "text_key")).first().text_key == "k"
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://h{i}.net/", f"<a href='http://h{i + 1}.net/x'>next</a>") for i in range(25)] + [(25, "http://h25.net/", None)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r for r in hosts.judged_pages(frame, {"h25.net/": "block"}).collect()}
+    for i, row in found.items():
+        assert row.distrust == pytest.approx(0.15 * 0.85 ** (25 - i), abs=1e-4)
+        assert row.verdict == "block"
