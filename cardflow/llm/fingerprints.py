@@ -21,7 +21,6 @@ from cardflow.operators.lineage import cut
 BITS = 128
 NEAR = 10  # bits in which near copies may differ
 STRANGERS = 200  # comparisons that cost as much as one more row in a table
-FIRST_TABLES = 6  # tables that are enough to join most of a large group
 LARGE = 1000  # members of a group that is no longer compared with itself
 LANES = 0x0000000100000001  # two counters share a 64-bit sum, each good for 4 billion terms
 
@@ -127,17 +126,19 @@ def within_radius(found: DataFrame, radius: int = 3) -> DataFrame:
 def near_classes(found: DataFrame, radius: int = NEAR) -> DataFrame:
     """Each different fingerprint with its ``near_class``: the smallest one reached by steps of at most ``radius`` bits.
 
-    First each fingerprint is compared with one other per key in a few tables, which joins most of a large group.
+    First each fingerprint is compared with one other per key, drawn at random, which joins most of a group. Keys twice
+    as long serve here, as few strangers share them.
     Then all tables are searched for links between different groups. Members of large groups are compared with
     everything but large groups, and with other large groups only where both have a key in common.
     """
     points = cut(found.select("high", "low").distinct())
     masks = block_tables(radius, points.count())
-    few = _keyed(points, masks[::max(1, len(masks) // FIRST_TABLES)])
-    heads = few.groupBy("key").agg(F.min(F.struct("high", "low")).alias("head"), F.count("*").alias("rows")).where("rows > 1")
-    steps = (few.join(heads, "key")
+    every = _keyed(points, [one | other for one, other in zip(masks, masks[1:] + masks[:1])])
+    drawn = F.min(F.struct(F.xxhash64("key", "high", "low").alias("draw"), "high", "low"))
+    heads = every.groupBy("key").agg(drawn.alias("head"), F.count("*").alias("rows")).where("rows > 1")
+    steps = (every.join(heads, "key")
              .where(_distance(F.col("high"), F.col("low"), F.col("head.high"), F.col("head.low")).between(1, radius))
-             .select(F.struct("high", "low").alias("a"), F.col("head").alias("b")).distinct())
+             .select(F.struct("high", "low").alias("a"), F.struct("head.high", "head.low").alias("b")).distinct())
     groups = components(steps)
     sizes = groups.groupBy("label").agg((F.count("*") > LARGE).alias("large"))
     known = groups.join(sizes, "label").select(F.col("node.high").alias("high"), F.col("node.low").alias("low"), "label", "large")
