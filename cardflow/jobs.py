@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.plans import (analytics, approximate, changes, cleaning, identities, model, quality, reports,
-                            requests, warehouse)
+                            requests, sequences, timelines, warehouse)
 from cardflow.plans.inputs import Inputs
 from cardflow.session import join_path, warehouse_dir
 from cardflow.sources.http_json import read_http_json
@@ -522,3 +522,48 @@ def customer_history_update(spark: SparkSession, source_dir: str,
     stored = read_path(spark, store_table(spark, changes.customer_history(t.customers, t.account_edits.where(earlier)), root))
     updated = changes.extend_customer_history(stored, t.customers, t.account_edits, t.account_edits.where(~earlier))
     return read_path(spark, store_table(spark, updated, root))
+
+
+# ---------------------------------------------------------------- what was true when
+
+def transaction_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transaction with its customer's details as they were on its day."""
+    t = Inputs(spark, source_dir)
+    history = changes.customer_history(quality.customer_latest_records(t.customers), t.account_edits)
+    return timelines.transaction_customer_versions(t.transactions, history)
+
+
+def shared_identity_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When two customers held the same card number or phone at the same time."""
+    t = Inputs(spark, source_dir)
+    return timelines.shared_identity_periods(changes.customer_history(t.customers, t.account_edits))
+
+
+def similar_customers(spark: SparkSession, source_dir: str, edits: int = 2) -> DataFrame:
+    return identities.similar_customers(Inputs(spark, source_dir).customers, edits)
+
+
+def card_bursts(spark: SparkSession, source_dir: str, quiet_days: int = 7) -> DataFrame:
+    return timelines.card_bursts(Inputs(spark, source_dir).transactions, quiet_days)
+
+
+def warehouse_changes(spark: SparkSession, source_dir: str,
+                      before=dt.datetime(2022, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc),
+                      after=dt.datetime(2022, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Customers and transactions added, changed or removed between two instants."""
+    t = Inputs(spark, source_dir)
+    return timelines.warehouse_changes(t.customers, t.account_edits, t.transactions_with_arrival, before, after)
+
+
+def bill_adjustments(spark: SparkSession, source_dir: str, issue_day: int = 5) -> DataFrame:
+    """Bills that late or corrected transactions changed after they were issued."""
+    return timelines.bill_adjustments(Inputs(spark, source_dir).transactions_with_arrival, issue_day)
+
+
+def spending_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Inputs(spark, source_dir)
+    return analytics.spending_cube(t.transactions, t.customers)
+
+
+def frequent_type_orders(spark: SparkSession, source_dir: str, percent: float = 25) -> DataFrame:
+    return sequences.frequent_type_orders(Inputs(spark, source_dir).transactions, percent)

@@ -285,3 +285,25 @@ def loan_approval_by_state(loans: DataFrame, applicants: DataFrame, customers: D
     per_state = (per_ssn.join(home_state(customers), "ssn", "left").groupBy(F.col("state").alias("home_state"))
                  .agg(F.sum("n").alias("n"), F.sum("n_approved").alias("n_approved")))
     return per_state.withColumn("approval_pct", F.lit(100.0) * F.col("n_approved") / F.col("n"))
+
+
+def spending_cube(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count, total and distinct customers for every mix of home state, type and month, subtotals included.
+
+    Transactions are reduced to one row per customer, type and month, then to one sketch of customers per finest
+    group. All subtotals merge these sketches, so no customer list is ever held. A sketch's count is exact for
+    small groups and within 5 % for large ones.
+    """
+    used = transactions.where(F.col("txn_date").isNotNull() & F.col("ssn").isNotNull())
+    per_ssn = (used.groupBy("ssn", "txn_type", F.trunc("txn_date", "month").alias("period"))
+               .agg(F.count("*").alias("rows"), F.sum("amount").alias("spent")))
+    finest = (per_ssn.join(home_state(customers), "ssn").groupBy("state", "txn_type", "period")
+              .agg(F.sum("rows").alias("rows"), F.sum("spent").alias("spent"), F.hll_sketch_agg("ssn", 14).alias("people")))
+    split = lambda name: F.grouping(name) == 0
+    return (finest.cube("state", "txn_type", "period")
+            .agg(split("state").alias("by_state"), split("txn_type").alias("by_type"), split("period").alias("by_month"),
+                 F.sum("rows").alias("n"), exact_sum("spent").alias("total"),
+                 F.hll_sketch_estimate(F.hll_union_agg("people")).cast("double").alias("customers"))
+            .where("n > 0")
+            .select("by_state", "by_type", "by_month", "state", "txn_type", F.year("period").alias("year"),
+                    F.month("period").alias("month"), "n", "total", "customers"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import is_card_number, is_email_shaped, is_formatted_phone
 from cardflow.operators.components import components
+from cardflow.operators.lineage import cut
 
 
 def linked_customers(customers: DataFrame) -> DataFrame:
@@ -29,6 +30,44 @@ def linked_customers(customers: DataFrame) -> DataFrame:
     return groups.join(sizes, "group_id").select("ssn", "group_id", "group_size")
 
 
+def similar_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
+    """Pairs of different ssns whose names and addresses are at most ``edits`` letters apart: (ssn_a, ssn_b, distance).
+
+    A text is cut into one piece more than there may be edits, so at least one piece survives unchanged, shifted by at
+    most that many letters. Each text is listed under its own pieces and looks others up by whatever stands
+    at the places where their pieces could lie. Only texts that meet this way are compared letter by letter.
+    """
+    fields = ["first_name", "last_name", "street_address", "city"]
+    named = customers.where(F.col("ssn").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
+                            & F.col("city").isNotNull() & (F.col("street_address") != ""))
+    squeezed = F.regexp_replace(F.lower(F.concat_ws("|", *fields)), r"\p{IsWhite_Space}+", "")
+    holders = cut(named.select("ssn", squeezed.alias("text")).distinct().withColumn("text_id", F.xxhash64("text")))
+    texts = holders.select("text_id", "text", F.char_length("text").alias("size")).distinct()
+
+    def piece(size: str, number: str, shift: str = "0") -> str:
+        first, last = f"{size} * {number} div {edits + 1}", f"{size} * ({number} + 1) div {edits + 1}"
+        return f"xxhash64({size}, {number}, substring(text, {first} + {shift} + 1, {last} - {first}))"
+
+    numbers = f"sequence(0, {edits})"
+    listed = texts.select(F.col("text_id").alias("other_id"), F.explode(F.expr(
+        f"transform({numbers}, i -> {piece('size', 'i')})")).alias("piece"))
+    looked_up = texts.select("text_id", F.explode(F.expr(
+        f"array_distinct(flatten(transform(sequence(greatest(size - {edits}, 0), size), s -> flatten(transform({numbers}, i -> "
+        f"transform(filter(sequence(-{edits}, {edits}), d -> s * i div {edits + 1} + d >= 0), d -> {piece('s', 'i', 'd')}))))))"
+    )).alias("piece"))
+    met = looked_up.join(listed, "piece").where("text_id <> other_id").select("text_id", "other_id").distinct()
+    compared = (met.join(texts.select("text_id", "text"), "text_id")
+                .join(texts.select(F.col("text_id").alias("other_id"), F.col("text").alias("other")), "other_id")
+                .withColumn("distance", F.levenshtein("text", "other", edits)).where("distance >= 0")
+                .select("text_id", "other_id", "distance"))
+    same = texts.select("text_id", F.col("text_id").alias("other_id"), F.lit(0).alias("distance"))
+    a = holders.select("text_id", F.col("ssn").alias("of_text"))
+    b = holders.select(F.col("text_id").alias("other_id"), F.col("ssn").alias("of_other"))
+    return (compared.union(same).join(a, "text_id").join(b, "other_id").where("of_text <> of_other")
+            .groupBy(F.least("of_text", "of_other").alias("ssn_a"), F.greatest("of_text", "of_other").alias("ssn_b"))
+            .agg(F.min("distance").alias("distance")))
+
+
 def keyed_token(value: Column, kind: str, secret: str) -> Column:
     """HMAC-SHA256 of a value's text, as 64 hex digits; null stays null.
 
