@@ -24,6 +24,7 @@ from cardflow.sources.http_json import read_http_json
 from cardflow.sources.tables import table_path
 from cardflow.sources.views import STATE_SPENDING_SQL, register_views, run_sql
 from cardflow.sources.warehouse import read_path, store_table
+from cardflow.streaming import alerts
 from cardflow.streaming import jobs as streams
 from cardflow.streaming.sources import stream_home
 
@@ -453,6 +454,19 @@ def customer_edits_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.apply_edit_stream(spark, source, Inputs(spark, source_dir).customers, table, checkpoint)
 
 
+def silent_cards_stream(spark: SparkSession, source_dir: str, silence_days: int = 90, lateness_days: int = 3) -> DataFrame:
+    """Raise an alert for each card that falls silent."""
+    source = table_path(source_dir, "card_transactions")
+    table, checkpoint = _stream_paths(spark, f"silent_cards_s{silence_days}_l{lateness_days}", source)
+    return alerts.silent_cards(spark, source, table, checkpoint, silence_days, lateness_days)
+
+
+def spending_after_edits_stream(spark: SparkSession, source_dir: str, days: int = 3, lateness_days: int = 3) -> DataFrame:
+    """Spending in the days after a customer record was changed."""
+    edits, source = table_path(source_dir, "account_edits"), table_path(source_dir, "card_transactions")
+    table, checkpoint = _stream_paths(spark, f"spending_after_edits_d{days}_l{lateness_days}", source)
+    return alerts.spending_after_edits(spark, edits, source, Inputs(spark, source_dir).customers, table, checkpoint, days, lateness_days)
+
 
 # ---------------------------------------------------------------- further analytics
 

@@ -31,7 +31,8 @@ from cardflow.sources.warehouse import (attempt_bytes, batch_paths, latest_versi
 from cardflow.streaming.sources import read_landed_stream
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
+    """Start a stream, let it consume everything that has landed, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -69,7 +70,7 @@ def ingest_transactions(spark: SparkSession, source: str, table_path: str, check
     dealt = with_month_partition(cleaned).repartition(MONTH_PARTITION, F.pmod(F.xxhash64("txn_id"), F.lit(FILES_PER_MONTH)))
     writer = (dealt.writeStream.format("parquet").outputMode("append")
               .partitionBy(MONTH_PARTITION).option("path", table_path))
-    _run(writer, checkpoint)
+    run_to_end(writer, checkpoint)
     return read_path(spark, table_path).drop(MONTH_PARTITION).select(*[
         c.split(" ")[0] for c in TRANSACTIONS_SCHEMA.split(", ")])
 
@@ -150,7 +151,7 @@ def upsert_latest_transactions(spark: SparkSession, source: str, root: str, chec
         if compaction_due(spark, base_root, log_root, batch_id, compact_every, compact_ratio):
             _commit_version(spark, latest_transactions_view(spark, root, batch_id), base_root, batch_id)
 
-    _run(cleaned.writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(cleaned.writeStream.foreachBatch(merge), checkpoint)
     return latest_transactions_view(spark, root)
 
 
@@ -166,7 +167,7 @@ def type_totals(spark: SparkSession, source: str, root: str, checkpoint: str,
     def store(batch: DataFrame, batch_id: int) -> None:
         _commit_version(spark, batch, root, batch_id)
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_to_end(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
     return read_current(spark, root, TYPE_TOTALS_SCHEMA)
 
 
@@ -194,7 +195,7 @@ def daily_type_totals(spark: SparkSession, source: str, root: str, checkpoint: s
         merge_into_partitions(spark, updates, root, batch_id + 1, ["txn_date", "txn_type"], ["txn_month"],
                               stored_schema)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     current = read_partition_versions(spark, root, ["txn_month"], stored_schema)
     return current.select("txn_date", "txn_type", "n", "total")
 
@@ -218,7 +219,7 @@ def monthly_bills(spark: SparkSession, source: str, root: str, checkpoint: str,
         merge_into_partitions(spark, batch, root, batch_id + 1, ["card_no", "year", "month"], ["year", "month"],
                               BILLS_SCHEMA)
 
-    _run(bills.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_to_end(bills.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return read_partition_versions(spark, root, ["year", "month"], BILLS_SCHEMA).select(
         "card_no", "year", "month", "n", "monthly_bill")
 
@@ -277,6 +278,6 @@ def apply_edit_stream(spark: SparkSession, edits_source: str, customers: DataFra
                           compact_ratio):
             _commit_version(spark, edit_winners_view(spark, root, batch_id), winners_root, batch_id)
 
-    _run(edits.writeStream.foreachBatch(process), checkpoint)
+    run_to_end(edits.writeStream.foreachBatch(process), checkpoint)
     current = change_plans.apply_changes(customers, edit_winners_view(spark, root))
     return read_path(spark, store_table(spark, current, join_path(root, "customers")))

@@ -7,11 +7,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.plans import changes, quality, requests
+from cardflow.plans import changes, quality, reference_sql, requests
 from cardflow.plans.cleaning import clean_customers, clean_transactions
 from cardflow.plans.inputs import Inputs
 from cardflow.sources.warehouse import read_latest_version
+from cardflow.streaming import alerts
 from cardflow.streaming import jobs as streams
+from compare import compare
 from conftest import data_dir
 from helpers import area_codes_df, customers_df, raw_customer, same_rows
 
@@ -141,3 +143,17 @@ def test_compaction_is_size_based(spark, tmp_path):
     # A fixed batch count overrides the size rule.
     assert not streams.compaction_due(spark, base_root, log_root, 11, compact_every=5)
     assert streams.compaction_due(spark, base_root, log_root, 9, compact_every=5)
+
+
+def test_silent_cards_do_not_depend_on_batches(spark, landed, tmp_path):
+    out = run_twice(landed, lambda s, r, c: alerts.silent_cards(spark, s, r, c, max_files_per_trigger=1), tmp_path)
+    problems = compare(out, data_dir("sf0.01"), reference_sql.statement("silent_cards_stream"))
+    assert not problems, problems
+
+
+def test_spending_after_edits_does_not_depend_on_batches(spark, landed, tmp_path):
+    edits = data_dir("sf0.01") + "/account_edits.parquet"
+    out = run_twice(landed, lambda s, r, c: alerts.spending_after_edits(spark, edits, s, landed["inputs"].customers, r, c,
+                                                                        max_files_per_trigger=1), tmp_path)
+    problems = compare(out, data_dir("sf0.01"), reference_sql.statement("spending_after_edits_stream"))
+    assert not problems, problems
