@@ -20,7 +20,8 @@ from cardflow.plans import (analytics, approximate, changes, cleaning, identitie
                             requests, sequences, timelines, warehouse)
 from cardflow.plans.inputs import Inputs
 from cardflow.session import join_path, warehouse_dir
-from cardflow.sources.http_json import read_http_json
+from cardflow.sources.colocated import store_colocated
+from cardflow.sources.http_json import document_fields, read_http_json
 from cardflow.sources.tables import table_path
 from cardflow.sources.views import STATE_SPENDING_SQL, register_views, run_sql
 from cardflow.sources.warehouse import read_path, store_table
@@ -73,10 +74,14 @@ LOAN_DOCUMENT_FIELDS = ["Application_ID", "Gender", "Married", "Dependents", "Ed
 
 
 def loan_documents(spark: SparkSession, urls: list[str]) -> DataFrame:
-    """Raw loan applications from JSON documents, with field names lower-cased."""
-    schema = ", ".join(f"{f} {'bigint' if f == 'Credit_History' else 'string'}" for f in LOAN_DOCUMENT_FIELDS)
+    """Raw loan applications from JSON documents, with field names lower-cased.
+
+    Fields beyond the known ones are found by a first look at the documents and kept as text.
+    """
+    names = LOAN_DOCUMENT_FIELDS + [f for f in document_fields(spark, urls) if f not in LOAN_DOCUMENT_FIELDS]
+    schema = ", ".join(f"`{f}` {'bigint' if f == 'Credit_History' else 'string'}" for f in names)
     raw = read_http_json(spark, urls, schema)
-    return raw.select(*[raw[f].alias(f.lower()) for f in LOAN_DOCUMENT_FIELDS])
+    return raw.select(*[F.col(f"`{f}`").alias(f.lower()) for f in names])
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,12 +144,16 @@ def _example(t: Inputs) -> dict:
 
 
 def transactions_by_zip_month(spark: SparkSession, source_dir: str, zip_code: int | None = None,
-                              year: int = requests.EXAMPLE_YEAR, month: int = requests.EXAMPLE_MONTH) -> DataFrame:
-    """A month's transactions by customers in a ZIP (by default the example customer's ZIP)."""
+                              year: int = requests.EXAMPLE_YEAR, month: int = requests.EXAMPLE_MONTH,
+                              limit: int | None = None) -> DataFrame:
+    """A month's transactions by customers in a ZIP (by default the example customer's ZIP).
+
+    ``limit`` cuts this and the other listings to so many rows, for display.
+    """
     t = Inputs(spark, source_dir)
     zip_code = _example(t)["zip"] if zip_code is None else zip_code
-    return requests.transactions_by_zip_month(t.transactions_in_month(year, month), t.customers,
-                                              zip_code, year, month)
+    return requests.capped(requests.transactions_by_zip_month(t.transactions_in_month(year, month), t.customers,
+                                                              zip_code, year, month), limit)
 
 
 def totals_by_type(spark: SparkSession, source_dir: str, text: str = requests.EXAMPLE_TYPE_TEXT,
@@ -159,9 +168,9 @@ def totals_by_branch_state(spark: SparkSession, source_dir: str, text: str = req
 
 
 def account_by_ssn(spark: SparkSession, source_dir: str, ssn: int = requests.EXAMPLE_SSN,
-                   distinct: bool = False) -> DataFrame:
+                   distinct: bool = False, limit: int | None = None) -> DataFrame:
     t = Inputs(spark, source_dir)
-    return requests.account_by_ssn(t.transactions, t.customers, ssn, distinct)
+    return requests.capped(requests.account_by_ssn(t.transactions, t.customers, ssn, distinct), limit)
 
 
 def account_by_name(spark: SparkSession, source_dir: str, first: str | None = None,
@@ -186,19 +195,22 @@ def monthly_bills_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def transactions_between_by_ssn(spark: SparkSession, source_dir: str, start=requests.EXAMPLE_START,
-                                end=requests.EXAMPLE_END, ssn: int = requests.EXAMPLE_SSN) -> DataFrame:
+                                end=requests.EXAMPLE_END, ssn: int = requests.EXAMPLE_SSN,
+                                limit: int | None = None) -> DataFrame:
     t = Inputs(spark, source_dir)
-    return requests.transactions_between_by_ssn(t.transactions, t.customers, start, end, ssn)
+    return requests.capped(requests.transactions_between_by_ssn(t.transactions, t.customers, start, end, ssn), limit)
 
 
 def transactions_between_by_name(spark: SparkSession, source_dir: str, start=requests.EXAMPLE_START,
                                  end=requests.EXAMPLE_END, first: str | None = None,
-                                 middle: str | None = None, last: str | None = None) -> DataFrame:
+                                 middle: str | None = None, last: str | None = None,
+                                 limit: int | None = None) -> DataFrame:
     """Transactions between two dates of everyone with a full name (default: the example customer's)."""
     t = Inputs(spark, source_dir)
     if first is None:
         first, middle, last = _example(t)["name"]
-    return requests.transactions_between_by_name(t.transactions, t.customers, start, end, first, middle, last)
+    return requests.capped(requests.transactions_between_by_name(t.transactions, t.customers, start, end, first, middle, last),
+                           limit)
 
 
 def transaction_types_list(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,14 +517,17 @@ def masked_warehouse(spark: SparkSession, source_dir: str, secret: str | None =
     """Store customers and transactions with tokens for people and cards; returns the transactions.
 
     Runs with the same secret give the same tokens. Without one, a random secret serves this
-    run alone. The secret is never stored with the copy.
+    run alone. The secret is never stored with the copy. Both tables lie in one stored table, split by ``table_name``,
+    so readers always see tokens of the same run.
     """
     t = Inputs(spark, source_dir)
     secret = secrets.token_hex(32) if secret is None else secret
     root = join_path(target_for(spark, source_dir), "masked")
-    store_table(spark, identities.masked_customers(t.customers, secret), join_path(root, "customers"))
-    return read_path(spark, store_table(spark, identities.masked_transactions(t.transactions, secret),
-                                        join_path(root, "transactions")))
+    people, spent = identities.masked_customers(t.customers, secret), identities.masked_transactions(t.transactions, secret)
+    both = (people.withColumn("table_name", F.lit("customers"))
+            .unionByName(spent.withColumn("table_name", F.lit("transactions")), allowMissingColumns=True))
+    stored = read_path(spark, store_table(spark, both, root, ["table_name"]))
+    return stored.where("table_name = 'transactions'").select(*spent.columns)
 
 
 def sql_over_warehouse(spark: SparkSession, source_dir: str, text: str | None = None, **values) -> DataFrame:
@@ -581,3 +596,11 @@ def spending_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def frequent_type_orders(spark: SparkSession, source_dir: str, percent: float = 25) -> DataFrame:
     return sequences.frequent_type_orders(Inputs(spark, source_dir).transactions, percent)
+
+
+def customer_overview(spark: SparkSession, source_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store all that is known of each customer side by side, in buckets of ssn, and sum it up per customer."""
+    t = Inputs(spark, source_dir)
+    parts = analytics.customer_parts(t.customers, t.transactions, t.loans, t.loan_applicants, t.account_edits)
+    root = join_path(target_for(spark, source_dir), "by_customer")
+    return analytics.customer_overview(store_colocated(spark, parts, "ssn", root, buckets))

@@ -307,3 +307,36 @@ def spending_cube(transactions: DataFrame, customers: DataFrame) -> DataFrame:
             .where("n > 0")
             .select("by_state", "by_type", "by_month", "state", "txn_type", F.year("period").alias("year"),
                     F.month("period").alias("month"), "n", "total", "customers"))
+
+
+def customer_parts(customers: DataFrame, transactions: DataFrame, loans: DataFrame, applicants: DataFrame,
+                   edits: DataFrame) -> dict[str, DataFrame]:
+    """All that is known of each customer, as tables that each have an ssn; ``people`` lists every ssn once."""
+    parts = {
+        "customers": customers, "transactions": transactions,
+        "loans": loans.join(applicants.select("application_id", "ssn").distinct(), "application_id"), "edits": edits,
+    }
+    parts = {name: rows.where(F.col("ssn").isNotNull()) for name, rows in parts.items()}
+    known = None
+    for rows in parts.values():
+        ssns = rows.select("ssn").distinct()
+        known = ssns if known is None else known.union(ssns)
+    return {**parts, "people": known.distinct()}
+
+
+def customer_overview(parts: dict[str, DataFrame]) -> DataFrame:
+    """Counts and total per customer over ``customer_parts``. Where these are stored in buckets of ssn, nothing is shuffled."""
+    approved = F.when(F.col("status") == "Y", F.col("application_id"))
+    sums = [
+        parts["customers"].groupBy("ssn").agg(F.count("*").alias("n_records")),
+        parts["transactions"].groupBy("ssn").agg(F.count("*").alias("n_transactions"), exact_sum("amount").alias("total")),
+        parts["loans"].select("ssn", "application_id", approved.alias("approved")).distinct().groupBy("ssn")
+        .agg(F.size(F.collect_set("application_id")).cast("long").alias("n_loans"),
+             F.size(F.collect_set("approved")).cast("long").alias("n_approved")),
+        parts["edits"].select("ssn", "seq").distinct().groupBy("ssn").agg(F.count("seq").alias("n_edits")),
+    ]
+    found = parts["people"]
+    for part in sums:
+        found = found.join(part, "ssn", "left")
+    counts = ["n_records", "n_transactions", "n_loans", "n_approved", "n_edits"]
+    return found.na.fill(0, counts).select("ssn", "n_records", "n_transactions", "total", "n_loans", "n_approved", "n_edits")

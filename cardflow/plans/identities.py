@@ -68,28 +68,41 @@ def similar_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
             .agg(F.min("distance").alias("distance")))
 
 
-def keyed_token(value: Column, kind: str, secret: str) -> Column:
-    """HMAC-SHA256 of a value's text, as 64 hex digits; null stays null.
+INNER, OUTER = "token key, inner", "token key, outer"
 
-    ``kind`` keeps equal texts of different kinds apart. Without the secret a token can't be
-    computed, so trying all ssns or card numbers reveals nothing.
+
+def with_token_key(rows: DataFrame, secret: str) -> DataFrame:
+    """``rows`` with the two key columns that ``keyed_token`` reads.
+
+    The key is data of a one-row table, not part of any expression, so neither query plans nor event logs show it.
     """
     if not secret:
         raise ValueError("secret must be non-empty text")
     key = hashlib.sha256(secret.encode("utf-8")).digest().ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(k ^ pad for k in key)) for pad in (0x36, 0x5C))
+    pads = [tuple(bytearray(k ^ pad for k in key) for pad in (0x36, 0x5C))]
+    only = rows.sparkSession.createDataFrame(pads, f"`{INNER}` binary, `{OUTER}` binary")
+    return rows.join(F.broadcast(only))
+
+
+def keyed_token(value: Column, kind: str) -> Column:
+    """HMAC-SHA256 of a value's text under the key of ``with_token_key``, as 64 hex digits; null stays null.
+
+    ``kind`` keeps equal texts of different kinds apart. Without the secret a token can't be
+    computed, so trying all ssns or card numbers reveals nothing.
+    """
     message = F.concat(F.lit(f"{kind}:"), value.cast("string")).cast("binary")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+    return F.sha2(F.concat(F.col(OUTER), F.unhex(F.sha2(F.concat(F.col(INNER), message), 256))), 256)
 
 
 def masked_transactions(transactions: DataFrame, secret: str) -> DataFrame:
     """Every transaction with tokens in place of its ssn and card number."""
-    return transactions.select(keyed_token(F.col("ssn"), "ssn", secret).alias("customer_token"),
-                               keyed_token(F.col("card_no"), "card", secret).alias("card_token"),
-                               "txn_date", "branch_code", "txn_type", "amount", "txn_id")
+    return with_token_key(transactions, secret).select(
+        keyed_token(F.col("ssn"), "ssn").alias("customer_token"), keyed_token(F.col("card_no"), "card").alias("card_token"),
+        "txn_date", "branch_code", "txn_type", "amount", "txn_id")
 
 
 def masked_customers(customers: DataFrame, secret: str) -> DataFrame:
     """Every customer row reduced to its tokens, state and country."""
-    return customers.select(keyed_token(F.col("ssn"), "ssn", secret).alias("customer_token"),
-                            keyed_token(F.col("card_no"), "card", secret).alias("card_token"), "state", "country")
+    return with_token_key(customers, secret).select(
+        keyed_token(F.col("ssn"), "ssn").alias("customer_token"), keyed_token(F.col("card_no"), "card").alias("card_token"),
+        "state", "country")

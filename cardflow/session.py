@@ -114,6 +114,21 @@ def warehouse_dir(spark: SparkSession) -> str:
     return shared_dir(spark) + "/warehouse"
 
 
+def local_path(path: str) -> str | None:
+    """``path`` on this machine's disk; None if it lies in another store.
+
+    A path without a scheme belongs to the cluster's default store, which is the local disk only if
+    nothing else is configured.
+    """
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    spark = SparkSession.getActiveSession()
+    store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else None
+    return path if (store or "file:").startswith("file:") else None
+
+
 def join_path(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])

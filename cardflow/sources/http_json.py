@@ -12,6 +12,7 @@ import json
 import sys
 import urllib.request
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -94,6 +95,17 @@ class HttpJsonDataSource(DataSource):
         return _Reader(schema, self.options)
 
 
+def document_fields(spark: SparkSession, urls: list[str]) -> list[str]:
+    """Names of all fields in the JSON documents at ``urls``, sorted. The documents are read on the executors."""
+    def names(batches):
+        for batch in batches:
+            found = {name for url in batch["url"] for record in document_records(fetch_document(url)) for name in record}
+            yield pd.DataFrame({"name": sorted(found)})
+
+    places = spark.createDataFrame([(url,) for url in urls], "url string").repartition(max(1, len(urls)))
+    return sorted(r.name for r in places.mapInPandas(names, "name string").distinct().collect())
+
+
 def read_http_json(spark: SparkSession, urls: list[str], schema: StructType | str) -> DataFrame:
     """Fetch every URL on the executors and return their records as one DataFrame."""
     if not urls:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import schemas
-from cardflow.session import join_path
+from cardflow.session import join_path, local_path
 
 
 def table_path(source_dir: str, name: str) -> str:
     """Path of table ``name`` in ``source_dir``: ``name.parquet`` if present, else ``name``."""
     candidate = join_path(source_dir, f"{name}.parquet")
-    if "://" in source_dir or os.path.exists(candidate):
+    local = local_path(candidate)
+    if local is None or os.path.exists(local):
         return candidate
     return join_path(source_dir, name)
 

@@ -25,19 +25,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.session import join_path
+from cardflow.session import join_path, local_path
 
 _COMMIT = "_COMMITTED"
 
 
 # ---------------------------------------------------------------- file system helpers
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,7 +39,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def _list_dir(spark: SparkSession, path: str) -> list[str]:
-    local = _local(path)
+    local = local_path(path)
     if local is not None:
         return os.listdir(local) if os.path.isdir(local) else []
     fs, hadoop_path = _hadoop_fs(spark, path)
@@ -55,7 +49,7 @@ def _list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
+    local = local_path(path)
     if local is not None:
         return os.path.exists(local)
     fs, hadoop_path = _hadoop_fs(spark, path)
@@ -65,7 +59,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def mark_committed(spark: SparkSession, path: str) -> None:
     """Make the folder at ``path`` visible to readers."""
     marker = join_path(path, _COMMIT)
-    local = _local(marker)
+    local = local_path(marker)
     if local is not None:
         with open(local, "w", encoding="utf-8") as fh:
             fh.write("")
@@ -109,7 +103,7 @@ _ATTEMPT_BYTES: dict[str, int] = {}
 def attempt_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files in a committed attempt folder."""
     if path not in _ATTEMPT_BYTES:
-        local = _local(path)
+        local = local_path(path)
         if local is not None:
             size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(local) for f in files)
         else:

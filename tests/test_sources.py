@@ -143,3 +143,24 @@ def test_batch_log_bounds(spark, scratch_dir):
     rows = sorted(r["x"] for r in store.read_batch_log(spark, root, schema, after=2).collect())
     assert rows == [3, 4]
     assert store.read_batch_log(spark, root, schema, after=4).count() == 0
+
+
+def test_joins_of_colocated_tables_shuffle_nothing(spark):
+    from cardflow import jobs
+    overview = jobs.customer_overview(spark, data_dir("odd"), buckets=4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = overview.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_documents_keep_unknown_fields(spark, scratch_dir):
+    from cardflow import jobs
+    path = os.path.join(scratch_dir, "loans.json")
+    with open(path, "w") as out:  # made up for the test
+        json.dump([{"Application_ID": "LN1", "Loan_Amount": 5}, {"Application_ID": "LN2", "Co Applicant": "x"}], out)
+    rows = jobs.loan_documents(spark, [f"file://{path}"]).orderBy("application_id").collect()
+    assert [(r.application_id, r.loan_amount, r["co applicant"]) for r in rows] == [("LN1", "5", None), ("LN2", None, "x")]

@@ -61,9 +61,14 @@ def test_links_carry_on_and_malformed_values_never_link(spark):
 def test_tokens_are_keyed_digests(spark):
     secret = "made up for this test"
     df = spark.createDataFrame([(7,), (None,)], "ssn bigint")
-    found = [r[0] for r in df.select(identities.keyed_token(F.col("ssn"), "ssn", secret)).collect()]
+    tokens = identities.with_token_key(df, secret).select(identities.keyed_token(F.col("ssn"), "ssn"))
+    found = [r[0] for r in tokens.collect()]
     key = hashlib.sha256(secret.encode()).digest()
     assert found == [hmac.new(key, b"ssn:7", "sha256").hexdigest(), None]
+    plans = tokens._jdf.queryExecution().toString().lower() + tokens._jdf.queryExecution().analyzed().toJSON().lower()
+    for pad in (0, 0x36, 0x5C):
+        padded = bytes(k ^ pad for k in key)
+        assert padded.hex()[:16] not in plans and str(list(padded[:4]))[1:-1] not in plans
 
 
 def test_masked_copy_keeps_rows_and_joins(spark):
