@@ -28,7 +28,7 @@ DIMENSIONS = 8
 MAX_TOXIC, MAX_CLEAN = 1500, 3000  # labelled texts of each class used for training
 MAX_NGRAMS, LEAST_CHI_SQUARE = 2048, 15.0  # n-grams that get a vector
 STEPS, RATE, DECAY, SCALE = 250, 0.03, 1e-5, 300.0
-BYTES_PER_STEP = 1 << 21
+BYTES_PER_STEP = 1 << 18  # text scored at once; a task needs some 60 times as much memory
 
 
 def _ngrams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
