@@ -26,7 +26,7 @@ SIZES = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
 MAX_TOXIC, MAX_CLEAN = 1500, 3000  # labelled texts of each class used for training
-MAX_NGRAMS, LEAST_CHI_SQUARE = 2048, 15.0  # n-grams that get a vector
+LEAST_CHI_SQUARE = 15.0  # n-grams that tell the classes apart so clearly get a vector
 STEPS, RATE, DECAY, SCALE = 250, 0.03, 1e-5, 300.0
 BYTES_PER_STEP = 1 << 18  # text scored at once; a task needs some 60 times as much memory
 
@@ -89,8 +89,7 @@ def _telling_ngrams(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     expected = both * size / max(1, len(texts))
     spread = expected * (1 - both / max(1, len(texts)))
     score = ((present - expected) ** 2 / np.maximum(spread, 1e-9)).sum(axis=0)
-    best = np.argsort(-score, kind="stable")[:MAX_NGRAMS]
-    return np.sort(best[score[best] >= LEAST_CHI_SQUARE])
+    return np.flatnonzero(score >= LEAST_CHI_SQUARE)
 
 
 def fit(texts: list[str], toxic: np.ndarray, toxic_share: float, seed: int = 7) -> tuple[np.ndarray, float]:
@@ -102,22 +101,30 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float, seed: int = 7)
     """
     texts = pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()
     telling = _telling_ngrams(texts, toxic)
-    shares = np.zeros((len(texts), len(telling)), dtype=np.float32)
-    for row, text in enumerate(texts):
+    places, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for text in texts:
         buckets, share = _bag(text)
         _, place, at = np.intersect1d(telling, buckets, assume_unique=True, return_indices=True)
-        shares[row, place] = share[at] * SCALE
+        places.append(place)
+        shares.append(share[at] * SCALE)
+    # Only n-grams that a text holds are kept: text ``owner`` has n-gram ``place`` with weight ``share``.
+    ends = np.cumsum([len(p) for p in places])
+    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
+    place, share = np.concatenate(places), np.concatenate(shares)[:, None]
     random = np.random.default_rng(seed)
     weights = [random.normal(0, 0.1, (len(telling), DIMENSIONS)), random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     speed, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     target = np.eye(2)[toxic]
     for step in range(1, STEPS + 1 if len(texts) else 1):
         vectors, softmax, bias = weights
-        hidden = shares @ vectors.astype(np.float32)
+        sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(share * vectors[place], axis=0)])
+        hidden = sums[ends[1:]] - sums[ends[:-1]]
         logits = hidden @ softmax + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(texts)
-        slopes = [shares.T @ (error @ softmax.T).astype(np.float32) + DECAY * vectors, hidden.T @ error + DECAY * softmax, error.sum(axis=0)]
+        pull = share * (error @ softmax.T)[owner]
+        pull = np.stack([np.bincount(place, column, len(telling)) for column in pull.T], axis=1)
+        slopes = [pull + DECAY * vectors, hidden.T @ error + DECAY * softmax, error.sum(axis=0)]
         for i, slope in enumerate(slopes):  # Adam
             speed[i] = 0.9 * speed[i] + 0.1 * slope
             square[i] = 0.99 * square[i] + 0.01 * slope ** 2

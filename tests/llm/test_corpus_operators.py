@@ -318,3 +318,11 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     for i, row in found.items():
         assert row.distrust == pytest.approx(0.15 * 0.85 ** (25 - i), abs=1e-4)
         assert row.verdict == "block"
+
+
+def test_every_telling_ngram_gets_a_weight():
+    dice = random.Random(12)
+    made = ["".join(dice.choice("bcdfghjklmnpqrstvwxz") for _ in range(9)) for _ in range(160)]  # stand for toxic words
+    texts = [" ".join(dice.sample(made, 40)) for _ in range(120)] + [" ".join(words(dice, 40)) for _ in range(240)]
+    weights, _ = toxicity.fit(texts, np.array([1] * 120 + [0] * 240), 0.3)
+    assert np.count_nonzero(weights) > 2048
