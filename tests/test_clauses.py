@@ -1,4 +1,4 @@
-"""Small clauses of the contracts, with answers worked out by hand on made-up rows."""
+"""Small rules of the queries, with answers worked out by hand on made-up rows."""
 
 import datetime as dt
 from decimal import Decimal
