@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.shingles import text_buffer
+from cardflow.llm.shingles import slices, text_buffer
 from cardflow.operators.joins import sized_broadcast
+from cardflow.operators.lineage import cut
 
 SIZES = (3, 4, 5)
 BUCKET_BITS = 18
@@ -74,54 +75,70 @@ def score_texts(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    found = [bucket[valid] for bucket, valid in _ngrams(np.frombuffer(text.encode(), dtype=np.uint8))]
-    buckets, times = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-    return buckets, times / max(1, times.sum())
+    """The distinct n-gram buckets of a lower-cased text and the share of each; long texts are read piece by piece."""
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    buckets, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for first in range(0, len(data), BYTES_PER_STEP):
+        for bucket, valid in _ngrams(data[first:first + BYTES_PER_STEP + max(SIZES) - 1]):
+            found = np.unique(bucket[:BYTES_PER_STEP][valid[:BYTES_PER_STEP]], return_counts=True)
+            buckets.append(found[0])
+            times.append(found[1])
+    values, place = np.unique(np.concatenate(buckets), return_inverse=True)
+    counts = np.bincount(place, np.concatenate(times), len(values))
+    return values, counts / max(1, counts.sum())
 
 
-def _telling_ngrams(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-    """The n-gram buckets whose presence depends most clearly on the label (chi-square test)."""
-    present = np.zeros((2, 1 << BUCKET_BITS))
-    for text, label in zip(texts, toxic):
-        present[label, _bag(text)[0]] += 1
-    size = np.bincount(toxic, minlength=2)[:, None]
-    both = present.sum(axis=0)
-    expected = both * size / max(1, len(texts))
-    spread = expected * (1 - both / max(1, len(texts)))
+def _telling_ngrams(present: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The n-gram buckets whose presence depends most clearly on the label (chi-square test).
+
+    ``present`` counts the clean and the toxic texts that hold each bucket, ``size`` all of them.
+    """
+    both, total = present.sum(axis=0), max(1, size.sum())
+    expected = both * size[:, None] / total
+    spread = expected * (1 - both / total)
     score = ((present - expected) ** 2 / np.maximum(spread, 1e-9)).sum(axis=0)
     return np.flatnonzero(score >= LEAST_CHI_SQUARE)
 
 
-def fit(texts: list[str], toxic: np.ndarray, toxic_share: float, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Train on labelled texts and return (weight of each n-gram bucket, bias).
+def _only(telling: np.ndarray, bag: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    _, place, at = np.intersect1d(telling, bag[0], assume_unique=True, return_indices=True)
+    return place, bag[1][at]
+
+
+def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> tuple[np.ndarray, float]:
+    """Train on a short list of texts at hand; ``train`` does the same for tables."""
+    bags = [_bag(text) for text in _lower(pa.array(texts, pa.string())).to_pylist()]
+    present = np.zeros((2, 1 << BUCKET_BITS))
+    for (buckets, _), label in zip(bags, toxic):
+        present[label, buckets] += 1
+    telling = _telling_ngrams(present, np.bincount(toxic, minlength=2))
+    return _learnt(telling, [_only(telling, bag) for bag in bags], toxic, toxic_share)
+
+
+def _learnt(telling: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, toxic_share: float,
+            seed: int = 7) -> tuple[np.ndarray, float]:
+    """Train on bags of telling n-grams and return (weight of each n-gram bucket, bias).
 
     Only n-grams that tell the classes apart get a vector; all others stay zero, so that chance
     companions of toxic words aren't learnt. ``toxic_share`` is the share of toxic texts among all
     labelled ones; the bias is set for it, as the training texts hold more toxic ones.
     """
-    texts = pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()
-    telling = _telling_ngrams(texts, toxic)
-    places, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for text in texts:
-        buckets, share = _bag(text)
-        _, place, at = np.intersect1d(telling, buckets, assume_unique=True, return_indices=True)
-        places.append(place)
-        shares.append(share[at] * SCALE)
-    # Only n-grams that a text holds are kept: text ``owner`` has n-gram ``place`` with weight ``share``.
-    ends = np.cumsum([len(p) for p in places])
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
-    place, share = np.concatenate(places), np.concatenate(shares)[:, None]
+    # Text ``owner`` has n-gram ``place`` with weight ``share``.
+    ends = np.cumsum([0] + [len(place) for place, _ in bags])
+    owner = np.repeat(np.arange(len(bags)), np.diff(ends))
+    place = np.concatenate([np.zeros(0, np.int64), *[place for place, _ in bags]])
+    share = np.concatenate([np.zeros(0), *[share for _, share in bags]])[:, None] * SCALE
     random = np.random.default_rng(seed)
     weights = [random.normal(0, 0.1, (len(telling), DIMENSIONS)), random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     speed, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     target = np.eye(2)[toxic]
-    for step in range(1, STEPS + 1 if len(texts) else 1):
+    for step in range(1, STEPS + 1 if bags else 1):
         vectors, softmax, bias = weights
         sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(share * vectors[place], axis=0)])
         hidden = sums[ends[1:]] - sums[ends[:-1]]
         logits = hidden @ softmax + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(texts)
+        error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(bags)
         pull = share * (error @ softmax.T)[owner]
         pull = np.stack([np.bincount(place, column, len(telling)) for column in pull.T], axis=1)
         slopes = [pull + DECAY * vectors, hidden.T @ error + DECAY * softmax, error.sum(axis=0)]
@@ -143,19 +160,52 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            bags = [_bag(text) for text in _lower(batch.column("text")).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("name"), batch.column("toxic"), pa.array([b for b, _ in bags], pa.list_(pa.int64())),
+                 pa.array([s for _, s in bags], pa.list_(pa.float64()))], names=["name", "toxic", "buckets", "shares"])
+
+
 def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit the classifier on at most ``MAX_TOXIC`` and ``MAX_CLEAN`` labelled texts, chosen by a hash of doc_id."""
+    """Fit the classifier on at most ``MAX_TOXIC`` and ``MAX_CLEAN`` labelled texts, chosen by a hash of doc_id.
+
+    Texts become bags of n-grams where they lie. Only counts by n-gram, and the telling n-grams
+    of each text, reach the driver, however long the texts are. Of repeated ids one text is used.
+    """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = (known.where("toxic = 1").orderBy(order).limit(MAX_TOXIC)
               .union(known.where("toxic = 0").orderBy(order).limit(MAX_CLEAN)))
-    sample = (documents.select("doc_id", "text").join(sized_broadcast(chosen), "doc_id")
-              .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").toPandas()
-              .sort_values(["doc_id", "text"]).drop_duplicates("doc_id"))
+    sample = (documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+              .join(sized_broadcast(chosen), "doc_id").groupBy(F.col("doc_id").cast("string").alias("name"), "toxic")
+              .agg(F.min("text").alias("text")))
+    bags = cut(sample.mapInArrow(_bags, "name string, toxic int, buckets array<long>, shares array<double>"))
+    size = np.zeros(2)
+    for row in bags.groupBy("toxic").count().collect():
+        size[row["toxic"]] = row["count"]
+    holding = (bags.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket")
+               .agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow())
+    present = np.zeros((2, 1 << BUCKET_BITS))
+    present[:, holding["bucket"].to_numpy()] = holding["clean"].to_numpy(), holding["toxic"].to_numpy()
+    telling = _telling_ngrams(present, size)
+
+    def telling_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [_only(telling, (np.array(b, np.int64), np.array(s)))
+                    for b, s in zip(batch.column("buckets").to_pylist(), batch.column("shares").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("name"), batch.column("toxic"), pa.array([p for p, _ in kept], pa.list_(pa.int64())),
+                 pa.array([s for _, s in kept], pa.list_(pa.float64()))], names=["name", "toxic", "buckets", "shares"])
+
+    rows = bags.mapInArrow(telling_only, bags.schema).toArrow().sort_by("name")
+    texts = [(np.array(b, np.int64), np.array(s, float)) for b, s in zip(rows["buckets"].to_pylist(), rows["shares"].to_pylist())]
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=np.int64), share)
+    return _learnt(telling, texts, rows["toxic"].to_numpy().astype(np.int64), share)
 
 
 def toxicity(text: Column, model: tuple[np.ndarray, float]) -> Column:
