@@ -2,6 +2,8 @@
 
 import random
 import re
+import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -193,6 +195,28 @@ def test_toxicity_learns_words_and_their_misspellings():
     assert scores[0] < 0.5 < scores[1] and scores[2] == scores[3] and scores[4] < 0.5
 
 
+def test_training_on_tables_equals_training_on_a_list(spark, monkeypatch):
+    dice = random.Random(9)
+    bad = [i % 4 == 0 for i in range(400)]
+    texts = [" ".join(words(dice, 30)) + (" Gruntlebeast" if b else "") for b in bad]  # a made-up insult
+    texts[5], texts[8] = None, "É" + texts[8] * 40
+    docs = docs_frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bad)] + [(4, 1), (7, None), (9999, 1)], "doc_id long, toxic int")
+    known = sorted((i for i in range(400) if zlib.crc32(str(i).encode()) % 5), key=str)
+    toxic = np.array([bad[i] for i in known], dtype=np.int64)
+    expected = toxicity.fit([texts[i] or "" for i in known], toxic, (toxic.sum() + (zlib.crc32(b"9999") % 5 > 0)) / (len(known) + (zlib.crc32(b"9999") % 5 > 0)))
+    monkeypatch.setattr(toxicity, "BYTES_PER_STEP", 700)  # long texts are then read in pieces
+    weights, bias = toxicity.train(docs.union(docs), labels)
+    assert np.allclose(weights, expected[0]) and bias == pytest.approx(expected[1]) and np.count_nonzero(weights)
+
+
+def test_toxicity_of_empty_tables(spark):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    rows = toxicity.document_toxicity(docs_frame(spark, ["some words", None, ""]), labels).collect()
+    assert [r.predicted for r in rows] == [int(r.score >= 0.5) for r in rows] and len(rows) == 3
+    assert toxicity.document_toxicity(docs_frame(spark, ["x"]).limit(0), labels).count() == 0
+
+
 def test_mix_reaches_its_targets(spark):
     cells = spark.createDataFrame([("a", "en", "x", 900), ("a", "de", "x", 50), ("b", "en", "y", 30), ("b", "de", "x", 20), ("", "en", "x", 5)],
                                   "source string, lang string, topic string, tokens long")
@@ -228,6 +252,28 @@ def test_archives_round_trip_even_with_archive_text_inside(spark, scratch_dir):
     assert bytes(found["4"].response.payload).decode() == pages[3][2] and all(r.request for r in found.values())
 
 
+def test_archives_read_together_keep_their_captures_apart(spark, scratch_dir):
+    schema, shared = "key long, url string, payload string, time timestamp", "y" * 1200
+    first = [(1, "a", shared, datetime(2024, 5, 1, 12, 0)), (2, "b", shared, None), (3, "c", "small", None), (3, "c", "small", None)]
+    second = [(1, "d", "other", None), (2, "e", shared, None), (5, "f", shared, None)]
+    for name, rows in (("first", first), ("second", second)):
+        warc.write_archives(spark.createDataFrame(rows, schema), f"{scratch_dir}/{name}")
+    captures = warc.assembled(warc.read_records(spark, f"{scratch_dir}/*")).collect()
+    found = sorted((r.response.target_uri, r.response.type, r.metadata.fields["key"], r.metadata.fields.get("revisited-key")) for r in captures)
+    assert found == [("a", "revisit", "1", "2"), ("b", "response", "2", None), ("c", "response", "3", None), ("c", "response", "3", None),
+                     ("d", "response", "1", None), ("e", "revisit", "2", "5"), ("f", "response", "5", None)]
+    ids = {r.response.record_id: r.response.target_uri for r in captures}
+    assert len(ids) == len(captures)
+    assert {r.response.target_uri: ids[r.response.refers_to] for r in captures if r.response.refers_to} == {"a": "b", "e": "f"}
+    dates = {r.response.target_uri: r.response.date for r in captures}
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", d) for d in dates.values()) and dates["a"].startswith("2024-05-01")
+
+
+def test_archives_of_an_empty_table(spark, scratch_dir):
+    warc.write_archives(spark.createDataFrame([], "key long, url string, payload string"), f"{scratch_dir}/none")
+    assert warc.assembled(warc.read_records(spark, f"{scratch_dir}/none")).count() == 0
+
+
 def test_hosts_earn_trust_and_distrust_over_links(spark):
     link = lambda url: f'<a href="{url}">x</a>'
     pages = [(1, "http://good.org/a", link("http://Friend.net/x")), (2, "https://friend.net/b?c", ""), (3, "http://shady.net/", link("http://bad.com/de/1")),
