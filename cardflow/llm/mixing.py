@@ -10,12 +10,9 @@ from __future__ import annotations
 
 import warnings
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.shingles import text_buffer
 from cardflow.operators.joins import sized_broadcast
 from cardflow.operators.lineage import cut
 
@@ -23,43 +20,24 @@ DIMENSIONS = ("source", "lang", "topic")
 TOLERANCE = 1e-6  # largest deviation from any target, as a share of the target
 STALLED = 0.999  # targets contradict each other when four rounds leave more than this of the summed deviation
 FLATTENING = 0.5  # exponent that lifts small sources, languages and topics
-CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BUDGET = 0.5  # tokens to draw, as a share of all tokens
 
 
-def _count(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """How many bytes of each text are in ``wanted``, a table of 256 flags."""
-    found = np.zeros(len(offsets) - 1, dtype=np.int64)
-    filled = offsets[1:] > offsets[:-1]
-    if filled.any():
-        found[filled] = np.add.reduceat(wanted[data], offsets[:-1][filled], dtype=np.int64)
-    return found
-
-
-def _flags(chars: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(chars)).astype(np.uint8)
-
-
-def _measured(texts: pa.Array) -> pa.Array:
-    data, offsets = text_buffer(texts)
-    count = lambda chars: _count(data, offsets, _flags(chars))
-    size = count(bytes(range(0x80)) + bytes(range(0xC0, 0x100)))  # every character has one such byte
-    form = np.select([size < 200, count(b"|") * 40 > size, count(b"#$%&*@") * 20 > size, count(CAPITALS) * 3 > size],
-                     ["short", "table", "noise", "capitals"], "prose")
-    return pa.StructArray.from_arrays([pa.array(count(b" \n\t") + 1), pa.array(form.tolist(), pa.string())],
-                                      names=["tokens", "form"])
-
-
 def text_measures(text: Column) -> Column:
     """``tokens``, a text's words, at least one, and its ``form``: table, noise, capitals, short or prose.
 
-    The form serves as the topic where a table names none.
+    The form serves as the topic where a table names none. Null texts are empty.
     """
-    @F.arrow_udf("struct<tokens: long, form: string>")
-    def measure(texts: pa.Array) -> pa.Array:
-        return _measured(texts)
-
-    return measure(text.cast("string"))
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    size = F.char_length(text)
+    less = lambda rest: F.octet_length(text) - F.octet_length(rest)  # bytes that ``rest`` lacks
+    gaps = text
+    for gap in " \n\t":
+        gaps = F.replace(gaps, F.lit(gap), F.lit(""))
+    form = (F.when(size < 200, "short").when(less(F.replace(text, F.lit("|"), F.lit(""))) * 40 > size, "table")
+            .when(less(F.regexp_replace(text, "[#$%&*@]+", "")) * 20 > size, "noise")
+            .when(less(F.regexp_replace(text, "[A-Z]+", "")) * 3 > size, "capitals").otherwise("prose"))
+    return F.struct((less(gaps) + 1).cast("long").alias("tokens"), form.alias("form"))
 
 
 def flattened_targets(cells: DataFrame, exponent: float = FLATTENING) -> dict[str, DataFrame]:
