@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS_PER_SHINGLE = 5
-BYTES_PER_STEP = 1 << 21  # text hashed at once; bounds the memory of a task
+BYTES_PER_SLICE = 1 << 23  # text whose shingles are compared at once
+BYTES_PER_STEP = 1 << 19  # text hashed at once; a task needs some 50 times as much memory
 BASE = 0x9E3779B97F4A7C15
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -100,7 +101,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 4 * BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` with about ``limit`` bytes of text each, never less than one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
