@@ -112,35 +112,39 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> tuple[np.nda
     for (buckets, _), label in zip(bags, toxic):
         present[label, buckets] += 1
     telling = _telling_ngrams(present, np.bincount(toxic, minlength=2))
-    return _learnt(telling, [_only(telling, bag) for bag in bags], toxic, toxic_share)
+    kept = [_only(telling, bag) for bag in bags]
+    return _learnt(telling, np.repeat(np.arange(len(kept)), [len(place) for place, _ in kept]),
+                   np.concatenate([np.zeros(0, np.int64), *[place for place, _ in kept]]),
+                   np.concatenate([np.zeros(0), *[share for _, share in kept]]), toxic, toxic_share)
 
 
-def _learnt(telling: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, toxic_share: float,
-            seed: int = 7) -> tuple[np.ndarray, float]:
+def _learnt(telling: np.ndarray, owner: np.ndarray, place: np.ndarray, share: np.ndarray, toxic: np.ndarray,
+            toxic_share: float, seed: int = 7) -> tuple[np.ndarray, float]:
     """Train on bags of telling n-grams and return (weight of each n-gram bucket, bias).
 
+    Text ``owner[i]`` holds the n-gram ``telling[place[i]]`` with the weight ``share[i]``.
+
     Only n-grams that tell the classes apart get a vector; all others stay zero, so that chance
     companions of toxic words aren't learnt. ``toxic_share`` is the share of toxic texts among all
     labelled ones; the bias is set for it, as the training texts hold more toxic ones.
     """
-    # Text ``owner`` has n-gram ``place`` with weight ``share``.
-    ends = np.cumsum([0] + [len(place) for place, _ in bags])
-    owner = np.repeat(np.arange(len(bags)), np.diff(ends))
-    place = np.concatenate([np.zeros(0, np.int64), *[place for place, _ in bags]])
-    share = np.concatenate([np.zeros(0), *[share for _, share in bags]])[:, None] * SCALE
+    share = share * SCALE
+
+    def summed(to: np.ndarray, count: int, values: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Weighted sums of ``values[at]`` by ``to``; one dimension at a time, which takes little memory."""
+        return np.stack([np.bincount(to, share * column[at], count) for column in values.T], axis=1)
+
     random = np.random.default_rng(seed)
     weights = [random.normal(0, 0.1, (len(telling), DIMENSIONS)), random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     speed, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     target = np.eye(2)[toxic]
-    for step in range(1, STEPS + 1 if bags else 1):
+    for step in range(1, STEPS + 1 if len(toxic) else 1):
         vectors, softmax, bias = weights
-        sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(share * vectors[place], axis=0)])
-        hidden = sums[ends[1:]] - sums[ends[:-1]]
+        hidden = summed(owner, len(toxic), vectors, place)
         logits = hidden @ softmax + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(bags)
-        pull = share * (error @ softmax.T)[owner]
-        pull = np.stack([np.bincount(place, column, len(telling)) for column in pull.T], axis=1)
+        error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(toxic)
+        pull = summed(place, len(telling), error @ softmax.T, owner)
         slopes = [pull + DECAY * vectors, hidden.T @ error + DECAY * softmax, error.sum(axis=0)]
         for i, slope in enumerate(slopes):  # Adam
             speed[i] = 0.9 * speed[i] + 0.1 * slope
@@ -203,9 +207,11 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
                  pa.array([s for _, s in kept], pa.list_(pa.float64()))], names=["name", "toxic", "buckets", "shares"])
 
     rows = bags.mapInArrow(telling_only, bags.schema).toArrow().sort_by("name")
-    texts = [(np.array(b, np.int64), np.array(s, float)) for b, s in zip(rows["buckets"].to_pylist(), rows["shares"].to_pylist())]
+    places, shares = rows["buckets"].combine_chunks(), rows["shares"].combine_chunks()
+    owner = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy(zero_copy_only=False))
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return _learnt(telling, texts, rows["toxic"].to_numpy().astype(np.int64), share)
+    return _learnt(telling, owner, places.flatten().to_numpy(), shares.flatten().to_numpy(),
+                   rows["toxic"].to_numpy().astype(np.int64), share)
 
 
 def toxicity(text: Column, model: tuple[np.ndarray, float]) -> Column:
