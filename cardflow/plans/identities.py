@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,53 @@ def linked_customers(customers: DataFrame) -> DataFrame:
     return groups.join(sizes, "group_id").select("ssn", "group_id", "group_size")
 
 
+# Unchanged pieces by which two texts must agree before they are compared.
+SHARED_PIECES = 3
+
+
+def _alignments(edits: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
+    """Where ``SHARED_PIECES`` pieces of a text can lie in a text that is not shorter and at most ``edits`` edits away.
+
+    One entry per case: how much longer the other text is, and (piece, shift) of each unchanged piece. Every edit falls
+    into one of the ``edits + SHARED_PIECES`` pieces and shifts all later ones by at most one letter.
+    """
+    numbers, found = range(edits + SHARED_PIECES), set()
+    for edited in combinations_with_replacement(numbers, edits):
+        kept = [i for i in numbers if i not in edited][:SHARED_PIECES]
+        for steps in product((-1, 0, 1), repeat=edits):
+            if sum(steps) >= 0:
+                found.add((sum(steps), tuple((i, sum(step for at, step in zip(edited, steps) if at < i)) for i in kept)))
+    return sorted(found)
+
+
+def _texts_to_compare(texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs (text_id, other_id) of ``texts`` (text_id, text, size) that share pieces, all pairs within ``edits`` among them."""
+    pieces = edits + SHARED_PIECES
+
+    def keys(cases: list[tuple[int, tuple[tuple[int, int], ...]]]) -> str:
+        """For each case, the pieces of a text that is so much shorter, read from this text."""
+        listing = ", ".join(f"array({longer}, {', '.join(f'{i}, {shift}' for i, shift in places)})" for longer, places in cases)
+        parts = []
+        for n in range(1, 2 * SHARED_PIECES, 2):
+            first, last = f"(size - c[0]) * c[{n}] div {pieces}", f"(size - c[0]) * (c[{n}] + 1) div {pieces}"
+            parts.append(f"c[{n}], substring(text, int({first} + c[{n + 1}] + 1), int({last} - {first}))")
+        return f"array_distinct(transform(array({listing}), c -> xxhash64(size - c[0], {', '.join(parts)})))"
+
+    alignments = _alignments(edits)
+    own = sorted({(0, tuple((i, 0) for i, _ in places)) for _, places in alignments})
+    listed = texts.select(F.col("text_id").alias("other_id"), F.explode(F.expr(keys(own))).alias("pieces"))
+    looked_up = texts.select("text_id", F.explode(F.expr(keys(alignments))).alias("pieces"))
+    return (looked_up.join(listed, "pieces").where("text_id <> other_id")
+            .select(F.least("text_id", "other_id").alias("text_id"), F.greatest("text_id", "other_id").alias("other_id")).distinct())
+
+
 def similar_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
     """Pairs of different ssns whose names and addresses are at most ``edits`` letters apart: (ssn_a, ssn_b, distance).
 
-    A text is cut into one piece more than there may be edits, so at least one piece survives unchanged, shifted by at
-    most that many letters. Each text is listed under its own pieces and looks others up by whatever stands
-    at the places where their pieces could lie. Only texts that meet this way are compared letter by letter.
+    A text is cut into ``SHARED_PIECES`` pieces more than there may be edits, so at least that many survive unchanged.
+    Each text is listed under every such choice of its own pieces, and looks up texts that are not longer by whatever
+    stands where their pieces could lie. Only texts that meet this way are compared letter by letter. A common name
+    or town alone brings no texts together, so comparisons grow with the customers and not with their square.
     """
     fields = ["first_name", "last_name", "street_address", "city"]
     named = customers.where(F.col("ssn").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
@@ -43,19 +85,7 @@ def similar_customers(customers: DataFrame, edits: int = 2) -> DataFrame:
     squeezed = F.regexp_replace(F.lower(F.concat_ws("|", *fields)), r"\p{IsWhite_Space}+", "")
     holders = cut(named.select("ssn", squeezed.alias("text")).distinct().withColumn("text_id", F.xxhash64("text")))
     texts = holders.select("text_id", "text", F.char_length("text").alias("size")).distinct()
-
-    def piece(size: str, number: str, shift: str = "0") -> str:
-        first, last = f"{size} * {number} div {edits + 1}", f"{size} * ({number} + 1) div {edits + 1}"
-        return f"xxhash64({size}, {number}, substring(text, {first} + {shift} + 1, {last} - {first}))"
-
-    numbers = f"sequence(0, {edits})"
-    listed = texts.select(F.col("text_id").alias("other_id"), F.explode(F.expr(
-        f"transform({numbers}, i -> {piece('size', 'i')})")).alias("piece"))
-    looked_up = texts.select("text_id", F.explode(F.expr(
-        f"array_distinct(flatten(transform(sequence(greatest(size - {edits}, 0), size), s -> flatten(transform({numbers}, i -> "
-        f"transform(filter(sequence(-{edits}, {edits}), d -> s * i div {edits + 1} + d >= 0), d -> {piece('s', 'i', 'd')}))))))"
-    )).alias("piece"))
-    met = looked_up.join(listed, "piece").where("text_id <> other_id").select("text_id", "other_id").distinct()
+    met = _texts_to_compare(texts, edits)
     compared = (met.join(texts.select("text_id", "text"), "text_id")
                 .join(texts.select(F.col("text_id").alias("other_id"), F.col("text").alias("other")), "other_id")
                 .withColumn("distance", F.levenshtein("text", "other", edits)).where("distance >= 0")

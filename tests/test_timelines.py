@@ -73,6 +73,15 @@ def test_similar_customers_match_comparing_all_pairs(spark):
     assert found == expected and set(expected.values()) == {0, 1, 2}
 
 
+def test_a_common_name_and_town_bring_no_texts_together(spark):
+    streets = random.Random(3)
+    texts = ["ada|ames|" + "".join(streets.choices("abcdefghij0123456789", k=18)) + "|springfield" for _ in range(300)]
+    frame = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate([*texts, texts[0].replace("ames", "amse")])],
+                                  "text_id long, text string, size int")
+    met = {tuple(r) for r in identities._texts_to_compare(frame, 2).collect()}
+    assert (0, 300) in met and len(met) < 30
+
+
 def test_cube_counts_each_customer_once_in_every_subtotal(spark):
     rows = [(s, d, t, 1) for s in range(40) for d in (0, 40) for t in ("Gas", "Bills", None)] + [(99, 0, "Gas", 5), (1, None, "Gas", 5)]
     people = spark.createDataFrame([(s, "AB"[s % 2], None) for s in range(40)], "ssn long, state string, last_updated timestamp")
