@@ -1,7 +1,8 @@
 """Streams that watch cards and accounts over days: alerts for silent cards, and spending after record changes.
 
 Both keep only what can still matter. Landed files may be out of order by up to ``DISORDER_DAYS``; rows that
-land within that time of the newest one are never dropped, whatever the order of the files.
+land within that time of the newest one are never dropped, whatever the order of the files. What is kept is
+stored anew with every batch, as the version after the batch's number, so a replayed batch starts from the same rows.
 """
 
 from __future__ import annotations
@@ -9,20 +10,37 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions import exact_sum, utc_date, utc_midnight_micros
 from cardflow.plans.changes import accepted_changes, validate_customer_changes
 from cardflow.plans.cleaning import clean_transactions
-from cardflow.sources.warehouse import read_path
+from cardflow.session import join_path
+from cardflow.sources.warehouse import latest_version_path, read_batch_log, read_path, store_version, write_batch
 from cardflow.streaming.jobs import run_to_end
 from cardflow.streaming.sources import read_landed_stream
 
 DISORDER_DAYS = 30
+# Earlier than any date, in days since 1970.
+NO_DAY = -1_000_000
 DAY_MS = 86_400_000
 
 
+def _kept(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
+    """What the batches before number ``upto`` (or all) left to keep."""
+    path = latest_version_path(spark, root, upto)
+    return spark.createDataFrame([], schema) if path is None else read_path(spark, path)
+
+
+def _day(instant: str) -> Column:
+    return F.unix_date(utc_date(F.col(instant)))
+
+
+def _landed_in_time(lateness_days: int) -> Column:
+    return F.coalesce(F.unix_micros("ingested_at") < utc_midnight_micros(F.col("txn_date"), lateness_days + 1), F.lit(False))
+
+
 def silent_cards(spark: SparkSession, source: str, table_path: str, checkpoint: str, silence_days: int = 90,
                  lateness_days: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cards that fell silent: (card_no, last_used, silent_on), one row for each time.
@@ -64,29 +82,63 @@ def silent_cards(spark: SparkSession, source: str, table_path: str, checkpoint:
         "card_no", F.date_from_unix_date("day").alias("last_used"), F.date_from_unix_date(F.col("day") + silence_days).alias("silent_on"))
 
 
+EDITS_SCHEMA = "seq bigint, ssn bigint, field string, submitted_at timestamp"
+SPENT_SCHEMA = "ssn bigint, txn_date date, n bigint, total decimal(28,2)"
+CLOCKS_SCHEMA = "edited_until int, spent_until int"
+
+
 def spending_after_edits(spark: SparkSession, edits_source: str, transactions_source: str, customers: DataFrame, table_path: str,
                          checkpoint: str, days: int = 3, lateness_days: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
     """Spending within ``days`` days after each accepted edit of a customer record: (seq, ssn, field, submitted_at, n, total).
 
-    Edits and transactions are two streams joined by customer and time. Each side's rows wait in the join's state only
-    until the other stream's clock has passed everything they could match, so the state holds some weeks of both,
-    and either stream may run ahead. Matches are appended as they are found and added up when read.
+    Edits and transactions are two streams, and either may run ahead. Transactions are added up per customer and day, so
+    a busy customer with many edits costs one row per edit and day, never one per edit and transaction. Each side's rows
+    are kept only until the other stream's clock has passed everything they could match. What each batch
+    adds to an edit is logged, and added up when read.
     """
-    wait = f"{DISORDER_DAYS} days"
-    edits = read_landed_stream(spark, edits_source, max_files_per_trigger).withWatermark("submitted_at", wait)
-    accepted = (accepted_changes(validate_customer_changes(edits, customers)).select("seq", "ssn", "field", "submitted_at")
-                .dropDuplicates(["seq", "submitted_at"]).withColumn("edited", utc_date(F.col("submitted_at"))))
+    edits_root, spent_root, clock_root, log_root = (join_path(table_path, part) for part in ("edits", "spent", "clocks", "found"))
+    edits = read_landed_stream(spark, edits_source, max_files_per_trigger).select(
+        F.lit(True).alias("is_edit"), "seq", "ssn", "field", "new_value", "submitted_at")
     landed = clean_transactions(read_landed_stream(spark, transactions_source, max_files_per_trigger), keep_ingested=True)
-    spent = (landed.where(F.unix_micros("ingested_at") < utc_midnight_micros(F.col("txn_date"), lateness_days + 1))
-             .select(F.col("ssn").alias("spender"), "txn_date", "amount",
-                     F.greatest("ingested_at", F.timestamp_micros(utc_midnight_micros(F.col("txn_date")))).alias("seen_at"))
-             .withWatermark("seen_at", wait))
-    # The last two conditions follow from the others; they tell Spark how long a row can still find a match.
-    matches = accepted.join(spent, (F.col("ssn") == F.col("spender"))
-                            & F.col("txn_date").between(F.col("edited"), F.date_add("edited", days))
-                            & (F.col("seen_at") >= F.col("submitted_at") - F.expr("interval 1 day"))
-                            & (F.col("seen_at") <= F.col("submitted_at") + F.expr(f"interval {days + lateness_days + 2} days")))
-    found = matches.select("seq", "ssn", "field", "submitted_at", "amount")
-    run_to_end(found.writeStream.format("parquet").outputMode("append").option("path", table_path), checkpoint)
-    return (read_path(spark, table_path).groupBy("seq", "ssn", "field", "submitted_at")
-            .agg(F.count("*").alias("n"), exact_sum("amount").alias("total")))
+    spent = landed.where(_landed_in_time(lateness_days)).select(F.lit(False).alias("is_edit"), "ssn", "txn_date", "amount", "ingested_at")
+    known = customers.select("ssn").where(F.col("ssn").isNotNull()).distinct()
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        before = _kept(spark, clock_root, CLOCKS_SCHEMA, batch_id).agg(F.max("edited_until").alias("edited_until"), F.max("spent_until").alias("spent_until"))
+        moved = batch.select(F.when(F.col("is_edit"), _day("submitted_at")).alias("edited_until"), _day("ingested_at").alias("spent_until"))
+        clocks = before.unionByName(moved).agg(F.max("edited_until").alias("edited_until"), F.max("spent_until").alias("spent_until"))
+        now = read_path(spark, store_version(spark, clocks.coalesce(1), clock_root, batch_id + 1)).first()
+        # New rows of a stream aren't older than these days.
+        edited_before, edited_until, spent_until = (
+            (NO_DAY if day is None else day) - DISORDER_DAYS for day in (before.first().edited_until, now.edited_until, now.spent_until))
+
+        old_edits = _kept(spark, edits_root, EDITS_SCHEMA, batch_id)
+        new_edits = batch.where("is_edit").select("seq", "ssn", "field", "new_value", "submitted_at")
+        accepted = (accepted_changes(validate_customer_changes(new_edits, known)).select("seq", "ssn", "field", "submitted_at")
+                    .where(_day("submitted_at") >= edited_before))
+        # Copies of an edit count once, whenever they land.
+        both = (old_edits.withColumn("is_new", F.lit(False)).unionByName(accepted.withColumn("is_new", F.lit(True)))
+                .groupBy("seq", "submitted_at").agg(F.min(F.struct("is_new", "ssn", "field")).alias("first")).select("seq", "submitted_at", "first.*"))
+        edits_now = read_path(spark, write_batch(spark, both, join_path(table_path, "checked"), batch_id))
+
+        old_spent = _kept(spark, spent_root, SPENT_SCHEMA, batch_id)
+        new_spent = (batch.where("not is_edit and ssn is not null").groupBy("ssn", "txn_date")
+                     .agg(F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("total")))
+        per_day = edits_now.withColumn("txn_date", F.explode(F.sequence(utc_date("submitted_at"), F.date_add(utc_date("submitted_at"), days))))
+        found = (per_day.join(new_spent, ["ssn", "txn_date"])
+                 .unionByName(per_day.where("is_new").join(old_spent, ["ssn", "txn_date"]))
+                 .groupBy("seq", "ssn", "field", "submitted_at").agg(F.sum("n").alias("n"), exact_sum("total").alias("total")))
+        write_batch(spark, found, log_root, batch_id)
+
+        last_landing = _day("submitted_at") + days + lateness_days + 1
+        store_version(spark, edits_now.where((last_landing >= spent_until) | (_day("submitted_at") >= edited_until)).drop("is_new"),
+                      edits_root, batch_id + 1)
+        open_day = F.unix_date("txn_date") >= edited_until
+        recent = (batch.where("not is_edit and ssn is not null").where(open_day).groupBy("ssn", "txn_date")
+                  .agg(F.count(F.lit(1)).alias("n"), exact_sum("amount").alias("total")))
+        store_version(spark, old_spent.where(open_day).unionByName(recent), spent_root, batch_id + 1)
+
+    run_to_end(edits.unionByName(spent, allowMissingColumns=True).writeStream.foreachBatch(match), checkpoint)
+    schema = spark.createDataFrame([], f"{EDITS_SCHEMA}, n bigint, total decimal(28,2)").schema
+    return (read_batch_log(spark, log_root, schema).groupBy("seq", "ssn", "field", "submitted_at")
+            .agg(F.sum("n").alias("n"), exact_sum("total").alias("total")))

@@ -15,7 +15,7 @@ from cardflow.streaming import alerts
 from cardflow.streaming import jobs as streams
 from compare import compare
 from conftest import data_dir
-from helpers import area_codes_df, customers_df, raw_customer, same_rows
+from helpers import area_codes_df, customers_df, raw_customer, raw_txn, same_rows, txns_df
 
 
 def land_in_parts(spark, df, order_col, folder, parts):
@@ -157,3 +157,15 @@ def test_spending_after_edits_does_not_depend_on_batches(spark, landed, tmp_path
                                                                         max_files_per_trigger=1), tmp_path)
     problems = compare(out, data_dir("sf0.01"), reference_sql.statement("spending_after_edits_stream"))
     assert not problems, problems
+
+
+def test_a_busy_customer_costs_one_row_per_edit(spark, tmp_path):
+    people = clean_customers(customers_df(spark, [raw_customer(1)]), area_codes_df(spark))
+    edits, spent = str(tmp_path / "edits"), str(tmp_path / "spent")
+    spark.createDataFrame([(i, 1, "cust_city", f"Ghent {'ab'[i % 2]}", dt.datetime(2021, 1, 14, 9)) for i in (1, 2, 3, 3)],
+                          "seq long, ssn long, field string, new_value string, submitted_at timestamp").write.parquet(edits)
+    txns_df(spark, [raw_txn(i, d=15 + i % 2, ingested=dt.datetime(2021, 1, 17)) for i in range(40)]).write.parquet(spent)
+    table = str(tmp_path / "table")
+    found = alerts.spending_after_edits(spark, edits, spent, people, table, str(tmp_path / "checkpoint"))
+    assert sorted((r.seq, r.n, int(r.total)) for r in found.collect()) == [(1, 40, 400), (2, 40, 400), (3, 40, 400)]
+    assert spark.read.option("recursiveFileLookup", True).parquet(os.path.join(table, "found")).count() == 3
