@@ -7,10 +7,7 @@ stored anew with every batch, as the version after the batch's number, so a repl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import exact_sum, utc_date, utc_midnight_micros
@@ -24,7 +21,6 @@ from cardflow.streaming.sources import read_landed_stream
 DISORDER_DAYS = 30
 # Earlier than any date, in days since 1970.
 NO_DAY = -1_000_000
-DAY_MS = 86_400_000
 
 
 def _kept(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
@@ -41,45 +37,47 @@ def _landed_in_time(lateness_days: int) -> Column:
     return F.coalesce(F.unix_micros("ingested_at") < utc_midnight_micros(F.col("txn_date"), lateness_days + 1), F.lit(False))
 
 
+USES_SCHEMA, CLOCK_SCHEMA = "card_no string, day int", "today int"
+
+
 def silent_cards(spark: SparkSession, source: str, table_path: str, checkpoint: str, silence_days: int = 90,
                  lateness_days: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cards that fell silent: (card_no, last_used, silent_on), one row for each time.
 
-    A card's state holds its days of use that aren't settled yet. A day is settled once everything has landed that could
-    still count within ``silence_days`` after it: a timer then raises the alert, unless a later use was seen, and the
-    day leaves the state. The alert comes even if the card never returns. Uses that land more than ``lateness_days``
-    after their day don't count. The table of alerts is only appended to.
+    A card's days of use are kept until they are settled, that is until everything has landed that could still count
+    within ``silence_days`` after them. A settled day without a later use in that time is an alert, appended to the log
+    of alerts even if the card never returns. The days whose time is up but which files out of order
+    could still change are judged when the result is read. Uses that land more than ``lateness_days`` after their day don't count.
     """
-    def due(day: int) -> int:
-        """The watermark, in milliseconds, from which a day of use is settled."""
-        return (day + silence_days + lateness_days + 1 - DISORDER_DAYS) * DAY_MS
-
-    def watch(key: tuple, uses: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        days = set(state.get[0]) if state.exists else set()
-        for part in uses:
-            days.update(part["day"].unique().tolist())
-        days, now = sorted(days), state.getCurrentWatermarkMs()
-        settled = [day for day in days if due(day) <= now]
-        last = [day for day, later in zip(days, [*days[1:], None]) if day in settled and (later is None or later > day + silence_days)]
-        waiting = days[len(settled):]
-        if waiting:
-            state.update((waiting,))
-            state.setTimeoutTimestamp(max(due(waiting[0]) - 1, now + 1))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame({"card_no": [key[0]] * len(last), "day": last})
-
-    landed = read_landed_stream(spark, source, max_files_per_trigger).withWatermark("ingested_at", f"{DISORDER_DAYS} days")
-    # Every landed row moves the clock on, so rows without an id lose their date here instead of being filtered out early.
+    uses_root, clock_root, log_root = (join_path(table_path, part) for part in ("uses", "clock", "alerts"))
+    landed = read_landed_stream(spark, source, max_files_per_trigger)
+    # Every landed row moves the clock on, so rows without an id lose their date here instead of being left out.
     number = F.col("transaction_id").try_cast("bigint")
     dated = landed.withColumns({"month": F.when(number.isNotNull(), F.col("month")), "transaction_id": F.coalesce(number, F.lit(0))})
-    used = clean_transactions(dated, keep_ingested=True).where(F.coalesce(
-        (F.unix_micros("ingested_at") < utc_midnight_micros(F.col("txn_date"), lateness_days + 1)) & F.col("card_no").isNotNull(), F.lit(False)))
-    alerts = (used.select("card_no", F.unix_date("txn_date").alias("day"), "ingested_at").groupBy("card_no")
-              .applyInPandasWithState(watch, "card_no string, day int", "days array<int>", "append", "EventTimeTimeout"))
-    run_to_end(alerts.writeStream.format("parquet").outputMode("append").option("path", table_path), checkpoint)
-    return read_path(spark, table_path).select(
-        "card_no", F.date_from_unix_date("day").alias("last_used"), F.date_from_unix_date(F.col("day") + silence_days).alias("silent_on"))
+    used = clean_transactions(dated, keep_ingested=True).select(
+        F.when(_landed_in_time(lateness_days), F.col("card_no")).alias("card_no"), F.unix_date("txn_date").alias("day"), _day("ingested_at").alias("today"))
+
+    def judged(uses: DataFrame, today: int) -> DataFrame:
+        """``uses`` with whether their time is up on day ``today``, and whether a use follows in that time."""
+        following = F.lead("day").over(Window.partitionBy("card_no").orderBy("day"))
+        return uses.select("card_no", "day", (F.col("day") + silence_days + lateness_days + 1 <= today).alias("settled"),
+                           F.coalesce(following <= F.col("day") + silence_days, F.lit(False)).alias("followed"))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        clock = _kept(spark, clock_root, CLOCK_SCHEMA, batch_id).unionByName(batch.select("today")).agg(F.max("today").alias("today"))
+        today = read_path(spark, store_version(spark, clock.coalesce(1), clock_root, batch_id + 1)).first().today
+        uses = _kept(spark, uses_root, USES_SCHEMA, batch_id).unionByName(batch.where("card_no is not null").select("card_no", "day")).distinct()
+        days = judged(uses, (NO_DAY if today is None else today) - DISORDER_DAYS).where("not settled or not followed")
+        checked = read_path(spark, write_batch(spark, days, join_path(table_path, "checked"), batch_id))
+        write_batch(spark, checked.where("settled").select("card_no", "day"), log_root, batch_id)
+        store_version(spark, checked.where("not settled").select("card_no", "day"), uses_root, batch_id + 1)
+
+    run_to_end(used.writeStream.foreachBatch(watch), checkpoint)
+    today = _kept(spark, clock_root, CLOCK_SCHEMA).agg(F.max("today")).first()[0]
+    due = judged(_kept(spark, uses_root, USES_SCHEMA), NO_DAY if today is None else today).where("settled and not followed")
+    alerts = read_batch_log(spark, log_root, spark.createDataFrame([], USES_SCHEMA).schema).select("card_no", "day").unionByName(due.select("card_no", "day"))
+    return alerts.select("card_no", F.date_from_unix_date("day").alias("last_used"),
+                         F.date_from_unix_date(F.col("day") + silence_days).alias("silent_on"))
 
 
 EDITS_SCHEMA = "seq bigint, ssn bigint, field string, submitted_at timestamp"

@@ -159,6 +159,17 @@ def test_spending_after_edits_does_not_depend_on_batches(spark, landed, tmp_path
     assert not problems, problems
 
 
+def test_a_use_in_a_file_out_of_order_prevents_the_alert(spark, tmp_path):
+    at = lambda day: dt.datetime(2021, 1, 1, 12) + dt.timedelta(days=day)
+    use = lambda card, day: raw_txn(day, at(day).year, at(day).month, at(day).day, card, ingested=at(day))
+    landing = str(tmp_path / "landing")
+    for i, row in enumerate((use("A", 0), use("B", 110), use("B", 111), use("A", 90))):
+        txns_df(spark, [row]).coalesce(1).write.mode("append").parquet(landing)
+        found = alerts.silent_cards(spark, landing, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        days = [(r.card_no, r.last_used.isoformat()) for r in found.collect()]
+        assert days == ([("A", "2021-01-01")] if i in (1, 2) else [])
+
+
 def test_a_busy_customer_costs_one_row_per_edit(spark, tmp_path):
     people = clean_customers(customers_df(spark, [raw_customer(1)]), area_codes_df(spark))
     edits, spent = str(tmp_path / "edits"), str(tmp_path / "spent")
