@@ -180,6 +180,21 @@ def store_table(spark: SparkSession, df: DataFrame, root: str, partition_by: lis
     return store_new_version(spark, df, root, partition_by)[1]
 
 
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Replace the tables stored together at ``root``; returns each one's new path.
+
+    They are committed as one version, so readers never see tables of different runs. Each has its own folder
+    ``table_name=<name>``. Files are packed with zstd, which halves random text like tokens.
+    """
+    current = _latest_committed(spark, root)
+    path = join_path(root, f"v={current[0] + 1 if current else 1}", _attempt_name())
+    paths = {name: join_path(path, f"table_name={name}") for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(paths[name])
+    mark_committed(spark, path)
+    return paths
+
+
 # ---------------------------------------------------------------- batch logs
 
 def write_batch(spark: SparkSession, df: DataFrame, log_root: str, batch_id: int) -> str:

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cardflow.functions.money import share_text
+from cardflow.sources.warehouse import latest_version_path, store_tables
 from cardflow import jobs
 from cardflow.functions import share_text
 from cardflow.plans import analytics, cleaning, identities, quality
@@ -84,3 +86,19 @@ def test_masked_copy_keeps_rows_and_joins(spark):
 def test_question_values_are_bound(spark):
     register_views({"branches": spark.createDataFrame([("O'Neil ' OR 1=1",), ("other",)], "name string")})
     assert run_sql(spark, "SELECT name FROM branches WHERE name = :name", name="O'Neil ' OR 1=1").count() == 1
+
+
+def test_shares_of_enormous_amounts_stay_exact(spark):
+    rows = spark.sql("select cast(p as decimal(18,2)) p, cast(w as decimal(28,2)) w from values "
+                     "('1.25', '10.00'), ('-0.01', '3.00'), ('0.01', '-999999999999.99'), ('1000000000000.00', '3.00'), "
+                     "('999999999999.99', '0.01'), ('5.00', '0.00') as t(p, w)")
+    found = [r[0] for r in rows.select(share_text("p", "w")).collect()]
+    assert found == ["12.50%", "-0.33%", "0.00%", "33333333333333.33%", "9999999999999900.00%", None]
+
+
+def test_tables_stored_together_are_packed_and_committed_at_once(spark, tmp_path):
+    tables = {"a": spark.range(3), "b": spark.range(5)}
+    paths = store_tables(spark, tables, str(tmp_path))
+    assert [spark.read.parquet(paths[name]).count() for name in "ab"] == [3, 5]
+    assert spark.read.parquet(latest_version_path(spark, str(tmp_path))).groupBy("table_name").count().count() == 2
+    assert all(".zstd." in f.name for f in tmp_path.rglob("part-*"))
