@@ -44,10 +44,13 @@ def customer_contact_quality(customers: DataFrame) -> DataFrame:
 
 
 def card_mismatch_transactions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Transactions of known customers whose card is none of that customer's cards on file."""
+    """Transactions of known customers whose card is none of that customer's cards on file.
+
+    Each task holds only its customers' cards and lets the transactions pass unsorted, however many one customer has.
+    """
     on_file = customers.where(F.col("ssn").isNotNull()).groupBy("ssn") \
         .agg(F.min("card_no").alias("card_on_file"), F.collect_set("card_no").alias("__cards"))
-    known = transactions.select("txn_id", "ssn", "card_no").join(on_file, "ssn")
+    known = transactions.select("txn_id", "ssn", "card_no").join(on_file.hint("shuffle_hash"), "ssn")
     mismatched = known.where(~F.coalesce(F.array_contains("__cards", F.col("card_no")), F.lit(False)))
     return mismatched.select("txn_id", "ssn", F.col("card_no").alias("txn_card_no"), "card_on_file")
 
