@@ -27,7 +27,7 @@ def _ym(df: DataFrame) -> DataFrame:
 def customer_spend_summary(transactions: DataFrame) -> DataFrame:
     """Per ssn: count, total, first and last dates, distinct branches and types.
 
-    Rows are summed per branch and type first, so the distinct counts multiply only those sums.
+    Rows are summed per branch and type first. There are few branches and types, so each customer's are held as sets.
     """
     parts = transactions.where(F.col("ssn").isNotNull()).groupBy("ssn", "branch_code", "txn_type").agg(
         F.count(F.lit(1)).alias("c"), F.sum("amount").alias("s"),
@@ -35,7 +35,7 @@ def customer_spend_summary(transactions: DataFrame) -> DataFrame:
     return parts.groupBy("ssn").agg(
         F.sum("c").alias("n"), exact_sum("s").alias("total"),
         F.min("first").alias("first_date"), F.max("last").alias("last_date"),
-        F.count_distinct("branch_code").alias("n_branches"), F.count_distinct("txn_type").alias("n_types"))
+        *[F.size(F.collect_set(c)).cast("bigint").alias(name) for c, name in (("branch_code", "n_branches"), ("txn_type", "n_types"))])
 
 
 def _spend_per_ssn(transactions: DataFrame) -> DataFrame:

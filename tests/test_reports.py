@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.operators import binning
-from cardflow.plans import cleaning, reports, requests
+from cardflow.plans import analytics, cleaning, quality, reports, requests
 from helpers import area_codes_df, customers_df, raw_customer, raw_txn, txns_df
 
 
@@ -185,3 +185,16 @@ def test_example_customer_is_never_swapped(spark):
     for ssn in (1, 3, 5):  # not on file, without a ZIP, without a full name
         with pytest.raises(ValueError):
             requests.example_customer(cust, ssn)
+
+
+def test_a_busy_customer_is_neither_sorted_nor_multiplied(spark, capsys):
+    spent = spark.createDataFrame([(1, 1, "A", 5, "Gas", None, None), (2, 1, "B", 6, "Gas", None, None), (3, 2, "A", None, None, None, None)],
+                                  "txn_id long, ssn long, card_no string, branch_code long, txn_type string, amount decimal(18,2), txn_date date")
+    people = spark.createDataFrame([(1, "A")], "ssn long, card_no string")
+    mismatched, summary = quality.card_mismatch_transactions(spent, people), analytics.customer_spend_summary(spent)
+    assert [tuple(r) for r in mismatched.collect()] == [(2, 1, "B", "A")]
+    assert sorted((r.ssn, r.n, r.n_branches, r.n_types) for r in summary.collect()) == [(1, 2, 2, 1), (2, 1, 0, 0)]
+    mismatched.explain()
+    summary.explain()
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "SortMergeJoin" not in plans and "Expand" not in plans
