@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardflow.functions import exact_sum, is_card_number, is_email_shaped, is_formatted_phone, utc_date
 from cardflow.operators.aggregates import duplicate_keys, latest_per_key
 from cardflow.operators.joins import sized_broadcast
+from cardflow.operators.partitions import dealt_by
 from cardflow.schemas import CUSTOMER_COLUMNS
 
 # Order used to pick one current record per customer after last_updated.
@@ -76,7 +77,8 @@ def transaction_id_repeats(transactions: DataFrame) -> DataFrame:
     compare equal in both.
     """
     content = ["card_no", "txn_date", "ssn", "branch_code", "txn_type", "amount"]
-    per_version = transactions.repartition("txn_id").groupBy("txn_id", *content).agg(F.count(F.lit(1)).alias("c"))
+    per_version = (dealt_by(transactions, transactions.count(), "txn_id").groupBy("txn_id", *content)
+                   .agg(F.count(F.lit(1)).alias("c")))
     per_id = per_version.groupBy("txn_id").agg(F.sum("c").cast("bigint").alias("n"),
                                                F.count(F.lit(1)).alias("n_versions"))
     return per_id.where(F.col("n") > 1)
@@ -110,21 +112,29 @@ def transaction_corrections(transactions_with_arrival: DataFrame) -> DataFrame:
         "first_ingested_at", "latest_ingested_at", "n")
 
 
+def landing_days(transactions: DataFrame, n_rows: int) -> DataFrame:
+    """Every day on which each transaction id landed, with the first of them.
+
+    ``n_rows`` is the number of transactions, or more. One shuffle by id serves both.
+    """
+    days = dealt_by(transactions.select("txn_id", utc_date("ingested_at").alias("day")), n_rows, "txn_id").distinct()
+    return days.withColumn("first_day", F.min("day").over(Window.partitionBy("txn_id")))
+
+
 def daily_landing_report(raw_transactions: DataFrame, transactions: DataFrame) -> DataFrame:
     """What landed on each day: rows, ids, re-sent ids, and rows without id, date or amount.
 
     ``transactions`` are the cleaned rows with their arrival. Days on which nothing landed
-    appear with zeros. One shuffle by id serves both the distinct ids and their first days.
+    appear with zeros. Only ids and days are shuffled; all else is added up per day where it is read.
     """
-    landed = raw_transactions.groupBy(utc_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
-    ids = (transactions.repartition("txn_id").groupBy("txn_id", utc_date("ingested_at").alias("day"))
-           .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("txn_date").isNull()).alias("no_date"),
-                F.count_if(F.col("amount").isNull()).alias("no_amount"), F.sum("amount").alias("sum"))
-           .withColumn("first_day", F.min("day").over(Window.partitionBy("txn_id"))))
-    found = ids.groupBy("day").agg(
-        F.sum("n").alias("n_with_id"), F.count(F.lit(1)).alias("n_ids"),
-        F.count_if(F.col("day") > F.col("first_day")).alias("n_resent"), F.sum("no_date").alias("n_no_date"),
-        F.sum("no_amount").alias("n_no_amount"), exact_sum("sum").alias("total"))
+    day = utc_date("ingested_at").alias("day")
+    landed = raw_transactions.groupBy(day).agg(F.count(F.lit(1)).alias("n_rows"))
+    content = transactions.groupBy(day).agg(
+        F.count(F.lit(1)).alias("n_with_id"), F.count_if(F.col("txn_date").isNull()).alias("n_no_date"),
+        F.count_if(F.col("amount").isNull()).alias("n_no_amount"), exact_sum("amount").alias("total"))
+    ids = landing_days(transactions, raw_transactions.count()).groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_ids"), F.count_if(F.col("day") > F.col("first_day")).alias("n_resent"))
+    found = content.join(ids, "day")
     # One row per day is left here; each day also stands for the empty days up to the next one.
     until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.col("day"))
     days = (landed.join(found, "day", "left").withColumn("until", until)

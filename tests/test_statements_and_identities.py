@@ -11,6 +11,7 @@ from cardflow.functions.money import share_text
 from cardflow.sources.warehouse import latest_version_path, store_tables
 from cardflow import jobs
 from cardflow.functions import share_text
+from cardflow.operators import partitions
 from cardflow.plans import analytics, cleaning, identities, quality
 from cardflow.sources.views import register_views, run_sql
 from conftest import data_dir
@@ -48,6 +49,16 @@ def test_landing_report_fills_empty_days(spark):
     assert [r.landed_on.day for r in found] == [16, 17, 18]
 
 
+def test_no_task_gets_more_ids_than_it_should_hold(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    rows = spark.range(8000).selectExpr("id txn_id", "'c' card_no", "date'2021-01-15' txn_date", "id ssn", "id branch_code", "'Gas' txn_type",
+                                        "cast(1 as decimal(18,2)) amount", "timestamp'2021-01-16 12:00:00' ingested_at")
+    twice = rows.unionByName(rows)
+    for found in (quality.landing_days(twice, 16000), quality.transaction_id_repeats(twice)):
+        held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == 8000 and max(held) <= 100
+
+
 def test_links_carry_on_and_malformed_values_never_link(spark):
     card = "40000000000000{:02d}".format
     people = [raw_customer(5, credit_card_no=card(5), cust_phone="5550101", cust_email="a@b.co"),
