@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import exact_sum, is_card_number, is_formatted_phone, utc_date
 from cardflow.operators.aggregates import latest_per_key
+from cardflow.operators.partitions import dealt_by
 from cardflow.plans.changes import customer_as_of
 from cardflow.plans.quality import VERSION_ORDER
 
@@ -86,12 +87,15 @@ def card_bursts(transactions: DataFrame, quiet_days: int = 7) -> DataFrame:
     """Each card's use, split where more than ``quiet_days`` pass without any.
 
     Transactions are added up per card and day first, so a burst is put together from at most one row per day.
+    Few are of the same card and day, so they are shuffled before they are added up.
     """
-    days = (transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull())
-            .groupBy("card_no", "txn_date").agg(F.count("*").alias("rows"), F.sum("amount").alias("spent")))
+    n_rows = transactions.count()
+    used = transactions.where(F.col("card_no").isNotNull() & F.col("txn_date").isNotNull()).select("card_no", "txn_date", "amount")
+    days = (dealt_by(used, n_rows, "card_no", "txn_date").groupBy("card_no", "txn_date")
+            .agg(F.count("*").alias("rows"), F.sum("amount").alias("spent")))
     # Days lie whole days apart, so half a day more keeps the last allowed day in the burst.
     burst = F.session_window(F.col("txn_date").cast("timestamp"), f"{24 * quiet_days + 12} hours")
-    return (days.groupBy("card_no", burst.alias("burst"))
+    return (dealt_by(days, n_rows, "card_no").groupBy("card_no", burst.alias("burst"))
             .agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"), F.count("*").alias("active_days"),
                  F.sum("rows").alias("n"), exact_sum("spent").alias("total")).drop("burst"))
 

@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from cardflow.operators import partitions
 from cardflow.plans import analytics, identities, sequences, timelines
 
 UTC = dt.timezone.utc
@@ -42,6 +45,14 @@ def test_bursts_end_after_more_than_the_allowed_quiet_days(spark):
     assert found == [("c1", date(0), date(7), 2, 3, 7), ("c1", date(15), date(15), 1, 1, None), ("c2", date(3), date(3), 1, 1, 1)]
 
 
+def test_no_task_gets_more_card_days_than_it_should_hold(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+    rows = spark.range(8000).selectExpr("concat('c', id) card_no", "date'2022-01-01' txn_date", "cast(1 as decimal(18,2)) amount")
+    found = timelines.card_bursts(rows.unionByName(rows))
+    held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 8000 and max(held) <= 500
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
